@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import cleaning, customers, sales
+from pyspark.sql import functions as F
+
+from ..operators import classification, cleaning, customers, evaluation, insights, sales, segmentation
 from ..session import work_dir
 from ..sources.tables import read_invoice_lines, write_table
-
-
-def clean_tx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean lines of the landed invoice lines (lazy; no table written)."""
-    return cleaning.clean_lines(read_invoice_lines(spark, tables_dir))
+from . import modelling
+from .inputs import clean_tx
 
 
 # ---------------------------------------------------------------- cleaning
@@ -115,3 +114,193 @@ def rfm_scaled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def churn_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.churn_flags(rfm_table(spark, tables_dir), 90)
+
+
+# ---------------------------------------------------------------- segmentation
+
+def customer_segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled customer table: RFM, z features and k-means cluster (k = 3)."""
+    return modelling.segmentation_run(spark, tables_dir).segments
+
+
+def kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_segmentation(spark, tables_dir).select("customer_id", "cluster")
+
+
+def cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segmentation.cluster_sizes(customer_segmentation(spark, tables_dir))
+
+
+def cluster_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segmentation.cluster_profiles(customer_segmentation(spark, tables_dir))
+
+
+def pca_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segmentation.pca_projection(customer_segmentation(spark, tables_dir))
+
+
+def kmeans_k_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    features, _ = modelling.segment_features(spark, tables_dir)
+    return segmentation.kmeans_k_sweep(features, range(2, 9), n_init=10, seed=42)
+
+
+def segment_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.segment_actions(customer_segmentation(spark, tables_dir))
+
+
+def customer_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    segments = customer_segmentation(spark, tables_dir)
+    rfm = segments.select("customer_id", "recency", "frequency", "monetary")
+    return insights.customer_value_report(
+        rfm, customers.churn_flags(rfm, 90), segments, insights.segment_actions(segments)
+    )
+
+
+# ---------------------------------------------------------------- classifiers
+
+def customer_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return classification.train_test_split(customer_segmentation(spark, tables_dir), 0.2, 42)
+
+
+def _predictions(spark: SparkSession, tables_dir: str, names=None) -> DataFrame:
+    return modelling.classifier_run(spark, tables_dir, names).predictions
+
+
+def logistic_regression_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _predictions(spark, tables_dir, ["logistic_regression"])
+
+
+def random_forest_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _predictions(spark, tables_dir, ["random_forest"])
+
+
+def boosted_trees_fast_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _predictions(spark, tables_dir, ["boosted_trees_fast"])
+
+
+def boosted_trees_slow_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _predictions(spark, tables_dir, ["boosted_trees_slow"])
+
+
+def gradient_boosting_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _predictions(spark, tables_dir, ["gradient_boosting"])
+
+
+def segment_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All five classifiers' test-side predictions; failing models are reported and absent."""
+    return _predictions(spark, tables_dir)
+
+
+def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.confusion_matrix(segment_predictions(spark, tables_dir))
+
+
+def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.classification_report(segment_predictions(spark, tables_dir))
+
+
+def model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.accuracy(segment_predictions(spark, tables_dir))
+
+
+def model_weighted_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.weighted_f1(segment_predictions(spark, tables_dir))
+
+
+def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.model_leaderboard(segment_predictions(spark, tables_dir))
+
+
+def best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = modelling.classifier_run(spark, tables_dir)
+    return evaluation.best_model(evaluation.model_leaderboard(run.predictions), run.failures)
+
+
+def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = modelling.classifier_run(spark, tables_dir)
+    return classification.feature_importances(run.models, spark)
+
+
+def segment_classifier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The modelling job: split, five classifiers, scores, the best model.
+
+    Confusion matrices, class reports and feature importances are written
+    next to the run, and failing models are reported and skipped.
+    """
+    run = modelling.classifier_run(spark, tables_dir)
+    folder = work_dir(spark, "segment_classifier_comparison")
+    evaluation.confusion_matrix(run.predictions).write.parquet(f"{folder}/confusion_matrix")
+    evaluation.classification_report(run.predictions).write.parquet(f"{folder}/classification_report")
+    classification.feature_importances(run.models, spark).write.parquet(f"{folder}/feature_importances")
+    if run.failures:
+        spark.createDataFrame(list(run.failures.items()), "model string, error string").write.parquet(
+            f"{folder}/failures"
+        )
+    board = evaluation.model_leaderboard(run.predictions)
+    evaluation.best_model(board, run.failures)
+    return evaluation.comparison_table(board)
+
+
+# ---------------------------------------------------------------- insights
+
+def price_elasticity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.price_elasticity(price_demand_points(spark, tables_dir), 3)
+
+
+def seasonal_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.seasonal_profile(monthly_sales(spark, tables_dir))
+
+
+def business_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.business_recommendations(
+        segment_actions(spark, tables_dir),
+        price_elasticity(spark, tables_dir),
+        seasonal_profile(spark, tables_dir),
+    )
+
+
+# ---------------------------------------------------------------- forecasting
+
+def _daily_and_model(spark: SparkSession, tables_dir: str):
+    from ..operators import forecasting
+
+    daily = daily_sales(spark, tables_dir)
+    return daily, forecasting.fit_forecast(daily)
+
+
+def forecast_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fitted trend and seasonality parameters of the daily revenue series."""
+    from ..operators import forecasting
+
+    _, model = _daily_and_model(spark, tables_dir)
+    return forecasting.model_parameters(model, spark)
+
+
+def future_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ..operators import forecasting
+
+    return forecasting.future_calendar(daily_sales(spark, tables_dir), 30)
+
+
+def daily_sales_forecast(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The forecasting job: fit on the dense daily series, write history + 30 days with bounds."""
+    from ..operators import forecasting
+
+    daily, model = _daily_and_model(spark, tables_dir)
+    fc = forecasting.forecast(model, forecasting.future_calendar(daily, 30), 0.95)
+    return write_table(fc, output or work_dir(spark, "daily_sales_forecast"))
+
+
+def forecast_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ..operators import forecasting
+
+    daily, model = _daily_and_model(spark, tables_dir)
+    return forecasting.forecast_components(model, forecasting.future_calendar(daily, 30))
+
+
+def forecast_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ..operators import forecasting
+
+    daily, model = _daily_and_model(spark, tables_dir)
+    fc = forecasting.forecast(model, forecasting.future_calendar(daily, 30), 0.95)
+    return forecasting.forecast_tail(fc, 30)
