@@ -313,3 +313,41 @@ CHURN_FLAGS_SQL = _over_rfm(
 SELECT customer_id, recency, CASE WHEN recency > 0 THEN recency > 90 END AS churned FROM rfm
 """
 )
+
+PRICE_ELASTICITY_SQL = _over_clean(
+    """
+, points AS (
+  SELECT description, unit_price, sum(quantity) AS quantity
+  FROM clean_lines WHERE quantity > 0 AND unit_price > 0
+  GROUP BY description, unit_price
+), fitted AS (
+  SELECT description, count(*) AS n_prices,
+         regr_slope(ln(CAST(quantity AS DOUBLE)), ln(CAST(unit_price AS DOUBLE))) AS slope,
+         regr_r2(ln(CAST(quantity AS DOUBLE)), ln(CAST(unit_price AS DOUBLE))) AS r2
+  FROM points GROUP BY description
+)
+SELECT description, CAST(n_prices AS BIGINT) AS n_prices,
+       CASE WHEN n_prices >= 3 THEN slope END AS slope,
+       CASE WHEN n_prices >= 3 THEN r2 END AS r2,
+       CASE WHEN n_prices >= 3 AND slope < -1 THEN 'elastic'
+            WHEN n_prices >= 3 AND slope <= 0 THEN 'inelastic'
+            ELSE 'undetermined' END AS sensitivity
+FROM fitted
+""".replace("\n, points", ", points", 1)
+)
+
+SEASONAL_PROFILE_SQL = _over_clean(
+    """
+, monthly AS (
+  SELECT date_trunc('month', invoice_date) AS invoice_month, CAST(sum(total_sales) AS DOUBLE) AS total_sales
+  FROM clean_lines WHERE invoice_date IS NOT NULL GROUP BY 1
+), by_month AS (
+  SELECT CAST(month(invoice_month) AS INTEGER) AS month_of_year, avg(total_sales) AS mean_revenue
+  FROM monthly GROUP BY 1
+)
+SELECT month_of_year, mean_revenue,
+       mean_revenue / (SELECT avg(total_sales) FROM monthly) AS ratio,
+       CAST(rank() OVER (ORDER BY mean_revenue DESC) AS INTEGER) AS rank
+FROM by_month
+""".replace("\n, monthly", ", monthly", 1)
+)

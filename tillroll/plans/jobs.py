@@ -304,3 +304,40 @@ def forecast_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
     daily, model = _daily_and_model(spark, tables_dir)
     fc = forecasting.forecast(model, forecasting.future_calendar(daily, 30), 0.95)
     return forecasting.forecast_tail(fc, 30)
+
+
+# ---------------------------------------------------------------- landing and export
+
+def workbook_ingest(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Land every uploaded workbook: rows go to a raw lines table, unreadable files to a report.
+
+    One parse pass feeds both outputs: it is written once to the run folder
+    and the two tables are split from that.
+    """
+    from ..sources import workbooks
+    from ..sources.tables import read_workbook_files
+
+    folder = output or work_dir(spark, "workbook_ingest")
+    parsed = write_table(workbooks.parse_workbooks(read_workbook_files(spark, tables_dir)), f"{folder}/parsed")
+    workbooks.unreadable_files(parsed).write.parquet(f"{folder}/unreadable")
+    for row in spark.read.parquet(f"{folder}/unreadable").limit(20).collect():
+        print(f"workbook {row.path} could not be read: {row.reason}")
+    return write_table(workbooks.landed_rows(parsed), f"{folder}/lines")
+
+
+def csv_ingest(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Land every CSV drop: records go to a raw lines table, malformed ones to a quarantine."""
+    from ..sources import csv_drops
+    from ..sources.tables import read_csv_files
+
+    folder = output or work_dir(spark, "csv_ingest")
+    parsed = write_table(csv_drops.parse_csv_files(read_csv_files(spark, tables_dir)), f"{folder}/parsed")
+    csv_drops.malformed_records(parsed).write.parquet(f"{folder}/malformed")
+    return write_table(csv_drops.landed_records(parsed), f"{folder}/lines")
+
+
+def clean_csv_export(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Export the clean lines as a CSV folder and return the rows as read back."""
+    from ..sources.export import export_clean_lines
+
+    return export_clean_lines(clean_tx(spark, tables_dir), output or work_dir(spark, "clean_csv_export"))
