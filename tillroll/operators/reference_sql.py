@@ -351,3 +351,18 @@ SELECT month_of_year, mean_revenue,
 FROM by_month
 """.replace("\n, monthly", ", monthly", 1)
 )
+
+COUNTRY_REVENUE_SQL = _over_clean(
+    """
+SELECT country, CAST(sum(total_sales) AS DOUBLE) AS total_sales
+FROM clean_lines WHERE country IS NOT NULL GROUP BY country
+"""
+)
+
+# Revenue per date that has at least one dated line (no gap filling).
+DATED_DAILY_SALES_SQL = _over_clean(
+    """
+SELECT CAST(invoice_date AS DATE) AS ds, CAST(sum(total_sales) AS DOUBLE) AS y
+FROM clean_lines WHERE invoice_date IS NOT NULL GROUP BY 1
+"""
+)

@@ -341,3 +341,48 @@ def clean_csv_export(spark: SparkSession, tables_dir: str, output: str | None =
     from ..sources.export import export_clean_lines
 
     return export_clean_lines(clean_tx(spark, tables_dir), output or work_dir(spark, "clean_csv_export"))
+
+
+# ---------------------------------------------------------------- refresh
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Rerun every analysis over the current data and write each result.
+
+    The clean lines are written once and every analysis reads that table:
+    sales overview, KPIs, segmentation, classifier comparison, forecast,
+    price points and CLV summary. Returns one row per written result with
+    its row count and location.
+    """
+    from ..operators import forecasting
+
+    folder = output or work_dir(spark, "dashboard_refresh")
+    tx = write_table(clean_tx(spark, tables_dir), f"{folder}/clean_lines")
+    results = {}
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        written = write_table(df, f"{folder}/{name}")
+        results[name] = (written, f"{folder}/{name}")
+        return written
+
+    keep("kpi_summary", sales.kpi_summary(tx))
+    keep("sales_overview", sales.sales_overview(tx, 10))
+    monthly = keep("monthly_sales", sales.monthly_sales(tx))
+    points = keep("price_demand_points", sales.price_demand_points(tx))
+    seg = modelling.segment_customers(tx, output=f"{folder}/segmentation")
+    results["customer_segmentation"] = (seg.segments, f"{seg.folder}/segments")
+    keep("cluster_profiles", segmentation.cluster_profiles(seg.segments))
+    actions = keep("segment_actions", insights.segment_actions(seg.segments))
+    rfm = seg.segments.select("customer_id", "recency", "frequency", "monetary")
+    keep("clv_summary", customers.clv_summary(customers.clv_proxy(rfm)))
+    run = modelling.classify_segments(spark, seg.segments, output=f"{folder}/classifiers")
+    keep("model_comparison", evaluation.comparison_table(evaluation.model_leaderboard(run.predictions)))
+    daily = keep("daily_sales", sales.daily_sales(tx))
+    model = forecasting.fit_forecast(daily)
+    keep("daily_sales_forecast", forecasting.forecast(model, forecasting.future_calendar(daily, 30), 0.95))
+    elasticity = keep("price_elasticity", insights.price_elasticity(points, 3))
+    keep(
+        "business_recommendations",
+        insights.business_recommendations(actions, elasticity, insights.seasonal_profile(monthly)),
+    )
+    summary = [(name, df.count(), path) for name, (df, path) in results.items()]
+    return spark.createDataFrame(summary, "analysis string, rows bigint, path string")

@@ -42,8 +42,13 @@ class SegmentationRun:
 
 def segment_features(spark: SparkSession, tables_dir: str):
     """RFM joined with its z-scores, checkpointed; and the fitted scaler row."""
-    rfm = customers.rfm_table(clean_tx(spark, tables_dir))
-    rfm = cut_lineage(rfm)
+    return features_from_lines(clean_tx(spark, tables_dir))
+
+
+def features_from_lines(tx: DataFrame):
+    """RFM of clean lines joined with its z-scores, checkpointed; and the fitted scaler row."""
+    spark = tx.sparkSession
+    rfm = cut_lineage(customers.rfm_table(tx))
     logs = customers.rfm_log_features(rfm)
     scaling = customers.rfm_scaling(logs).first().asDict()
     scaling_df = spark.createDataFrame([tuple(scaling.values())], list(scaling.keys()))
@@ -60,13 +65,21 @@ def customer_segmentation(
     seed: int = 42,
     output: str | None = None,
 ) -> SegmentationRun:
-    """RFM -> log -> standard scaling -> k-means; writes the labelled customer table.
+    """RFM -> log -> standard scaling -> k-means; writes the labelled customer table."""
+    return segment_customers(clean_tx(spark, tables_dir), k, n_init, seed, output)
+
+
+def segment_customers(
+    tx: DataFrame, k: int = 3, n_init: int = 10, seed: int = 42, output: str | None = None
+) -> SegmentationRun:
+    """Segment the customers of clean lines ``tx``; writes the labelled customer table.
 
     The fitted scaler (means and population sds of the log features) and the
     cluster centres are written as JSON next to the table.
     """
+    spark = tx.sparkSession
     folder = output or work_dir(spark, "customer_segmentation")
-    features, scaling = segment_features(spark, tables_dir)
+    features, scaling = features_from_lines(tx)
     labelled, centres, cost = segmentation.kmeans_segments(features, k=k, n_init=n_init, seed=seed)
     segments = write_table(labelled.select(*SEGMENT_COLUMNS), f"{folder}/segments")
     fitted = {"k": k, "n_init": n_init, "seed": seed, "scaling": scaling, "centres": centres, "cost": cost}

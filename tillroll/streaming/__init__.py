@@ -1,0 +1 @@
+"""Incremental (Structured Streaming) versions of cleaning and the running reports."""
