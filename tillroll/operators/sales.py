@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from ..schema import require_columns
 from .cleaning import positive_sales_lines
 
-MONTH = F.trunc(F.col("invoice_date"), "MM")
+
+def _month() -> F.Column:
+    """First day of the invoice month, as a DATE (``trunc`` keeps it zone-free)."""
+    return F.trunc(F.col("invoice_date"), "MM")
 
 
 def _money(c) -> F.Column:
@@ -58,7 +61,7 @@ def monthly_sales(tx: DataFrame) -> DataFrame:
     """Net revenue per calendar month that has dated lines; empty months are absent."""
     return (
         tx.where(F.col("invoice_date").isNotNull())
-        .groupBy(MONTH.alias("invoice_month"))
+        .groupBy(_month().alias("invoice_month"))
         .agg(_money(F.sum("total_sales")).alias("total_sales"))
     )
 
@@ -67,7 +70,7 @@ def monthly_sales_by_country(tx: DataFrame) -> DataFrame:
     """Net revenue per (country as stored, calendar month); dated lines with a country."""
     return (
         tx.where(F.col("invoice_date").isNotNull() & F.col("country").isNotNull())
-        .groupBy(F.col("country"), MONTH.alias("invoice_month"))
+        .groupBy(F.col("country"), _month().alias("invoice_month"))
         .agg(_money(F.sum("total_sales")).alias("total_sales"))
     )
 
@@ -127,7 +130,7 @@ def sales_overview(tx: DataFrame, n: int = 10) -> DataFrame:
     groupings at once, then the two ranked sections keep their top ``n`` rows
     (row_number over at most the number of countries or products).
     """
-    month_label = F.when(F.col("invoice_date").isNotNull(), F.date_format(MONTH, "yyyy-MM"))
+    month_label = F.when(F.col("invoice_date").isNotNull(), F.date_format(_month(), "yyyy-MM"))
     keyed = tx.select(
         month_label.alias("month"), F.col("country"), F.col("description"), F.col("total_sales")
     )

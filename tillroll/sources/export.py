@@ -1,9 +1,9 @@
 """CSV export of clean lines: a folder of CSV files that reads back unchanged.
 
-Format: a header line in every file, comma separator, fields in double
-quotes with quotes doubled (so commas, quotes, line breaks and edge spaces
-survive), text untrimmed, timestamps as 'yyyy-MM-dd HH:mm:ss', null as an
-empty unquoted field, decimals in plain notation. Spark's CSV writer does
+Format: a header line in every file, comma separator, fields holding a
+comma, quote or line break in double quotes with quotes doubled, text never
+trimmed (edge spaces survive), timestamps as 'yyyy-MM-dd HH:mm:ss', null as
+an empty field and empty text as "", decimals in plain notation. Spark's CSV writer does
 the work on every partition in parallel; decimals are turned into plain
 text first because the writer would print a zero as '0E-7'.
 """
@@ -21,7 +21,7 @@ CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
+    "quoteAll": "false",
     "nullValue": "",
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
@@ -50,13 +50,26 @@ def write_csv(df: DataFrame, path: str) -> None:
     writer.option("emptyValue", '""').csv(path)
 
 
+# What a quoted empty field ("") reads as, before it is mapped back to ''. An
+# unquoted empty field is null; without the marker both would read as null.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = CLEAN_LINES_SCHEMA) -> DataFrame:
     """Read a folder written by ``write_csv`` back with its schema."""
     reader = spark.read.schema(schema)
     for k, v in CSV_OPTIONS.items():
         if k not in ("quoteAll", "emptyValue"):
             reader = reader.option(k, v)
-    return reader.option("emptyValue", "").csv(path)
+    df = reader.option("emptyValue", _EMPTY_MARK).csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def export_clean_lines(tx: DataFrame, path: str) -> DataFrame:
