@@ -40,12 +40,14 @@ def kpi_summary(tx: DataFrame) -> DataFrame:
     )
 
 
-def approx_kpi_summary(tx: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_kpi_summary(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``kpi_summary`` with HyperLogLog++ distinct counts for very large inputs.
 
-    The distinct counts use fixed-size sketches (relative standard deviation
-    ``rsd``; 0.005 keeps the error well inside 2%), so there is no distinct
-    shuffle. Repeated values never inflate a sketch. Revenue and dates stay exact.
+    The distinct counts use fixed-size sketches, merged map-side, so no key is
+    shuffled. ``rsd`` 0.01 gives 2^14 registers: a standard error of about
+    0.8% (2% is about 2.5 standard errors), and far less below ~40k distinct
+    values, where the sketch counts exactly-ish by linear counting. Repeated
+    values never inflate a sketch. Revenue and dates stay exact.
     """
     require_columns(tx, ["total_sales", "customer_id", "invoice_no", "invoice_date"], "approx_kpi_summary")
     return tx.agg(

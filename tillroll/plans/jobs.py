@@ -386,3 +386,19 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, output: str | None =
     )
     summary = [(name, df.count(), path) for name, (df, path) in results.items()]
     return spark.createDataFrame(summary, "analysis string, rows bigint, path string")
+
+
+def unreadable_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploaded workbooks that could not be opened, with path and reason."""
+    from ..sources import workbooks
+    from ..sources.tables import read_workbook_files
+
+    return workbooks.unreadable_files(workbooks.parse_workbooks(read_workbook_files(spark, tables_dir)))
+
+
+def malformed_csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV drop records whose field count is not eight, with path and record number."""
+    from ..sources import csv_drops
+    from ..sources.tables import read_csv_files
+
+    return csv_drops.malformed_records(csv_drops.parse_csv_files(read_csv_files(spark, tables_dir)))

@@ -8,6 +8,9 @@ not eight go to a side output in the same pass.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,10 @@ PARSED_SCHEMA = (
 
 BYTES_PER_TASK = 64 * 1024 * 1024
 
+# The parse functions run in Python workers, which may not have this package
+# on their path: ship them (and the constants they use) by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _parse_text(text: str):
     """Yield (record_no, {column: text} or None, error) for each non-empty record after the header."""

@@ -17,7 +17,9 @@ rounded to the nearest second; missing cells null.
 from __future__ import annotations
 
 import math
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,10 @@ DATE_FORMAT_IDS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 27, 28, 29, 30, 31, 32, 3
 
 BYTES_PER_TASK = 64 * 1024 * 1024
 
+# The parse functions run in Python workers, which may not have this package
+# on their path: ship them (and the constants they use) by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _parse_workbook(content: bytes):
     """Yield (sheet_row, {column: text}) for each data row of the first sheet."""
