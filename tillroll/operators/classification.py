@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import traceback
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -156,24 +157,41 @@ def predict(model, name: str, test: DataFrame) -> DataFrame:
 
 
 def train_and_predict(
-    train: DataFrame, test: DataFrame, estimators: dict, require_one: bool = True
+    train: DataFrame,
+    test: DataFrame,
+    estimators: dict,
+    require_one: bool = True,
+    parallelism: int = 5,
 ) -> TrainingRun:
     """Fit each estimator on ``train`` and predict ``test``.
 
-    A model that fails is reported in ``failures`` (name -> error) and
-    skipped. If every model fails, one error lists all failures (or, with
-    ``require_one=False``, the run comes back without predictions).
+    The fits are independent, so they run as concurrent Spark jobs (up to
+    ``parallelism`` at a time). A model that fails is reported in
+    ``failures`` (name -> error) and skipped. If every model fails, one
+    error lists all failures (or, with ``require_one=False``, the run comes
+    back without predictions).
     """
+
+    def fit(item):
+        name, estimator = item
+        try:
+            return name, estimator.fit(train), None
+        except Exception as exc:
+            traceback.print_exc()
+            return name, None, f"{type(exc).__name__}: {exc}"
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(estimators)))) as pool:
+        fitted = list(pool.map(fit, estimators.items()))
     models, failures, parts = {}, {}, []
-    for name, estimator in estimators.items():
+    for name, model, error in fitted:
+        if error is not None:
+            failures[name] = error
+            continue
         try:
-            model = estimator.fit(train)
-            part = predict(model, name, test)
+            parts.append(predict(model, name, test))
             models[name] = model
-            parts.append(part)
         except Exception as exc:
             failures[name] = f"{type(exc).__name__}: {exc}"
-            traceback.print_exc()
     if not parts and not require_one:
         return TrainingRun(predictions=None, models=models, failures=failures)
     if not parts:

@@ -7,9 +7,10 @@ run before de-duplication (so a null description and a literal
 it (so two lines that differ only in junk quantity text both survive, with
 quantity 0).
 
-The whole cleaning is one narrow projection, one hash aggregate for the
-de-duplication (partial aggregation on the map side, one shuffle) and a final
-projection.
+Each rule is its own DataFrame step; ``clean_lines`` chains them with
+``DataFrame.transform``. Catalyst fuses the chain into one narrow projection,
+one hash aggregate for the de-duplication (partial aggregation on the map
+side, one shuffle) and a final projection.
 """
 
 from __future__ import annotations
@@ -17,16 +18,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.parsing import fill_description as fill_description_text
 from ..functions.parsing import (
-    fill_description,
     fill_key_text,
     is_decimal_text,
-    normalize_customer_id,
     parse_invoice_time,
     parse_quantity,
     parse_unit_price,
     text_unless_number,
 )
+from ..functions.parsing import normalize_customer_id as normalize_customer_id_text
 from ..schema import (
     CLEAN_COLUMNS,
     LINE_COLUMNS,
@@ -40,25 +41,127 @@ from ..schema import (
 RAW_COLUMNS = [f.name for f in RAW_LINES_SCHEMA.fields]
 
 
+def parse_invoice_date(df: DataFrame) -> DataFrame:
+    """Invoice time text -> TIMESTAMP_NTZ; text that names no real time becomes null, the row stays."""
+    return df.withColumn("invoice_date", parse_invoice_time("invoice_date"))
+
+
+def fill_description(df: DataFrame) -> DataFrame:
+    """A null description becomes 'Unknown Description'."""
+    return df.withColumn("description", fill_description_text("description"))
+
+
+def drop_anonymous(df: DataFrame) -> DataFrame:
+    """Drop lines without a customer id."""
+    return df.where(F.col("customer_id").isNotNull())
+
+
+def normalize_customer_id(df: DataFrame) -> DataFrame:
+    """A numeric customer id becomes the text of its integer part ('12345.0' -> '12345')."""
+    return df.withColumn("customer_id", normalize_customer_id_text("customer_id"))
+
+
+def drop_duplicate_rows(df: DataFrame, columns=None) -> DataFrame:
+    """Keep one of each set of equal lines.
+
+    Quantity and unit price compare as numbers where they parse and as text
+    otherwise ('6' equals '6.0'; 'x' and 'y' differ); every other column
+    compares as it stands, nulls equal. One hash aggregate with map-side
+    partial aggregation.
+    """
+    columns = list(columns or LINE_COLUMNS)
+    numeric = {"quantity": parse_quantity, "unit_price": parse_unit_price}
+    keys = []
+    for c in columns:
+        if c in numeric:
+            keys += [numeric[c](c).alias(f"_{c}_value"), text_unless_number(c).alias(f"_{c}_text")]
+        else:
+            keys.append(F.col(c))
+    distinct = df.select(*keys).distinct()
+    # Equal numbers keep one canonical text ('6' and '6.0' both become '6.000').
+    return distinct.select(
+        *[
+            F.coalesce(F.col(f"_{c}_value").cast("string"), F.col(f"_{c}_text")).alias(c)
+            if c in numeric
+            else F.col(c)
+            for c in columns
+        ]
+    )
+
+
+def stringify_keys(df: DataFrame) -> DataFrame:
+    """Null invoice numbers and stock codes become the text 'nan'."""
+    return df.withColumn("invoice_no", fill_key_text("invoice_no")).withColumn(
+        "stock_code", fill_key_text("stock_code")
+    )
+
+
+def coerce_numeric(df: DataFrame) -> DataFrame:
+    """Quantity and unit price become decimals; null, NaN or junk text becomes 0."""
+    return df.withColumn(
+        "quantity", F.coalesce(parse_quantity("quantity"), F.lit(0).cast(QUANTITY_TYPE))
+    ).withColumn(
+        "unit_price", F.coalesce(parse_unit_price("unit_price"), F.lit(0).cast(PRICE_TYPE))
+    )
+
+
+def add_total_sales(df: DataFrame) -> DataFrame:
+    """total_sales = quantity x unit_price, signed (returns are negative)."""
+    return df.withColumn("total_sales", (F.col("quantity") * F.col("unit_price")).cast(SALES_TYPE))
+
+
+def clean_lines(raw: DataFrame) -> DataFrame:
+    """Raw worksheet lines -> typed, de-duplicated clean lines; returns stay.
+
+    The steps run in this order, because the order changes the result:
+    parse the invoice time, fill the description, drop anonymous lines,
+    normalise customer ids, drop duplicate lines, fill missing keys with
+    'nan', coerce the numbers, add the sales amount. Catalyst collapses the
+    chain into one projection, one hash aggregate (one shuffle) and one
+    final projection.
+    """
+    require_columns(raw, LINE_COLUMNS, "clean_lines")
+    return (
+        raw.select(*LINE_COLUMNS)
+        .transform(parse_invoice_date)
+        .transform(fill_description)
+        .transform(drop_anonymous)
+        .transform(normalize_customer_id)
+        .transform(drop_duplicate_rows)
+        .transform(stringify_keys)
+        .transform(coerce_numeric)
+        .transform(add_total_sales)
+        .select(*CLEAN_COLUMNS)
+    )
+
+
 def comparison_keys(raw: DataFrame) -> DataFrame:
     """Identified lines reduced to the values that decide whether two are equal.
 
-    Dates compare as parsed; quantity and unit price as numbers where they
-    parse and as text otherwise; customer ids after normalisation; the
-    description after the fill. Nulls compare equal under ``distinct``.
+    The same rules as ``clean_lines`` up to de-duplication, as plain columns,
+    for streaming de-duplication (``dropDuplicates`` over all of them). Dates
+    compare as parsed; quantity and unit price as numbers where they parse
+    and as text otherwise.
     """
     require_columns(raw, LINE_COLUMNS, "clean_lines")
-    return raw.where(F.col("customer_id").isNotNull()).select(
-        F.col("invoice_no"),
-        F.col("stock_code"),
-        fill_description("description").alias("description"),
-        parse_quantity("quantity").alias("quantity_value"),
-        text_unless_number("quantity").alias("quantity_text"),
-        parse_invoice_time("invoice_date").alias("invoice_date"),
-        parse_unit_price("unit_price").alias("unit_price_value"),
-        text_unless_number("unit_price").alias("unit_price_text"),
-        normalize_customer_id("customer_id").alias("customer_id"),
-        F.col("country"),
+    return (
+        raw.select(*LINE_COLUMNS)
+        .transform(parse_invoice_date)
+        .transform(fill_description)
+        .transform(drop_anonymous)
+        .transform(normalize_customer_id)
+        .select(
+            "invoice_no",
+            "stock_code",
+            "description",
+            parse_quantity("quantity").alias("quantity_value"),
+            text_unless_number("quantity").alias("quantity_text"),
+            "invoice_date",
+            parse_unit_price("unit_price").alias("unit_price_value"),
+            text_unless_number("unit_price").alias("unit_price_text"),
+            "customer_id",
+            "country",
+        )
     )
 
 
@@ -79,18 +182,6 @@ def finish_lines(keys: DataFrame) -> DataFrame:
     )
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
-    """Raw worksheet lines -> typed, de-duplicated clean lines; returns stay.
-
-    Rules, in order: parse the invoice time (bad text -> null, row kept); fill
-    a null description; drop anonymous lines; normalise numeric customer ids
-    to their integer text; keep one of each set of equal lines; fill null
-    invoice numbers and stock codes with 'nan'; coerce quantity and unit price
-    (null or junk -> 0); total_sales = quantity x unit_price.
-    """
-    return finish_lines(comparison_keys(raw).distinct())
-
-
 def positive_sales_lines(tx: DataFrame) -> DataFrame:
     """Clean lines that are real sales: quantity > 0 and unit price > 0."""
     return tx.where((F.col("quantity") > 0) & (F.col("unit_price") > 0))
@@ -179,7 +270,15 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
 
 __all__ = [
     "CLEAN_COLUMNS",
+    "add_total_sales",
     "clean_lines",
+    "coerce_numeric",
+    "drop_anonymous",
+    "drop_duplicate_rows",
+    "fill_description",
+    "normalize_customer_id",
+    "parse_invoice_date",
+    "stringify_keys",
     "comparison_keys",
     "finish_lines",
     "line_quality_report",

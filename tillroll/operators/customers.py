@@ -4,8 +4,7 @@ RFM is one aggregation per customer. ``count_distinct`` of invoices is planned
 as a two-level aggregate keyed first by (customer, invoice), so a customer
 holding a large share of all lines (a wholesaler account) is split across many
 tasks before its per-customer total is formed. The anchor date is a one-row
-aggregate over the per-customer maxima and joins every customer as a
-broadcast of exactly one row.
+global aggregate and joins every customer as a broadcast of exactly one row.
 """
 
 from __future__ import annotations
@@ -29,15 +28,25 @@ def customer_totals(tx: DataFrame) -> DataFrame:
     )
 
 
-def rfm_from_totals(totals: DataFrame) -> DataFrame:
+def rfm_anchor(tx: DataFrame) -> DataFrame:
+    """One row: the latest invoice time over all clean lines plus one day.
+
+    A global max: Catalyst prunes the scan to the columns it needs and
+    aggregates map-side, with no shuffle of lines.
+    """
+    return tx.agg((F.max("invoice_date") + F.expr("INTERVAL 1 DAY")).alias("anchor"))
+
+
+def rfm_from_totals(totals: DataFrame, anchor: DataFrame | None = None) -> DataFrame:
     """RFM rows from per-customer totals covering all clean lines.
 
-    Anchor = latest invoice time overall + 1 day. Recency counts whole
-    24-hour periods from the customer's latest dated line to the anchor
-    (0 when the customer has no dated line). Only customers with positive net
-    spend are kept.
+    Anchor = latest invoice time overall + 1 day (from the totals when not
+    given). Recency counts whole 24-hour periods from the customer's latest
+    dated line to the anchor (0 when the customer has no dated line). Only
+    customers with positive net spend are kept.
     """
-    anchor = totals.agg((F.max("last_date") + F.expr("INTERVAL 1 DAY")).alias("anchor"))
+    if anchor is None:
+        anchor = totals.agg((F.max("last_date") + F.expr("INTERVAL 1 DAY")).alias("anchor"))
     recency = F.extract(F.lit("DAY"), F.col("anchor") - F.col("last_date"))
     return (
         totals.where(F.col("net_spend") > 0)
@@ -53,7 +62,7 @@ def rfm_from_totals(totals: DataFrame) -> DataFrame:
 
 def rfm_table(tx: DataFrame) -> DataFrame:
     """Recency, frequency and monetary value per customer with positive net spend."""
-    return rfm_from_totals(customer_totals(tx))
+    return rfm_from_totals(customer_totals(tx), rfm_anchor(tx))
 
 
 def rfm_preview(rfm: DataFrame, n: int = 5) -> DataFrame:
@@ -89,8 +98,13 @@ def clv_summary(clv: DataFrame) -> DataFrame:
     found by distributed narrowing rather than by buffering every value in
     one task.
     """
-    m = _moments(clv)
-    q = interpolated_quantiles(clv, "clv", [0.25, 0.5, 0.75], m["count"])
+    # The statistics take a few passes over one column: keep it in memory for them.
+    values = clv.select("clv").persist()
+    try:
+        m = _moments(values)
+        q = interpolated_quantiles(values, "clv", [0.25, 0.5, 0.75], m["count"])
+    finally:
+        values.unpersist()
     row = (m["count"], m["mean"], m["std"], m["min"], q[0], q[1], q[2], m["max"])
     return clv.sparkSession.createDataFrame([row], _SUMMARY_SCHEMA)
 

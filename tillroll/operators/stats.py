@@ -52,23 +52,25 @@ def order_statistics(
         sizes = data.agg(
             *[F.count_if(_band(state[r][0], state[r][1])).alias(f"n{i}") for i, r in enumerate(pending)]
         ).first()
-        narrow = []
+        narrow, small = [], {}
         for i, r in enumerate(pending):
             lo, hi, below = state[r]
             n_band, k = sizes[i], r - below
             if k < 0 or k >= n_band:
                 raise ValueError(f"rank {r} is outside the {column} values")
             if n_band <= collect_limit:
-                values = [
-                    row.v
-                    for row in data.where(_band(lo, hi)).orderBy("v").limit(k + 1).collect()
-                ]
-                answers[r] = values[k]
+                small.setdefault((lo, hi), []).append((r, k))
             else:
                 margin = 2.0 * n_band / accuracy + 1.0
                 p_lo = max(0.0, (k - margin) / n_band)
                 p_hi = min(1.0, (k + margin) / n_band)
                 narrow.append((r, p_lo, p_hi))
+        # Ranks whose band is small enough are answered from one sorted collect per band.
+        for (lo, hi), wanted in small.items():
+            top = max(k for _, k in wanted) + 1
+            values = [row.v for row in data.where(_band(lo, hi)).orderBy("v").limit(top).collect()]
+            for r, k in wanted:
+                answers[r] = values[k]
         if not narrow:
             continue
         bounds = data.agg(

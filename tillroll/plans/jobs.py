@@ -10,10 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import functions as F
-
 from ..operators import classification, cleaning, customers, evaluation, insights, sales, segmentation
-from ..session import work_dir
+from ..session import cut_lineage, work_dir
 from ..sources.tables import read_invoice_lines, write_table
 from . import modelling
 from .inputs import clean_tx
@@ -264,7 +262,8 @@ def business_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _daily_and_model(spark: SparkSession, tables_dir: str):
     from ..operators import forecasting
 
-    daily = daily_sales(spark, tables_dir)
+    # One row per day: checkpoint it so fitting and predicting do not re-clean the lines.
+    daily = cut_lineage(daily_sales(spark, tables_dir))
     return daily, forecasting.fit_forecast(daily)
 
 

@@ -203,15 +203,20 @@ def classifier_run(
     names = list(model_names or classification.MODEL_NAMES)
     seg = segmentation_run(spark, tables_dir, k=k, seed=seed)
     base = ("classifier", _input_identity(spark, tables_dir), test_fraction, seed, k)
-    runs = {
-        name: _remember(
-            base + (name,),
-            lambda name=name: classify_segments(
-                spark, seg.segments, [name], test_fraction, seed, require_one=False
-            ),
-        )
-        for name in names
-    }
+    missing = [n for n in names if base + (n,) not in _RUNS]
+    if missing:
+        # Fit every model not yet remembered in one concurrent run, then remember each.
+        fresh = classify_segments(spark, seg.segments, missing, test_fraction, seed, require_one=False)
+        for name in missing:
+            ok = name in fresh.models
+            _RUNS[base + (name,)] = ClassifierRun(
+                fresh.split,
+                fresh.predictions.where(F.col("model") == name) if ok else None,
+                {name: fresh.models[name]} if ok else {},
+                {} if ok else {name: fresh.failures.get(name, "not fitted")},
+                fresh.folder,
+            )
+    runs = {name: _RUNS[base + (name,)] for name in names}
     present = [r for r in runs.values() if r.models]
     failures = {n: e for r in runs.values() for n, e in r.failures.items()}
     if not present:

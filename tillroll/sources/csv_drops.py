@@ -79,18 +79,10 @@ def _parse_batches(batches):
 def parse_csv_files(files: DataFrame) -> DataFrame:
     """Parse every CSV text in a file table (path, content); one pass for rows and rejects."""
     require_columns(files, ["path", "content"], "csv_ingest")
-    stats = files.agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.length("content")).alias("chars")
-    ).first()
-    n_files = int(stats["n"] or 0)
-    by_size = -(-int(stats["chars"] or 0) // BYTES_PER_TASK)
-    parallelism = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(n_files, max(by_size, parallelism)))
-    return (
-        files.select("path", "content")
-        .repartition(tasks, "path")
-        .mapInPandas(_parse_batches, PARSED_SCHEMA)
-    )
+    from .workbooks import spread_files
+
+    sized = files.select("path", "content", F.length("content").alias("chars"))
+    return spread_files(sized, "chars").drop("chars").mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
 def landed_records(parsed: DataFrame) -> DataFrame:

@@ -180,16 +180,34 @@ def _parse_batches(batches):
                 yield chunk
 
 
-def spread_files(files: DataFrame) -> DataFrame:
-    """Spread a file table over tasks by path, about 64 MB of content per task."""
-    stats = files.agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("bytes")).first()
+def spread_files(files: DataFrame, size_column: str = "length") -> DataFrame:
+    """Spread a file table over tasks by path, about 64 MB of content per task.
+
+    Only the path and size columns are read to plan this. When the input
+    already has at least that many partitions it is left as it is, so large
+    inputs are not shuffled just to be parsed.
+    """
+    stats = files.agg(F.count(F.lit(1)).alias("n"), F.sum(size_column).alias("bytes")).first()
     n_files = int(stats["n"] or 0)
     by_size = -(-int(stats["bytes"] or 0) // BYTES_PER_TASK)
     parallelism = files.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(n_files, max(by_size, parallelism)))
+    if files.rdd.getNumPartitions() >= tasks:
+        return files
     return files.repartition(tasks, "path")
 
 
+def read_upload_folder(spark, folder: str, pattern: str = "*.xlsx") -> DataFrame:
+    """A folder of uploaded workbooks as a binary-file listing (path, modification_time, length, content)."""
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
+    )
+
+
 def parse_workbooks(files: DataFrame) -> DataFrame:
     """Parse every workbook in a binary-file listing (path, content, length).
 
