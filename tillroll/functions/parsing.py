@@ -67,12 +67,8 @@ def parse_number(c, dtype, what: str) -> Column:
     turning into null (and later into 0).
     """
     c = _col(c)
-    valid = is_decimal_text(c)
-    value = c.try_cast(dtype)
-    return F.when(
-        valid & value.isNull(),
-        F.raise_error(F.concat(F.lit(f"{what} out of range: "), c)),
-    ).when(valid, value)
+    out_of_range = F.raise_error(F.concat(F.lit(f"{what} out of range: "), c)).cast(dtype)
+    return F.when(is_decimal_text(c), F.coalesce(c.try_cast(dtype), out_of_range))
 
 
 def parse_quantity(c) -> Column:

@@ -61,34 +61,32 @@ def normalize_customer_id(df: DataFrame) -> DataFrame:
     return df.withColumn("customer_id", normalize_customer_id_text("customer_id"))
 
 
-def drop_duplicate_rows(df: DataFrame, columns=None) -> DataFrame:
-    """Keep one of each set of equal lines.
+def split_numbers(df: DataFrame) -> DataFrame:
+    """Quantity and unit price become (value, text) comparison pairs.
 
-    Quantity and unit price compare as numbers where they parse and as text
-    otherwise ('6' equals '6.0'; 'x' and 'y' differ); every other column
-    compares as it stands, nulls equal. One hash aggregate with map-side
-    partial aggregation.
+    ``*_value`` is the parsed decimal, null unless the text is a decimal
+    number; ``*_text`` is the raw text unless it is a number. Two cells are
+    equal when both parts are: '6' equals '6.0', while 'x' and 'y' differ.
     """
-    columns = list(columns or LINE_COLUMNS)
-    numeric = {"quantity": parse_quantity, "unit_price": parse_unit_price}
-    keys = []
-    for c in columns:
-        if c in numeric:
-            keys += [numeric[c](c).alias(f"_{c}_value"), text_unless_number(c).alias(f"_{c}_text")]
-        else:
-            keys.append(F.col(c))
-    distinct = df.select(*keys).distinct()
-    # Equal numbers keep one canonical text ('6' and '6.0' both become '6.000').
-    return distinct.select(
-        *[
-            F.coalesce(F.col(f"_{c}_value").cast("string"), F.col(f"_{c}_text")).alias(c)
-            if c in numeric
-            else F.col(c)
-            for c in columns
-        ]
+    return df.select(
+        *[c for c in df.columns if c not in ("quantity", "unit_price")],
+        parse_quantity("quantity").alias("quantity_value"),
+        text_unless_number("quantity").alias("quantity_text"),
+        parse_unit_price("unit_price").alias("unit_price_value"),
+        text_unless_number("unit_price").alias("unit_price_text"),
     )
 
 
+def drop_duplicate_rows(keys: DataFrame) -> DataFrame:
+    """Keep one of each set of equal lines, comparing every column, nulls equal.
+
+    Runs on the comparison form (``split_numbers``), so numbers compare as
+    numbers and junk as text. One hash aggregate with map-side partial
+    aggregation: repeats collapse before the shuffle.
+    """
+    return keys.distinct()
+
+
 def stringify_keys(df: DataFrame) -> DataFrame:
     """Null invoice numbers and stock codes become the text 'nan'."""
     return df.withColumn("invoice_no", fill_key_text("invoice_no")).withColumn(
@@ -99,9 +97,9 @@ def stringify_keys(df: DataFrame) -> DataFrame:
 def coerce_numeric(df: DataFrame) -> DataFrame:
     """Quantity and unit price become decimals; null, NaN or junk text becomes 0."""
     return df.withColumn(
-        "quantity", F.coalesce(parse_quantity("quantity"), F.lit(0).cast(QUANTITY_TYPE))
+        "quantity", F.coalesce(F.col("quantity_value"), F.lit(0).cast(QUANTITY_TYPE))
     ).withColumn(
-        "unit_price", F.coalesce(parse_unit_price("unit_price"), F.lit(0).cast(PRICE_TYPE))
+        "unit_price", F.coalesce(F.col("unit_price_value"), F.lit(0).cast(PRICE_TYPE))
     )
 
 
@@ -110,38 +108,13 @@ def add_total_sales(df: DataFrame) -> DataFrame:
     return df.withColumn("total_sales", (F.col("quantity") * F.col("unit_price")).cast(SALES_TYPE))
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
-    """Raw worksheet lines -> typed, de-duplicated clean lines; returns stay.
-
-    The steps run in this order, because the order changes the result:
-    parse the invoice time, fill the description, drop anonymous lines,
-    normalise customer ids, drop duplicate lines, fill missing keys with
-    'nan', coerce the numbers, add the sales amount. Catalyst collapses the
-    chain into one projection, one hash aggregate (one shuffle) and one
-    final projection.
-    """
-    require_columns(raw, LINE_COLUMNS, "clean_lines")
-    return (
-        raw.select(*LINE_COLUMNS)
-        .transform(parse_invoice_date)
-        .transform(fill_description)
-        .transform(drop_anonymous)
-        .transform(normalize_customer_id)
-        .transform(drop_duplicate_rows)
-        .transform(stringify_keys)
-        .transform(coerce_numeric)
-        .transform(add_total_sales)
-        .select(*CLEAN_COLUMNS)
-    )
-
-
 def comparison_keys(raw: DataFrame) -> DataFrame:
     """Identified lines reduced to the values that decide whether two are equal.
 
-    The same rules as ``clean_lines`` up to de-duplication, as plain columns,
-    for streaming de-duplication (``dropDuplicates`` over all of them). Dates
-    compare as parsed; quantity and unit price as numbers where they parse
-    and as text otherwise.
+    The cleaning rules up to de-duplication, as plain columns: parse the
+    invoice time, fill the description, drop anonymous lines, normalise
+    customer ids, split the numbers into comparison pairs. Batch cleaning
+    takes their ``distinct``; streaming cleaning their ``dropDuplicates``.
     """
     require_columns(raw, LINE_COLUMNS, "clean_lines")
     return (
@@ -150,38 +123,36 @@ def comparison_keys(raw: DataFrame) -> DataFrame:
         .transform(fill_description)
         .transform(drop_anonymous)
         .transform(normalize_customer_id)
-        .select(
-            "invoice_no",
-            "stock_code",
-            "description",
-            parse_quantity("quantity").alias("quantity_value"),
-            text_unless_number("quantity").alias("quantity_text"),
-            "invoice_date",
-            parse_unit_price("unit_price").alias("unit_price_value"),
-            text_unless_number("unit_price").alias("unit_price_text"),
-            "customer_id",
-            "country",
-        )
+        .transform(split_numbers)
     )
 
 
 def finish_lines(keys: DataFrame) -> DataFrame:
     """Distinct comparison keys -> clean lines with their signed sales amount."""
-    quantity = F.coalesce(F.col("quantity_value"), F.lit(0).cast(QUANTITY_TYPE))
-    unit_price = F.coalesce(F.col("unit_price_value"), F.lit(0).cast(PRICE_TYPE))
-    return keys.select(
-        fill_key_text("invoice_no").alias("invoice_no"),
-        fill_key_text("stock_code").alias("stock_code"),
-        F.col("description"),
-        quantity.alias("quantity"),
-        F.col("invoice_date"),
-        unit_price.alias("unit_price"),
-        F.col("customer_id"),
-        F.col("country"),
-        (quantity * unit_price).cast(SALES_TYPE).alias("total_sales"),
+    return (
+        keys.transform(stringify_keys)
+        .transform(coerce_numeric)
+        .transform(add_total_sales)
+        .select(*CLEAN_COLUMNS)
     )
 
 
+def clean_lines(raw: DataFrame) -> DataFrame:
+    """Raw worksheet lines -> typed, de-duplicated clean lines; returns stay.
+
+    The steps run in this order, because the order changes the result:
+    parse the invoice time, fill the description, drop anonymous lines,
+    normalise customer ids, drop duplicate lines, fill missing keys with
+    'nan', coerce the numbers, add the sales amount. Every cell is parsed
+    once, before the shuffle; the de-duplication groups on typed values, so
+    nothing is turned back into text and parsed again. Catalyst collapses the
+    chain into one projection, one hash aggregate (one shuffle) and one
+    final projection; filters on the result (such as positive quantities)
+    are pushed below the aggregate, next to the parse.
+    """
+    return finish_lines(drop_duplicate_rows(comparison_keys(raw)))
+
+
 def positive_sales_lines(tx: DataFrame) -> DataFrame:
     """Clean lines that are real sales: quantity > 0 and unit price > 0."""
     return tx.where((F.col("quantity") > 0) & (F.col("unit_price") > 0))
@@ -285,4 +256,5 @@ __all__ = [
     "positive_sales_lines",
     "raw_preview",
     "rejected_lines",
+    "split_numbers",
 ]
