@@ -61,6 +61,52 @@ def test_kmeans_laws(labelled):
     assert cost == pytest.approx(brute, rel=1e-9)
 
 
+def test_cluster_partials_match_brute_force(blobs):
+    rows = blobs.select(*Z_FEATURES).collect()
+    runs = {0: [[0.0, 0.0, 0.0], [1.0, -1.0, -1.0]], 5: [[-1.5, 1.5, 2.0], [0.0, 0.0, 0.0], [1.5, -1.5, -2.0]]}
+    # Spread over several partitions, one of them empty, to exercise the per-partition sums.
+    points = blobs.repartition(4, "customer_id").union(blobs.limit(0))
+    got = segmentation.cluster_partials(points, runs)
+    for run, centres in runs.items():
+        n = [0] * len(centres)
+        s = [[0.0] * 3 for _ in centres]
+        for r in rows:
+            x = [getattr(r, z) for z in Z_FEATURES]
+            d = [sum((a - b) ** 2 for a, b in zip(x, c)) for c in centres]
+            i = min(range(len(centres)), key=lambda j: (d[j], j))
+            n[i] += 1
+            s[i] = [a + b for a, b in zip(s[i], x)]
+        assert list(got[run][0]) == n
+        for got_sums, want_sums in zip(got[run][1].tolist(), s):
+            assert got_sums == pytest.approx(want_sums, rel=1e-12)
+
+
+def test_seeded_draws_do_not_depend_on_partitioning(blobs):
+    points = segmentation._points(blobs)
+    runs = {0: (42, []), 1: (43, [[0.0, 0.0, 0.0]])}
+    one = segmentation._draw_centres(points.repartition(1), runs, 0)
+    many = segmentation._draw_centres(points.repartition(5, "h"), runs, 0)
+    assert one == many and set(one) == {0, 1}
+
+
+def test_k_sweep_costs(blobs):
+    rows = blobs.select("truth", *Z_FEATURES).collect()
+    planted = 0.0
+    for group in {r.truth for r in rows}:
+        members = [[getattr(r, z) for z in Z_FEATURES] for r in rows if r.truth == group]
+        mean = [sum(col) / len(members) for col in zip(*members)]
+        planted += sum(sum((a - b) ** 2 for a, b in zip(x, mean)) for x in members)
+    allpts = [[getattr(r, z) for z in Z_FEATURES] for r in rows]
+    grand = [sum(col) / len(allpts) for col in zip(*allpts)]
+    total = sum(sum((a - b) ** 2 for a, b in zip(x, grand)) for x in allpts)
+    cost = {r.k: r.cost for r in segmentation.kmeans_k_sweep(blobs, range(2, 6), n_init=4).collect()}
+    assert sorted(cost) == [2, 3, 4, 5]
+    # The planted grouping is the optimum for k = 3; more clusters never cost more here.
+    assert cost[3] == pytest.approx(planted, rel=1e-9)
+    assert all(0 < cost[k] <= total for k in cost)
+    assert cost[2] > cost[3] >= cost[4] >= cost[5]
+
+
 def test_pca_axes_are_uncorrelated_and_ordered(labelled):
     out, _, _ = labelled
     proj = segmentation.pca_projection(out)

@@ -4,7 +4,8 @@ RFM is one aggregation per customer. ``count_distinct`` of invoices is planned
 as a two-level aggregate keyed first by (customer, invoice), so a customer
 holding a large share of all lines (a wholesaler account) is split across many
 tasks before its per-customer total is formed. The anchor date is a one-row
-global aggregate and joins every customer as a broadcast of exactly one row.
+global aggregate that enters as a scalar subquery: computed once, then a
+constant in every task, with no join.
 """
 
 from __future__ import annotations
@@ -43,14 +44,14 @@ def rfm_from_totals(totals: DataFrame, anchor: DataFrame | None = None) -> DataF
     Anchor = latest invoice time overall + 1 day (from the totals when not
     given). Recency counts whole 24-hour periods from the customer's latest
     dated line to the anchor (0 when the customer has no dated line). Only
-    customers with positive net spend are kept.
+    customers with positive net spend are kept. The anchor enters as a scalar
+    subquery: computed once, then a constant in every task.
     """
     if anchor is None:
         anchor = totals.agg((F.max("last_date") + F.expr("INTERVAL 1 DAY")).alias("anchor"))
-    recency = F.extract(F.lit("DAY"), F.col("anchor") - F.col("last_date"))
+    recency = F.extract(F.lit("DAY"), anchor.scalar() - F.col("last_date"))
     return (
         totals.where(F.col("net_spend") > 0)
-        .crossJoin(F.broadcast(anchor))
         .select(
             "customer_id",
             F.coalesce(recency, F.lit(0)).cast("bigint").alias("recency"),
@@ -154,18 +155,20 @@ def rfm_scaled_features(log_rfm: DataFrame, scaling: DataFrame | None = None) ->
     """Z-scores of the log features with the population sd; a constant column gives 0.
 
     ``scaling`` is the one-row output of ``rfm_scaling``; it is fitted on
-    ``log_rfm`` when not given, and joins as a one-row broadcast.
+    ``log_rfm`` when not given. Its values enter as scalar subqueries, which
+    Spark merges into one aggregate computed once.
     """
     scaling = rfm_scaling(log_rfm) if scaling is None else scaling
     z = []
     for c in RFM_COLUMNS:
-        sd = F.col(f"sd_{c}")
+        mean = scaling.select(f"mean_{c}").scalar()
+        sd = scaling.select(f"sd_{c}").scalar()
         z.append(
-            F.when(sd > 0, (F.col(f"log_{c}") - F.col(f"mean_{c}")) / sd)
+            F.when(sd > 0, (F.col(f"log_{c}") - mean) / sd)
             .otherwise(F.lit(0.0))
             .alias(f"z_{c}")
         )
-    return log_rfm.crossJoin(F.broadcast(scaling)).select("customer_id", *z)
+    return log_rfm.select("customer_id", *z)
 
 
 def churn_flags(rfm: DataFrame, inactive_days: int = 90) -> DataFrame:

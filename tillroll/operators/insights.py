@@ -98,19 +98,16 @@ def seasonal_profile(monthly: DataFrame) -> DataFrame:
     equal means share a rank. Works over at most 12 rows.
     """
     require_columns(monthly, ["invoice_month", "total_sales"], "seasonal_profile")
-    overall = monthly.agg(F.avg("total_sales").alias("overall"))
+    overall = monthly.agg(F.avg("total_sales")).scalar()
     by_month = monthly.groupBy(F.month("invoice_month").alias("month_of_year")).agg(
         F.avg("total_sales").alias("mean_revenue")
     )
     order = Window.orderBy(F.col("mean_revenue").desc())
-    return (
-        by_month.crossJoin(F.broadcast(overall))
-        .select(
-            F.col("month_of_year").cast("int"),
-            "mean_revenue",
-            (F.col("mean_revenue") / F.col("overall")).alias("ratio"),
-            F.rank().over(order).cast("int").alias("rank"),
-        )
+    return by_month.select(
+        F.col("month_of_year").cast("int"),
+        "mean_revenue",
+        (F.col("mean_revenue") / overall).alias("ratio"),
+        F.rank().over(order).cast("int").alias("rank"),
     )
 
 

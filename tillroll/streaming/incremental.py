@@ -264,9 +264,9 @@ def rfm_from_store(spark: SparkSession, out: str) -> DataFrame:
     anchor = VersionedTable(spark, f"{out}/anchor").read(schema=ANCHOR_SCHEMA)
     if stored is None:
         return spark.createDataFrame([], "customer_id string, recency bigint, frequency bigint, monetary double")
-    anchor = anchor.select((F.col("last_date") + F.expr("INTERVAL 1 DAY")).alias("anchor"))
-    recency = F.extract(F.lit("DAY"), F.col("anchor") - F.col("last_date"))
-    return stored.crossJoin(F.broadcast(anchor)).select(
+    anchor = anchor.agg(F.max("last_date") + F.expr("INTERVAL 1 DAY")).scalar()
+    recency = F.extract(F.lit("DAY"), anchor - F.col("last_date"))
+    return stored.select(
         "customer_id",
         F.coalesce(recency, F.lit(0)).cast("bigint").alias("recency"),
         F.col("frequency").cast("bigint"),
