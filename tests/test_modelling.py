@@ -205,3 +205,24 @@ def test_evaluation_against_brute_force(spark):
     assert f1["constant"] == pytest.approx(want["constant"]["weighted avg"][2])
     best = evaluation.best_model(evaluation.model_leaderboard(df)).collect()
     assert [r.model for r in best] == ["shifted"]
+
+
+def test_customer_value_report_rows(spark):
+    # Four made-up customers in two clusters; recency 0 means unknown, so churn is null.
+    segments = spark.createDataFrame(
+        [
+            ("a", 0, 5, 900.0, 1.0, 1.0, 1.0, 0),
+            ("b", 91, 1, 10.0, -1.0, -1.0, -1.0, 1),
+            ("c", 90, 2, 20.0, -0.5, -0.5, -0.5, 1),
+            ("d", 3, 4, 500.0, 0.5, 0.5, 0.5, 0),
+        ],
+        "customer_id string, recency bigint, frequency bigint, monetary double, "
+        "z_recency double, z_frequency double, z_monetary double, cluster int",
+    )
+    actions = insights.segment_actions(segments)
+    got = {r.customer_id: r for r in insights.customer_value_report(segments, actions, 90).collect()}
+    assert set(got) == {"a", "b", "c", "d"}
+    assert [got[c].churned for c in "abcd"] == [None, True, False, False]
+    assert all(got[c].clv == got[c].monetary for c in got)
+    assert {got[c].segment for c in "ad"} == {"Champions"}
+    assert {got[c].segment for c in "bc"} == {"At Risk"}

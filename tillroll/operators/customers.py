@@ -171,10 +171,11 @@ def rfm_scaled_features(log_rfm: DataFrame, scaling: DataFrame | None = None) ->
     return log_rfm.select("customer_id", *z)
 
 
+def churned(inactive_days: int = 90) -> F.Column:
+    """True when ``recency`` exceeds ``inactive_days``; null when recency is 0 (unknown)."""
+    return F.when(F.col("recency") > 0, F.col("recency") > F.lit(inactive_days))
+
+
 def churn_flags(rfm: DataFrame, inactive_days: int = 90) -> DataFrame:
     """Churned when recency exceeds ``inactive_days``; null when recency is 0 (unknown)."""
-    return rfm.select(
-        "customer_id",
-        "recency",
-        F.when(F.col("recency") > 0, F.col("recency") > F.lit(inactive_days)).alias("churned"),
-    )
+    return rfm.select("customer_id", "recency", churned(inactive_days).alias("churned"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schema import require_columns
+from .customers import churned
 
 # English month names, January first (used for the peak-month recommendation).
 MONTH_NAMES = [
@@ -138,27 +139,23 @@ def business_recommendations(actions: DataFrame, elasticity: DataFrame, seasons:
     return segment_rows.unionByName(product_rows).unionByName(peak)
 
 
-def customer_value_report(
-    rfm: DataFrame, churn: DataFrame, segments: DataFrame, actions: DataFrame
-) -> DataFrame:
+def customer_value_report(segments: DataFrame, actions: DataFrame, inactive_days: int = 90) -> DataFrame:
     """One row per valued customer: RFM, CLV, churn flag, cluster, segment name and action.
 
-    The per-cluster action table has at most 8 rows and joins as a broadcast;
-    the customer-level joins are on customer_id.
+    ``segments`` is the labelled customer table (RFM and cluster per
+    customer), so CLV and the churn flag are per-row columns and need no
+    join. The per-cluster action table has at most 8 rows and joins as a
+    broadcast: the customers are never shuffled.
     """
-    return (
-        rfm.join(churn.select("customer_id", "churned"), "customer_id")
-        .join(segments.select("customer_id", "cluster"), "customer_id")
-        .join(F.broadcast(actions.select("cluster", "segment", "action")), "cluster")
-        .select(
-            "customer_id",
-            "recency",
-            "frequency",
-            "monetary",
-            F.col("monetary").alias("clv"),
-            "churned",
-            F.col("cluster").cast("int"),
-            "segment",
-            "action",
-        )
+    require_columns(segments, ["customer_id", "recency", "frequency", "monetary", "cluster"], "customer_value_report")
+    return segments.join(F.broadcast(actions.select("cluster", "segment", "action")), "cluster").select(
+        "customer_id",
+        "recency",
+        "frequency",
+        "monetary",
+        F.col("monetary").alias("clv"),
+        churned(inactive_days).alias("churned"),
+        F.col("cluster").cast("int"),
+        "segment",
+        "action",
     )

@@ -148,10 +148,7 @@ def segment_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     segments = customer_segmentation(spark, tables_dir)
-    rfm = segments.select("customer_id", "recency", "frequency", "monetary")
-    return insights.customer_value_report(
-        rfm, customers.churn_flags(rfm, 90), segments, insights.segment_actions(segments)
-    )
+    return insights.customer_value_report(segments, insights.segment_actions(segments), 90)
 
 
 # ---------------------------------------------------------------- classifiers
