@@ -37,21 +37,24 @@ MODEL_NAMES = [
 ]
 
 
-def train_test_split(customers: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    """Seeded, unstratified split with exactly ceil(test_fraction * n) test customers.
+def split_side(customers: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> F.Column:
+    """A 'test' / 'train' column for ``customers``: exactly ceil(test_fraction * n) test rows.
 
     Each customer gets a 64-bit hash of (seed, customer_id); the test side is
     the customers with the smallest hashes (ties by id). The cut-off hash is
     found with distributed order statistics, so the split needs no global sort
-    and is the same for any partitioning. Returns (customer_id, side).
+    and is the same for any partitioning. The result is a column expression
+    over ``customer_id`` alone, so any table of the same customers can carry
+    its side without a join.
     """
     if not 0.1 <= test_fraction <= 0.5:
         raise ValueError("test_fraction must be between 0.1 and 0.5")
-    keyed = customers.select("customer_id", F.xxhash64(F.lit(seed), "customer_id").alias("h"))
+    h = F.xxhash64(F.lit(seed), F.col("customer_id"))
+    keyed = customers.select("customer_id", h.alias("h"))
     n = keyed.count()
     n_test = math.ceil(test_fraction * n - 1e-9)
     if n_test == 0:
-        return keyed.select("customer_id", F.lit("train").alias("side"))
+        return F.lit("train")
     cut = order_statistics(keyed, "h", [n_test - 1])[n_test - 1]
     below = keyed.where(F.col("h") < F.lit(cut)).count()
     # Customers sharing the cut-off hash: take the smallest ids (practically one row).
@@ -63,18 +66,27 @@ def train_test_split(customers: DataFrame, test_fraction: float = 0.2, seed: int
         .collect()
     ]
     last_id = tied[-1]
-    is_test = (F.col("h") < F.lit(cut)) | (
-        (F.col("h") == F.lit(cut)) & (F.col("customer_id") <= F.lit(last_id))
-    )
-    return keyed.select("customer_id", F.when(is_test, "test").otherwise("train").alias("side"))
+    is_test = (h < F.lit(cut)) | ((h == F.lit(cut)) & (F.col("customer_id") <= F.lit(last_id)))
+    return F.when(is_test, "test").otherwise("train")
 
 
-def model_inputs(segments: DataFrame) -> DataFrame:
-    """(customer_id, features vector, label double) from the labelled customer table."""
-    require_columns(segments, ["customer_id", "cluster", *Z_FEATURES], "classifier input")
+def train_test_split(customers: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """Seeded, unstratified split with exactly ceil(test_fraction * n) test customers.
+
+    Returns (customer_id, side); see ``split_side`` for the rule.
+    """
+    return customers.select("customer_id", split_side(customers, test_fraction, seed).alias("side"))
+
+
+def model_inputs(segments: DataFrame, keep=()) -> DataFrame:
+    """(customer_id, features vector, label double) from the labelled customer table.
+
+    ``keep`` columns of ``segments`` (such as the split side) ride along.
+    """
+    require_columns(segments, ["customer_id", "cluster", *Z_FEATURES, *keep], "classifier input")
     return VectorAssembler(inputCols=Z_FEATURES, outputCol="features").transform(
-        segments.select("customer_id", *Z_FEATURES, F.col("cluster").cast("double").alias("label"))
-    ).select("customer_id", "features", "label")
+        segments.select("customer_id", *keep, *Z_FEATURES, F.col("cluster").cast("double").alias("label"))
+    ).select("customer_id", *keep, "features", "label")
 
 
 def logistic_regression(n_train: int, max_iter: int = 1000, c: float = 1.0):

@@ -135,10 +135,11 @@ def approx_clv_summary(clv: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def rfm_log_features(rfm: DataFrame) -> DataFrame:
-    """ln(1 + x) of recency, frequency and monetary value."""
+def rfm_log_features(rfm: DataFrame, keep=()) -> DataFrame:
+    """ln(1 + x) of recency, frequency and monetary value; ``keep`` columns ride along."""
     return rfm.select(
         "customer_id",
+        *keep,
         *[F.log1p(F.col(c).cast("double")).alias(f"log_{c}") for c in RFM_COLUMNS],
     )
 
@@ -151,12 +152,14 @@ def rfm_scaling(log_rfm: DataFrame) -> DataFrame:
     return log_rfm.agg(*aggs)
 
 
-def rfm_scaled_features(log_rfm: DataFrame, scaling: DataFrame | None = None) -> DataFrame:
+def rfm_scaled_features(log_rfm: DataFrame, scaling: DataFrame | None = None, keep=()) -> DataFrame:
     """Z-scores of the log features with the population sd; a constant column gives 0.
 
     ``scaling`` is the one-row output of ``rfm_scaling``; it is fitted on
     ``log_rfm`` when not given. Its values enter as scalar subqueries, which
-    Spark merges into one aggregate computed once.
+    Spark merges into one aggregate computed once. ``keep`` columns of
+    ``log_rfm`` ride along, so callers that need RFM next to its z-scores
+    get them without a join.
     """
     scaling = rfm_scaling(log_rfm) if scaling is None else scaling
     z = []
@@ -168,7 +171,7 @@ def rfm_scaled_features(log_rfm: DataFrame, scaling: DataFrame | None = None) ->
             .otherwise(F.lit(0.0))
             .alias(f"z_{c}")
         )
-    return log_rfm.select("customer_id", *z)
+    return log_rfm.select("customer_id", *keep, *z)
 
 
 def churned(inactive_days: int = 90) -> F.Column:

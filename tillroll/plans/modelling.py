@@ -41,19 +41,19 @@ class SegmentationRun:
 
 
 def segment_features(spark: SparkSession, tables_dir: str):
-    """RFM joined with its z-scores, checkpointed; and the fitted scaler row."""
+    """RFM with its z-scores per customer, checkpointed; and the fitted scaler row."""
     return features_from_lines(clean_tx(spark, tables_dir))
 
 
 def features_from_lines(tx: DataFrame):
-    """RFM of clean lines joined with its z-scores, checkpointed; and the fitted scaler row."""
+    """RFM of clean lines with its z-scores, checkpointed; and the fitted scaler row."""
     spark = tx.sparkSession
     rfm = cut_lineage(customers.rfm_table(tx))
-    logs = customers.rfm_log_features(rfm)
+    keep = customers.RFM_COLUMNS
+    logs = customers.rfm_log_features(rfm, keep)
     scaling = customers.rfm_scaling(logs).first().asDict()
     scaling_df = spark.createDataFrame([tuple(scaling.values())], list(scaling.keys()))
-    scaled = customers.rfm_scaled_features(logs, scaling_df)
-    features = cut_lineage(rfm.join(scaled, "customer_id"))
+    features = cut_lineage(customers.rfm_scaled_features(logs, scaling_df, keep))
     return features, scaling
 
 
@@ -120,8 +120,9 @@ def classify_segments(
     run folder when ``keep_models``. A failing model is reported and skipped.
     """
     folder = output or work_dir(spark, "segment_classifiers")
-    split = write_table(split_customers(segments, test_fraction, seed), f"{folder}/split")
-    inputs = classification.model_inputs(segments).join(split, "customer_id")
+    sided = segments.withColumn("side", classification.split_side(segments, test_fraction, seed))
+    split = write_table(sided.select("customer_id", "side"), f"{folder}/split")
+    inputs = classification.model_inputs(sided, ["side"])
     n_customers = segments.count()
     # Tree learners run several jobs per tree level; size the partitions to the
     # data (about 200k customers each) so small inputs do not pay for idle tasks.
