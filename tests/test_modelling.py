@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -226,3 +227,17 @@ def test_customer_value_report_rows(spark):
     assert all(got[c].clv == got[c].monetary for c in got)
     assert {got[c].segment for c in "ad"} == {"Champions"}
     assert {got[c].segment for c in "bc"} == {"At Risk"}
+
+
+def test_many_partition_path_gives_the_same_fit(blobs, monkeypatch):
+    points = segmentation._points(blobs.repartition(3, "customer_id"))
+    runs = {0: [[0.0, 0.0, 0.0], [1.0, -1.0, -1.0]], 1: [[-1.5, 1.5, 2.0], [1.5, -1.5, -2.0]]}
+    draws = {0: (42, []), 1: (43, [[0.0, 0.0, 0.0]])}
+    on_driver = segmentation.cluster_partials(points, runs), segmentation._draw_centres(points, draws, 1)
+    # With no room on the driver, partial rows are aggregated on the executors first.
+    monkeypatch.setattr(segmentation, "MAX_DRIVER_PARTIAL_ROWS", 0)
+    aggregated = segmentation.cluster_partials(points, runs), segmentation._draw_centres(points, draws, 1)
+    for run in runs:
+        for a, b in zip(on_driver[0][run], aggregated[0][run]):
+            assert np.allclose(a, b, rtol=1e-12, atol=0.0)
+    assert on_driver[1] == aggregated[1]
