@@ -75,6 +75,7 @@ def _uniform(h: np.ndarray, seed: int, draw: int) -> np.ndarray:
 
 
 def _points(features: DataFrame) -> DataFrame:
+    """The z features plus a 64-bit hash of the customer id, which seeds the k-means++ draws."""
     require_columns(features, ["customer_id", *Z_FEATURES], "k-means")
     return features.select(F.xxhash64("customer_id").alias("h"), *Z_FEATURES)
 
