@@ -129,8 +129,9 @@ def sales_overview(tx: DataFrame, n: int = 10) -> DataFrame:
     """Revenue by month, top ``n`` countries and top ``n`` products as one long table.
 
     One scan of the clean lines: a grouping-sets aggregate produces the three
-    groupings at once, then the two ranked sections keep their top ``n`` rows
-    (row_number over at most the number of countries or products).
+    groupings at once. The ranked sections keep their top ``n`` rows with a
+    per-partition top-k (``orderBy().limit()``), so no task ever holds every
+    country or product; ranks are numbered over those ``n`` rows only.
     """
     month_label = F.when(F.col("invoice_date").isNotNull(), F.date_format(_month(), "yyyy-MM"))
     keyed = tx.select(
@@ -151,10 +152,18 @@ def sales_overview(tx: DataFrame, n: int = 10) -> DataFrame:
         ).alias("label"),
         F.col("s"),
     ).where(F.col("label").isNotNull())
-    order = Window.partitionBy("section").orderBy(F.col("s").desc(), F.col("label").asc())
-    ranked = labelled.withColumn(
-        "rank", F.when(F.col("section") != "month", F.row_number().over(order))
-    )
-    return ranked.where(F.col("rank").isNull() | (F.col("rank") <= n)).select(
+    best_first = [F.col("s").desc(), F.col("label").asc()]
+    months = labelled.where(F.col("section") == "month").withColumn("rank", F.lit(None).cast("int"))
+    ranked = [
+        labelled.where(F.col("section") == section)
+        .orderBy(*best_first)
+        .limit(n)
+        .withColumn("rank", F.row_number().over(Window.orderBy(*best_first)))
+        for section in ("country", "product")
+    ]
+    out = months
+    for part in ranked:
+        out = out.unionByName(part)
+    return out.select(
         "section", "label", _money(F.col("s")).alias("total_sales"), F.col("rank").cast("int")
     )
