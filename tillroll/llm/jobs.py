@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from . import decontamination, line_dedup, packing, quality, simhash, token_files, tokens
+from . import decontamination, language_id, line_dedup, lm_scoring, packing, pii, quality, simhash, token_files, tokens
 from .common import read
 
 
@@ -47,3 +47,25 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document and the group of near-duplicates it belongs to."""
     return simhash.near_duplicates(read(spark, tables_dir, "documents"), shingle_words=3, max_bits=2)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document's text is, given the n-grams of all others."""
+    return lm_scoring.score_documents(read(spark, tables_dir, "documents"))
+
+
+def personal_data_replacement(spark: SparkSession, tables_dir: str, key: str = "replace-this-key") -> DataFrame:
+    """Every document's text with personal data replaced; keep ``key`` secret in production."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return pii.replace_personal_data(docs, key, count="n_replaced")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, and which ones the model has not seen.
+
+    Documents whose id has remainder 1 (its checksum modulo 3) are held out of learning.
+    """
+    docs = read(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = language_id.learn(docs.where(~held_out))
+    return language_id.label_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
