@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Words whose ids are remembered; beyond that the memory is emptied and filled again.
-REMEMBERED = 400_000
+#: Words whose ids are remembered, about 200 MB; beyond that the memory is emptied and filled again.
+REMEMBERED = 1_000_000
 
 #: White space in which a space is neither first nor last: it may be one token with its neighbours.
 INNER_SPACE = re.compile(r"\s \s|\s $")
