@@ -94,7 +94,7 @@ def _packer(vocabulary: str, end_id: int, contexts: tuple[int, ...], step_tokens
         return batch, first_sequence + len(sequences), first_step + steps
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = tokens.TextEncoder(vocabulary), np.array([end_id], "<u4").tobytes()
+        encoder, end = tokens.worker_encoder(vocabulary), np.array([end_id], "<u4").tobytes()
         sequence = step = TaskContext.get().partitionId() << 33  # as monotonically_increasing_id numbers rows
         pool, held = [], 0
         for batch in batches:

@@ -33,7 +33,7 @@ FILE_OPTIONS = {
 
 def _encoder(vocabulary: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = tokens.TextEncoder(vocabulary), np.array([end_id], "<u4").tobytes()
+        encoder, end = tokens.worker_encoder(vocabulary), np.array([end_id], "<u4").tobytes()
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, len(batch), TEXTS_AT_ONCE):

@@ -5,21 +5,28 @@ from __future__ import annotations
 import os
 import re
 import sys
-from itertools import chain
+from array import array
+from hashlib import sha256
 from pathlib import Path
+from types import ModuleType
 
-import numpy as np
 from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Words whose ids are remembered, about 200 MB; beyond that the memory is emptied and filled again.
-REMEMBERED = 1_000_000
+#: Words whose ids are remembered, about 300 MB; beyond that the memory is emptied and filled again.
+REMEMBERED = 1_500_000
 
-#: White space in which a space is neither first nor last: it may be one token with its neighbours.
+#: Texts where a word may not start at each space: white space around a space can be one token.
 INNER_SPACE = re.compile(r"\s \s|\s $")
 
+def split_words(text: str) -> list[str]:
+    """Parts of a text that byte-pair tokenizers encode one by one; a space starts the word after it."""
+    if "\0" in text or INNER_SPACE.search(text):
+        return [text]
+    return text.replace(" ", "\0 ").split("\0")
+
 
 def vocabulary(name: str, folder: str | None = None) -> str:
     """Text of a tokenizer file; the folder defaults to the one in ``TOKENIZER_DIR``.
@@ -30,7 +37,7 @@ def vocabulary(name: str, folder: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes texts as little-endian unsigned 32-bit ids.
+    """Encodes texts as unsigned 32-bit ids in the machine's (little-endian) order.
 
     Byte-pair tokenizers never merge across the start of a word, and words repeat, so
     each different word is encoded once. Strings of special tokens are ordinary text.
@@ -42,17 +49,27 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none."""
-        split = [None if t and INNER_SPACE.search(t) else (t or "").split(" ") for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set(chain.from_iterable(words[1:] for words in split if words)).difference(self.known))
-        self.known.update(zip(new, self._ids([" " + word for word in new])))
-        heads = self._ids([t if words is None else words[0] for t, words in zip(texts, split)])
+        split = [split_words(text or "") for text in texts]
+        found = [list(map(self.known.get, words)) for words in split]
+        new = list({word for words, ids in zip(split, found) if None in ids for word, own in zip(words, ids) if own is None})
+        self.known.update(
+            (word, array("I", e.ids).tobytes()) for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))
+        )
         known = self.known.__getitem__
-        return [head + b"".join(map(known, words[1:])) if words else head for head, words in zip(heads, split)]
+        return [b"".join(map(known, words) if None in ids else ids) for words, ids in zip(split, found)]
+
+
+def worker_encoder(vocabulary: str) -> TextEncoder:
+    """This Python worker's encoder, which remembers words from task to task.
+
+    Code that is shipped with a task has new globals in each, so it's kept with the loaded modules.
+    """
+    kept = sys.modules.setdefault("tillroll_encoders", ModuleType("tillroll_encoders")).__dict__
+    key = sha256(vocabulary.encode()).hexdigest()
+    if key not in kept:
+        kept[key] = TextEncoder(vocabulary)
+    return kept[key]
