@@ -14,6 +14,7 @@ from decimal import Decimal
 import pytest
 
 from tillroll.operators import cleaning, customers, sales
+from tillroll.plans import jobs
 from tillroll.schema import RAW_LINES_SCHEMA
 
 LOADED = dt.datetime(2011, 5, 1, 6, 0)
@@ -119,3 +120,26 @@ def test_quality_report_and_quarantine(raw):
     assert report["duplicate_rows"] == (0, 0)
     reasons = sorted(r.reason for r in cleaning.rejected_lines(raw).collect())
     assert reasons == ["bad_date", "bad_price", "bad_quantity", "bad_quantity", "no_customer"]
+
+
+def _line(price="1", quantity="1", date="2024-01-01 00:00:00", customer="7"):
+    return ("A1", "10001", "LAMP", quantity, date, price, customer, "Spain", "f", None)
+
+
+def test_numbers_compare_without_rounding(spark):
+    rows = [_line("1.00001"), _line("1.00002"), _line("2.50"), _line("+02.5"), _line("0"), _line("-0.0"), _line("100"), _line("1")]
+    raw = spark.createDataFrame(rows, RAW_LINES_SCHEMA)
+    assert cleaning.clean_lines(raw).count() == 6
+
+
+def test_text_with_a_line_break_at_its_end_is_no_value(spark):
+    raw = spark.createDataFrame([_line(quantity="12\n", date="2024-01-01 00:00:00\n", customer="7.0\n")], RAW_LINES_SCHEMA)
+    line = cleaning.clean_lines(raw).first()
+    assert (line.quantity, line.invoice_date, line.customer_id) == (0, None, "7.0\n")
+
+
+def test_missing_column_fails_the_report(spark, sf001, tmp_path):
+    lines = spark.read.parquet(f"{sf001}/invoice_lines.parquet")
+    lines.drop("unit_price").write.parquet(f"{tmp_path}/invoice_lines.parquet")
+    with pytest.raises(ValueError, match="unit_price"):
+        jobs.line_quality_report(spark, str(tmp_path))

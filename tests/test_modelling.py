@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import classification, evaluation, insights, segmentation
+from tillroll.plans import modelling
 from tillroll.schema import Z_FEATURES
 
 
@@ -229,15 +230,27 @@ def test_customer_value_report_rows(spark):
     assert {got[c].segment for c in "bc"} == {"At Risk"}
 
 
-def test_many_partition_path_gives_the_same_fit(blobs, monkeypatch):
-    points = segmentation._points(blobs.repartition(3, "customer_id"))
-    runs = {0: [[0.0, 0.0, 0.0], [1.0, -1.0, -1.0]], 1: [[-1.5, 1.5, 2.0], [1.5, -1.5, -2.0]]}
-    draws = {0: (42, []), 1: (43, [[0.0, 0.0, 0.0]])}
-    on_driver = segmentation.cluster_partials(points, runs), segmentation._draw_centres(points, draws, 1)
-    # With no room on the driver, partial rows are aggregated on the executors first.
-    monkeypatch.setattr(segmentation, "MAX_DRIVER_PARTIAL_ROWS", 0)
-    aggregated = segmentation.cluster_partials(points, runs), segmentation._draw_centres(points, draws, 1)
-    for run in runs:
-        for a, b in zip(on_driver[0][run], aggregated[0][run]):
-            assert np.allclose(a, b, rtol=1e-12, atol=0.0)
-    assert on_driver[1] == aggregated[1]
+def test_k_sweep_costs_nothing_with_few_distinct_points(spark):
+    rows = [(str(i), float(i % 3), 0.0, 1.0, 5.0) for i in range(12)]
+    few = spark.createDataFrame(rows, ["customer_id", *segmentation.Z_FEATURES, "monetary"])
+    cost = {r.k: r.cost for r in segmentation.kmeans_k_sweep(few, range(2, 6), n_init=2).collect()}
+    assert cost[2] > 0 and all(abs(cost[k]) < 1e-9 for k in (3, 4, 5))
+    with pytest.raises(ValueError, match="distinct"):
+        segmentation.kmeans_segments(few, k=4, n_init=2)
+
+
+def test_unfinished_kmeans_raises(blobs, monkeypatch):
+    with pytest.raises(RuntimeError, match="still move"):
+        segmentation.multi_start_kmeans(blobs, [3], n_init=1, max_iter=1, tol=0.0)
+    monkeypatch.setattr(segmentation, "MAX_POLISH_STEPS", 1)
+    with pytest.raises(RuntimeError, match="still change"):
+        segmentation.polish_clusters(blobs, [[0.0, 0.0, 0.0], [1.0, -1.0, -1.0], [-1.0, 1.0, 1.0]], 3)
+
+
+def test_new_file_in_a_subfolder_changes_the_input(spark, sf001, tmp_path):
+    lines = spark.read.parquet(f"{sf001}/invoice_lines.parquet").limit(20)
+    lines.write.parquet(f"{tmp_path}/invoice_lines.parquet/day=1")
+    first = modelling._input_identity(spark, str(tmp_path))
+    assert first == modelling._input_identity(spark, str(tmp_path))
+    lines.write.parquet(f"{tmp_path}/invoice_lines.parquet/day=2")
+    assert first != modelling._input_identity(spark, str(tmp_path))

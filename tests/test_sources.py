@@ -137,3 +137,10 @@ def test_csv_export_round_trip(spark):
     assert sorted(back.collect(), key=str) == sorted(tx.collect(), key=str)
     written = "".join(r.value for r in spark.read.text(path).collect())
     assert "E-7" not in written and '"BAG, ""RED"" "' in written and ',"",' in written
+
+
+def test_very_long_csv_field_keeps_every_row(spark):
+    header = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
+    text = header + "1,A,x,1,,1,7,Spain\n2,A," + "y" * 200_000 + ",1,,1,7,Spain\n3,A,z,1,,1,7,Spain\n"
+    parsed = csv_drops.parse_csv_files(spark.createDataFrame([("f", text)], "path string, content string"))
+    assert sorted(r.invoice_no for r in csv_drops.landed_records(parsed).collect()) == ["1", "2", "3"]

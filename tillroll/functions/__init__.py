@@ -9,10 +9,10 @@ from .parsing import (
     fill_key_text,
     is_decimal_text,
     normalize_customer_id,
+    number_key,
     parse_invoice_time,
     parse_quantity,
     parse_unit_price,
-    text_unless_number,
 )
 
 __all__ = [
@@ -24,8 +24,8 @@ __all__ = [
     "fill_key_text",
     "is_decimal_text",
     "normalize_customer_id",
+    "number_key",
     "parse_invoice_time",
     "parse_quantity",
     "parse_unit_price",
-    "text_unless_number",
 ]

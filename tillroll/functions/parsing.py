@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 from ..schema import PRICE_TYPE, QUANTITY_TYPE
 
 # A decimal number: optional sign, digits, optional fraction. 'NaN', exponents
-# and padded text are not numbers here.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# and padded text are not numbers here. Patterns end in \z, as $ also matches before
+# a last line break.
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # The two invoice time layouts accepted: 'YYYY-MM-DD HH:MM:SS' and 'M/D/YYYY H:MM'.
-ISO_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-MONTH_FIRST_TIME_TEXT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+ISO_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+MONTH_FIRST_TIME_TEXT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
+
+# A decimal number in parts that tell its value: minus sign, digits, fraction without zeros at its end.
+NUMBER_PARTS = r"^\+?(-?)0*([0-9]+?)(?:\.0*|(\.[0-9]*[1-9])0*)?\z"
 
 # Sign and integer digits (leading zeros dropped) of a decimal number.
 INTEGER_PART = r"^([+-]?)0*([0-9]+)"
@@ -79,14 +83,13 @@ def parse_unit_price(c) -> Column:
     return parse_number(c, PRICE_TYPE, "unit_price").cast(PRICE_TYPE)
 
 
-def text_unless_number(c) -> Column:
-    """The raw text when it is not a decimal number, else null.
+def number_key(c) -> Column:
+    """Text that is equal for equal decimal numbers, of any length; other text stays as it is.
 
-    Paired with the parsed number it forms a comparison key in which '6' and
-    '6.0' are equal while 'x' and 'y' stay different.
+    '6', '6.0' and '+06' all give '6', while '1.00001' and '1.00002' stay different.
     """
-    c = _col(c)
-    return F.when(~is_decimal_text(c) | c.isNull(), c)
+    shortest = F.regexp_replace(_col(c), NUMBER_PARTS, "$1$2$3")
+    return F.when(shortest == "-0", "0").otherwise(shortest)
 
 
 def normalize_customer_id(c) -> Column:

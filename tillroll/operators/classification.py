@@ -215,24 +215,35 @@ def train_and_predict(
     return TrainingRun(predictions=predictions, models=models, failures=failures)
 
 
+def _split_gains(forest) -> np.ndarray:
+    return forest.featureImportances.toArray()
+
+
+def _mean_split_gains(one_vs_rest) -> np.ndarray:
+    return np.mean([_split_gains(booster) for booster in one_vs_rest.models], axis=0)
+
+
+def _coefficient_sizes(regression) -> np.ndarray:
+    return np.abs(regression.coefficientMatrix.toArray()).mean(axis=0)
+
+
+#: How each model tells what a feature is worth to it.
+IMPORTANCE = {
+    "logistic_regression": _coefficient_sizes,
+    "random_forest": _split_gains,
+    "boosted_trees_fast": _mean_split_gains,
+    "boosted_trees_slow": _mean_split_gains,
+    "gradient_boosting": _mean_split_gains,
+}
+
+
 def feature_importances(models: dict, spark) -> DataFrame:
-    """(model, feature, importance) for every fitted model whose importances are not all 0.
+    """(model, feature, importance) of the fitted models, by name.
 
-    Trees: MLlib's normalised split-gain importances (one-vs-rest: mean over
-    the class models). Logistic regression: mean absolute coefficient over
-    classes. Only 3 numbers per model reach the driver.
+    Trees give their split gains, which add up to 1, and ensembles the mean over their
+    class models; logistic regression gives mean coefficient sizes. A model that uses no
+    feature at all has no rows.
     """
-    rows = []
-    for name, model in models.items():
-        if hasattr(model, "featureImportances"):
-            imp = np.array(model.featureImportances.toArray())
-        elif hasattr(model, "coefficientMatrix"):
-            imp = np.abs(model.coefficientMatrix.toArray()).mean(axis=0)
-        elif hasattr(model, "models"):
-            imp = np.mean([m.featureImportances.toArray() for m in model.models], axis=0)
-        else:
-            imp = np.zeros(len(FEATURE_NAMES))
-        if float(np.sum(imp)) == 0.0:
-            continue
-        rows += [(name, f, float(v)) for f, v in zip(FEATURE_NAMES, imp)]
+    values = {name: IMPORTANCE[name](model) for name, model in models.items()}
+    rows = [(name, f, float(v)) for name, own in values.items() if own.any() for f, v in zip(FEATURE_NAMES, own)]
     return spark.createDataFrame(rows, "model string, feature string, importance double")

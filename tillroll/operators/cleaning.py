@@ -22,10 +22,10 @@ from ..functions.parsing import fill_description as fill_description_text
 from ..functions.parsing import (
     fill_key_text,
     is_decimal_text,
+    number_key,
     parse_invoice_time,
     parse_quantity,
     parse_unit_price,
-    text_unless_number,
 )
 from ..functions.parsing import normalize_customer_id as normalize_customer_id_text
 from ..schema import (
@@ -62,18 +62,18 @@ def normalize_customer_id(df: DataFrame) -> DataFrame:
 
 
 def split_numbers(df: DataFrame) -> DataFrame:
-    """Quantity and unit price become (value, text) comparison pairs.
+    """Quantity and unit price become (value, key) pairs.
 
-    ``*_value`` is the parsed decimal, null unless the text is a decimal
-    number; ``*_text`` is the raw text unless it is a number. Two cells are
-    equal when both parts are: '6' equals '6.0', while 'x' and 'y' differ.
+    ``*_key`` decides whether two cells are equal: it is the number without rounding,
+    or the raw text if that is no number. ``*_value`` is the parsed decimal, null for
+    other text; it follows from the key and is carried along so that nothing is parsed twice.
     """
     return df.select(
         *[c for c in df.columns if c not in ("quantity", "unit_price")],
         parse_quantity("quantity").alias("quantity_value"),
-        text_unless_number("quantity").alias("quantity_text"),
+        number_key("quantity").alias("quantity_key"),
         parse_unit_price("unit_price").alias("unit_price_value"),
-        text_unless_number("unit_price").alias("unit_price_text"),
+        number_key("unit_price").alias("unit_price_key"),
     )
 
 

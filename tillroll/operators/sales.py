@@ -40,20 +40,18 @@ def kpi_summary(tx: DataFrame) -> DataFrame:
     )
 
 
-def approx_kpi_summary(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``kpi_summary`` with HyperLogLog++ distinct counts for very large inputs.
-
-    The distinct counts use fixed-size sketches, merged map-side, so no key is
-    shuffled. ``rsd`` 0.01 gives 2^14 registers: a standard error of about
-    0.8% (2% is about 2.5 standard errors), and far less below ~40k distinct
-    values, where the sketch counts exactly-ish by linear counting. Repeated
-    values never inflate a sketch. Revenue and dates stay exact.
+def approx_kpi_summary(tx: DataFrame, precision: int = 16) -> DataFrame:
+    """``kpi_summary`` with approximate distinct counts for very large inputs.
+
+    The counts use HyperLogLog sketches of fixed size, merged map-side, so no key is
+    shuffled. 2^16 registers give a standard error of about 0.4%, a fifth of 2%.
+    Revenue and dates stay exact.
     """
     require_columns(tx, ["total_sales", "customer_id", "invoice_no", "invoice_date"], "approx_kpi_summary")
     return tx.agg(
         _money(F.sum("total_sales")).alias("total_revenue"),
-        F.approx_count_distinct("customer_id", rsd).alias("unique_customers"),
-        F.approx_count_distinct("invoice_no", rsd).alias("total_orders"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", precision)).alias("unique_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("invoice_no", precision)).alias("total_orders"),
         F.to_date(F.min("invoice_date")).alias("first_date"),
         F.to_date(F.max("invoice_date")).alias("last_date"),
     )

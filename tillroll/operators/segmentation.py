@@ -46,8 +46,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_POLISH_STEPS = 100
 MAX_K = 8
-# Most per-partition partial rows summed on the driver; more are aggregated first.
-MAX_DRIVER_PARTIAL_ROWS = 200_000
 
 _DRAW_SCHEMA = "run int, key double, " + ", ".join(f"x{j} double" for j in range(len(Z_FEATURES)))
 
@@ -85,7 +83,7 @@ def _draw_centres(points: DataFrame, runs: dict, draw: int) -> dict:
 
     ``runs`` maps run -> (seed, chosen centres so far as a (m, 3) array; m may
     be 0). Each partition keeps, per run, its point with the smallest
-    exponential key; the driver takes the smallest over partitions.
+    exponential key; an aggregate takes the smallest over partitions.
     """
     plan = {r: (seed, np.asarray(c, dtype=float).reshape(-1, len(Z_FEATURES))) for r, (seed, c) in runs.items()}
 
@@ -109,26 +107,8 @@ def _draw_centres(points: DataFrame, runs: dict, draw: int) -> dict:
             )
 
     coords = [f"x{j}" for j in range(len(Z_FEATURES))]
-    parts = points.mapInPandas(best_per_run, _DRAW_SCHEMA)
-    if not _partials_fit_driver(points, len(plan)):
-        parts = parts.groupBy("run").agg(
-            F.min("key").alias("key"), F.min_by(F.struct(*coords), "key").alias("x")
-        ).select("run", "key", *[F.col("x")[c].alias(c) for c in coords])
-    drawn = {}
-    for row in parts.collect():
-        if row.run not in drawn or row.key < drawn[row.run][0]:
-            drawn[row.run] = (row.key, [row[c] for c in coords])
-    return {run: x for run, (_key, x) in drawn.items()}
-
-
-def _partials_fit_driver(points: DataFrame, rows_per_partition: int) -> bool:
-    """True when every partition's partial rows together stay small enough for the driver.
-
-    Summing few partial rows on the driver saves a shuffle stage per pass;
-    with many partitions a partial-then-final aggregate sums them on the
-    executors first.
-    """
-    return points.rdd.getNumPartitions() * rows_per_partition <= MAX_DRIVER_PARTIAL_ROWS
+    nearest = points.mapInPandas(best_per_run, _DRAW_SCHEMA).groupBy("run").agg(F.min_by(F.array(*coords), "key").alias("x"))
+    return {row.run: row.x for row in nearest.collect()}
 
 
 def cluster_partials(points: DataFrame, runs: dict) -> dict:
@@ -136,9 +116,8 @@ def cluster_partials(points: DataFrame, runs: dict) -> dict:
 
     ``runs`` maps run -> (k, 3) centres; every point joins its nearest centre
     (ties to the lower index). One pass: each partition computes the sums for
-    every run with numpy and yields at most runs x k rows, which are summed
-    on the driver when few, else by a grouped aggregate. Returns run ->
-    (n (k,), s (k, 3), q (k, 3)).
+    every run with numpy and yields at most runs x k rows, which a grouped
+    aggregate sums. Returns run -> (n (k,), s (k, 3), q (k, 3)).
     """
     plan = {r: np.asarray(c, dtype=float) for r, c in runs.items()}
     d = len(Z_FEATURES)
@@ -163,9 +142,7 @@ def cluster_partials(points: DataFrame, runs: dict) -> dict:
             yield pd.DataFrame(rows, columns=["run", "cluster", *values])
 
     schema = "run int, cluster int, " + ", ".join(f"{v} double" for v in values)
-    parts = points.mapInPandas(partials, schema)
-    if not _partials_fit_driver(points, sum(len(c) for c in plan.values())):
-        parts = parts.groupBy("run", "cluster").agg(*[F.sum(v).alias(v) for v in values])
+    parts = points.mapInPandas(partials, schema).groupBy("run", "cluster").agg(*[F.sum(v).alias(v) for v in values])
     out = {r: (np.zeros(len(c)), np.zeros((len(c), d)), np.zeros((len(c), d))) for r, c in plan.items()}
     for row in parts.collect():
         n, s, q = out[row.run]
@@ -194,7 +171,8 @@ def multi_start_kmeans(
     Returns k -> (centres of the best start, its within-cluster sum of
     squares about the member means). ``features`` needs ``customer_id`` and
     the three z columns; checkpoint or persist it, as every step reads it.
-    A start stops when no centre moves more than ``tol``.
+    A start stops when no centre moves more than ``tol``. Where there are fewer
+    distinct points than k, each is a centre and the cost is 0.
     """
     ks = [int(k) for k in ks]
     for k in ks:
@@ -206,15 +184,15 @@ def multi_start_kmeans(
     for draw in range(max(ks)):
         todo = {run: (sd, chosen[run]) for run, (k, sd) in specs.items() if len(chosen[run]) < k}
         drawn = _draw_centres(points, todo, draw)
-        for run in todo:
-            if run not in drawn:
-                raise ValueError("k-means needs at least k distinct customers' feature points")
-            chosen[run].append(drawn[run])
+        for run, point in drawn.items():  # a run that has every distinct point draws no more
+            chosen[run].append(point)
     centres = {run: np.array(c, dtype=float) for run, c in chosen.items()}
     active = set(centres)
-    for _ in range(max_iter):
-        if not active:
-            break
+    steps = 0
+    while active:
+        if steps == max_iter:
+            raise RuntimeError(f"k-means: {len(active)} start(s) still move after {max_iter} steps")
+        steps += 1
         stats = cluster_partials(points, {run: centres[run] for run in active})
         for run, (n, s, _q) in stats.items():
             old = centres[run]
@@ -244,37 +222,27 @@ def nearest_centre(centres) -> F.Column:
     return choice
 
 
-def _member_means(features: DataFrame, centres):
-    stats = (
-        features.select(nearest_centre(centres).alias("cluster"), *Z_FEATURES, "monetary")
-        .groupBy("cluster")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.avg("monetary").alias("mean_monetary"),
-            *[F.avg(z).alias(z) for z in Z_FEATURES],
-        )
-        .collect()
-    )
-    return sorted(stats, key=lambda r: (-r["mean_monetary"], r["cluster"]))
-
-
 def polish_clusters(features: DataFrame, centres, k: int):
-    """Lloyd steps from ``centres`` until stable; centres ordered by mean monetary.
+    """Lloyd steps from ``centres`` until no customer changes cluster.
 
-    Returns the final centres (member means, cluster 0 = highest mean
-    monetary value). Raises when a cluster ends up empty.
+    Returns the member means of the final clusters, highest mean monetary value first.
+    Raises when a cluster ends up empty, or when customers still move after
+    ``MAX_POLISH_STEPS`` steps.
     """
-    current = [list(map(float, c)) for c in centres]
+    before, current = None, [list(map(float, c)) for c in centres]
     for _ in range(MAX_POLISH_STEPS):
-        stats = _member_means(features, current)
-        if len(stats) < k:
-            raise ValueError(f"k-means left {k - len(stats)} cluster(s) empty; use a smaller k")
-        updated = [[float(r[z]) for z in Z_FEATURES] for r in stats]
-        moved = max(abs(a - b) for c0, c1 in zip(current, updated) for a, b in zip(c0, c1))
-        current = updated
-        if moved <= 1e-12:
-            break
-    return current
+        moved = F.lit(True) if before is None else nearest_centre(before) != nearest_centre(current)
+        clusters = (
+            features.groupBy(nearest_centre(current).alias("cluster"))
+            .agg(F.count_if(moved).alias("moved"), F.avg("monetary").alias("value"), *[F.avg(z).alias(z) for z in Z_FEATURES])
+            .orderBy("cluster").collect()
+        )
+        if len(clusters) < k:
+            raise ValueError(f"k-means left {k - len(clusters)} cluster(s) empty; use a smaller k")
+        if not any(c.moved for c in clusters):
+            return [current[c.cluster] for c in sorted(clusters, key=lambda c: (-c.value, c.cluster))]
+        before, current = current, [[float(c[z]) for z in Z_FEATURES] for c in clusters]
+    raise RuntimeError(f"k-means: customers still change cluster after {MAX_POLISH_STEPS} steps")
 
 
 def kmeans_segments(
@@ -293,6 +261,8 @@ def kmeans_segments(
     """
     require_columns(features, ["customer_id", "monetary", *Z_FEATURES], "kmeans_segments")
     start, _ = multi_start_kmeans(features, [k], n_init=n_init, seed=seed, max_iter=max_iter)[k]
+    if len(start) < k:
+        raise ValueError("k-means needs at least k distinct customers' feature points")
     centres = polish_clusters(features, start, k)
     labelled = features.withColumn("cluster", nearest_centre(centres).cast("int"))
     return labelled, centres, within_cluster_cost(labelled, centres)

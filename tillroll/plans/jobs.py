@@ -316,8 +316,9 @@ def workbook_ingest(spark: SparkSession, tables_dir: str, output: str | None = N
     folder = output or work_dir(spark, "workbook_ingest")
     parsed = write_table(workbooks.parse_workbooks(read_workbook_files(spark, tables_dir)), f"{folder}/parsed")
     workbooks.unreadable_files(parsed).write.parquet(f"{folder}/unreadable")
-    for row in spark.read.parquet(f"{folder}/unreadable").limit(20).collect():
-        print(f"workbook {row.path} could not be read: {row.reason}")
+    unreadable = spark.read.parquet(f"{folder}/unreadable").count()
+    if unreadable:
+        print(f"{unreadable} workbook(s) could not be read; they are listed in {folder}/unreadable")
     return write_table(workbooks.landed_rows(parsed), f"{folder}/lines")
 
 

@@ -150,7 +150,7 @@ def classify_segments(
 #
 # A dashboard session asks for many views of the same fitted run (sizes,
 # profiles, predictions, reports). Runs are keyed by the session, the input
-# file's identity (path, size, modification time) and the parameters, so a
+# files' identity (paths, sizes, modification times) and the parameters, so a
 # changed input or parameter always refits, and the same request in the same
 # session reuses the tables the first run wrote.
 
@@ -163,18 +163,15 @@ def forget_runs() -> None:
 
 
 def _input_identity(spark: SparkSession, tables_dir: str):
+    """Changes whenever a file of the invoice lines is added, removed or written anew."""
     from ..session import table_path
 
     path = table_path(tables_dir, "invoice_lines")
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(jvm_path)
-    return (
-        spark.sparkContext.applicationId,
-        str(status.getPath().toString()),
-        int(status.getLen()),
-        int(status.getModificationTime()),
-    )
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    state = files.agg(
+        F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    ).first()
+    return spark.sparkContext.applicationId, path, *state
 
 
 def _remember(key, build):

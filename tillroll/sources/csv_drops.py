@@ -36,6 +36,8 @@ def _parse_text(text: str):
 
     if text.startswith("\ufeff"):
         text = text[1:]
+    # a field may be as long as the whole text; the module's own limit would end the file there
+    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
     reader = csv.reader(io.StringIO(text, newline=""), strict=False)
     header = None
     record_no = 0
@@ -68,8 +70,9 @@ def _parse_batches(batches):
                     rows.append({"path": path, "record_no": record_no,
                                  **(cells or dict.fromkeys(LINE_COLUMNS)), "error": error})
             except Exception as exc:
-                rows = [{"path": path, "record_no": None, **dict.fromkeys(LINE_COLUMNS),
-                         "error": f"{type(exc).__name__}: {exc}"}]
+                # records before the fault are good; the one it is in is reported
+                rows.append({"path": path, "record_no": len(rows) + 1, **dict.fromkeys(LINE_COLUMNS),
+                             "error": f"{type(exc).__name__}: {exc}"})
             for start in range(0, len(rows), 10000):
                 chunk = pd.DataFrame(rows[start:start + 10000], columns=columns)
                 chunk["record_no"] = chunk["record_no"].astype("Int64")

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..schema import CSV_FILES_SCHEMA, RAW_LINES_SCHEMA, WORKBOOK_FILES_SCHEMA
+from ..schema import CSV_FILES_SCHEMA, RAW_LINES_SCHEMA, WORKBOOK_FILES_SCHEMA, require_columns
 from ..session import table_path
 
 
 def read_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw invoice lines: worksheet text columns plus upload name and load time."""
-    return spark.read.schema(RAW_LINES_SCHEMA).parquet(table_path(tables_dir, "invoice_lines"))
+    path = table_path(tables_dir, "invoice_lines")
+    # a declared schema would fill a column that the files lack with nulls
+    require_columns(spark.read.parquet(path), RAW_LINES_SCHEMA.names, "invoice_lines")
+    return spark.read.schema(RAW_LINES_SCHEMA).parquet(path)
 
 
 def read_workbook_files(spark: SparkSession, tables_dir: str) -> DataFrame:
