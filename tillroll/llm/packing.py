@@ -20,7 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CONTEXTS = (2048, 1024, 512, 256)
 
 #: Tokens that are packed together; they bound a task's memory, and each such pool may end in one padded sequence.
-POOL_TOKENS = 1 << 22
+POOL_TOKENS = 1 << 21
 
 #: Documents whose texts are encoded at a time.
 TEXTS_AT_ONCE = 256
