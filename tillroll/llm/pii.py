@@ -165,11 +165,12 @@ def replace_personal_data(docs: DataFrame, key: str, count: str | None = None) -
         "pii-mentions",
     )
     surrogates = stored(assign_surrogates(stored(mentions.select("kind", "entity").distinct(), "pii-entities"), key), "pii-surrogates")
-    by_text = (
+    by_text = stored(
         mentions.join(surrogates, ["kind", "entity"])
         .select("text_key", "text_key2", F.struct("place", _in_format(F.col("kind"), F.col("mention"), F.col("surrogate")).alias("new")).alias("new"))
         .groupBy(F.col("text_key").alias(text_key), F.col("text_key2").alias(number))
-        .agg(F.array_sort(F.collect_list("new")).alias(new))
+        .agg(F.array_sort(F.collect_list("new")).alias(new)),
+        "pii-replacements",
     )
     joined = docs.join(by_text, (hashed == F.col(text_key)) & (F.xxhash64(F.lit(1), F.col("text")) == F.col(number)), "left")
     between = F.split("text", ANY, -1)

@@ -70,7 +70,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     parts = files.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = parts.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
-    return files.join(firsts, "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids")
+    # one row of two numbers for each task that wrote: small beside the ids, which need not be shuffled
+    return files.join(F.broadcast(firsts), "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids")
 
 
 def ids_checksum(ids: Column | str) -> Column:
