@@ -15,6 +15,8 @@ side, one shuffle) and a final projection.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,17 +110,18 @@ def add_total_sales(df: DataFrame) -> DataFrame:
     return df.withColumn("total_sales", (F.col("quantity") * F.col("unit_price")).cast(SALES_TYPE))
 
 
-def comparison_keys(raw: DataFrame) -> DataFrame:
+def comparison_keys(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Identified lines reduced to the values that decide whether two are equal.
 
     The cleaning rules up to de-duplication, as plain columns: parse the
     invoice time, fill the description, drop anonymous lines, normalise
     customer ids, split the numbers into comparison pairs. Batch cleaning
     takes their ``distinct``; streaming cleaning their ``dropDuplicates``.
+    Columns named in ``keep`` ride along.
     """
     require_columns(raw, LINE_COLUMNS, "clean_lines")
     return (
-        raw.select(*LINE_COLUMNS)
+        raw.select(*LINE_COLUMNS, *keep)
         .transform(parse_invoice_date)
         .transform(fill_description)
         .transform(drop_anonymous)
@@ -127,13 +130,13 @@ def comparison_keys(raw: DataFrame) -> DataFrame:
     )
 
 
-def finish_lines(keys: DataFrame) -> DataFrame:
-    """Distinct comparison keys -> clean lines with their signed sales amount."""
+def finish_lines(keys: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Distinct comparison keys -> clean lines with their signed sales amount, and the columns in ``keep``."""
     return (
         keys.transform(stringify_keys)
         .transform(coerce_numeric)
         .transform(add_total_sales)
-        .select(*CLEAN_COLUMNS)
+        .select(*CLEAN_COLUMNS, *keep)
     )
 
 
@@ -153,6 +156,35 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     return finish_lines(drop_duplicate_rows(comparison_keys(raw)))
 
 
+def upload_reconciliation(raw: DataFrame, files: DataFrame) -> DataFrame:
+    """Per upload (``source_file``, ``loaded_at``): rows landed, rows without a customer, and what was new.
+
+    A clean line counts for the upload that brought it first, by load time and then file
+    name, so lines and revenue add up to those of the reports. ``files`` (path,
+    modification_time) adds uploads that landed no rows.
+    """
+    upload = ["source_file", "loaded_at"]
+    landed = raw.groupBy(*upload).agg(
+        F.count("*").alias("landed_rows"), F.count_if(F.col("customer_id").isNull()).alias("anonymous_rows")
+    )
+    keys = comparison_keys(raw, keep=upload)
+    first = keys.groupBy(*[c for c in keys.columns if c not in upload]).agg(F.min(F.struct("loaded_at", "source_file")).alias("first"))
+    new = (
+        finish_lines(first, keep=["first"])
+        .groupBy("first.source_file", "first.loaded_at")
+        .agg(F.count("*").alias("new_lines"), F.sum("total_sales").alias("new_revenue"))
+    )
+    without_rows = files.toDF(*upload).select(*upload, *[F.lit(0).cast("bigint").alias(c) for c in ("landed_rows", "anonymous_rows", "new_lines")],
+                                              F.lit(0).cast("decimal(38,7)").alias("new_revenue"))
+    return (
+        landed.unionByName(new, allowMissingColumns=True)
+        .unionByName(without_rows)
+        .groupBy(*upload)
+        .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("landed_rows", "anonymous_rows", "new_lines")],
+             F.coalesce(F.sum("new_revenue"), F.lit(0)).cast("double").alias("new_revenue"))
+    )
+
+
 def positive_sales_lines(tx: DataFrame) -> DataFrame:
     """Clean lines that are real sales: quantity > 0 and unit price > 0."""
     return tx.where((F.col("quantity") > 0) & (F.col("unit_price") > 0))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import require_columns
+from .cleaning import positive_sales_lines
 from .stats import interpolated_quantiles
 
 RFM_COLUMNS = ["recency", "frequency", "monetary"]
@@ -182,3 +183,27 @@ def churned(inactive_days: int = 90) -> F.Column:
 def churn_flags(rfm: DataFrame, inactive_days: int = 90) -> DataFrame:
     """Churned when recency exceeds ``inactive_days``; null when recency is 0 (unknown)."""
     return rfm.select("customer_id", "recency", churned(inactive_days).alias("churned"))
+
+
+def cohort_retention(tx: DataFrame) -> DataFrame:
+    """Per first-purchase month and later month: how many of its customers bought, and their share.
+
+    Purchases are dated lines with positive quantity and price. Each cohort has a row
+    for every month up to the latest purchase by anyone, also where nobody bought.
+    """
+    month = F.trunc("invoice_date", "month")
+    active = positive_sales_lines(tx).where("invoice_date is not null").select("customer_id", month.alias("month")).distinct()
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"), F.collect_set("month").alias("months"))
+    active = first.select("cohort_month", F.explode("months").alias("month"))
+    counts = active.groupBy("cohort_month", "month").agg(F.count("*").alias("active"))
+    last = counts.agg(F.max("month")).scalar()
+    cohorts = counts.groupBy("cohort_month").agg(F.map_from_entries(F.collect_list(F.struct("month", "active"))).alias("by_month"))
+    months = F.sequence("cohort_month", last, F.expr("interval 1 month"))
+    size = F.col("by_month")[F.col("cohort_month")]
+    return cohorts.select("cohort_month", "by_month", F.posexplode(months).alias("months_since", "month")).select(
+        "cohort_month",
+        "months_since",
+        size.alias("cohort_size"),
+        F.coalesce(F.try_element_at("by_month", F.col("month")), F.lit(0)).cast("bigint").alias("active_customers"),
+        (F.coalesce(F.try_element_at("by_month", F.col("month")), F.lit(0)) / size).alias("retention"),
+    )

@@ -13,11 +13,11 @@ at Scale", 2018):
 * yearly: Fourier series of order 10 with period 365.25 days, when the
   history spans at least two years.
 
-It is fitted as the maximum a-posteriori estimate under Gaussian priors,
-which is a ridge regression: MLlib ``LinearRegression`` with the normal
-solver. Time is scaled to [0, 1] over the history and y by its largest
+It is fitted as the maximum a-posteriori estimate under Laplace priors, which
+is a lasso regression and leaves most slope changes at zero: MLlib
+``LinearRegression`` with the normal solver. Time is scaled to [0, 1] over the history and y by its largest
 absolute value. The prior scale of the slope changes (0.05) is much tighter
-than that of the seasonal terms (10); a single ridge penalty expresses both
+than that of the seasonal terms (10); a single penalty expresses both
 by shrinking the changepoint columns by the ratio of the two scales. The
 penalty itself follows from the residual variance of a first, lightly
 penalised fit.
@@ -147,14 +147,14 @@ def fit_forecast(
     ).coalesce(1).cache()
     n = data.count()
 
-    def fit(reg):
+    def fit(reg, l1):
         return LinearRegression(
-            solver="normal", regParam=reg, elasticNetParam=0.0, standardization=False
+            solver="normal", regParam=reg, elasticNetParam=l1, standardization=False, maxIter=2000, tol=1e-10
         ).fit(data)
 
-    first = fit(1e-9)
+    first = fit(1e-9, 0.0)
     noise_var = max(first.summary.meanSquaredError, 1e-12)
-    final = fit(noise_var / (n * seasonal_prior ** 2))
+    final = fit(noise_var / (n * seasonal_prior), 1.0)
     coef = dict(zip(names, final.coefficients.toArray().tolist()))
     model.intercept = float(final.intercept)
     model.slope = float(coef["t"])

@@ -9,7 +9,7 @@ aggregated groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schema import require_columns
@@ -126,42 +126,23 @@ def price_demand_points(tx: DataFrame) -> DataFrame:
 def sales_overview(tx: DataFrame, n: int = 10) -> DataFrame:
     """Revenue by month, top ``n`` countries and top ``n`` products as one long table.
 
-    One scan of the clean lines: a grouping-sets aggregate produces the three
-    groupings at once. The ranked sections keep their top ``n`` rows with a
-    per-partition top-k (``orderBy().limit()``), so no task ever holds every
-    country or product; ranks are numbered over those ``n`` rows only.
+    Three plain aggregates, of which Spark shares the scan and the cleaning. The ranked
+    sections keep their top ``n`` rows with a per-partition top-k (``orderBy().limit()``),
+    so no task ever holds every country or product; ranks are numbered over those rows only.
     """
-    month_label = F.when(F.col("invoice_date").isNotNull(), F.date_format(_month(), "yyyy-MM"))
-    keyed = tx.select(
-        month_label.alias("month"), F.col("country"), F.col("description"), F.col("total_sales")
-    )
-    sets = keyed.groupingSets(
-        [["month"], ["country"], ["description"]], "month", "country", "description"
-    ).agg(F.sum("total_sales").alias("s"), F.grouping_id().alias("gid"))
-    # grouping_id bits follow (month, country, description): 3 -> month set,
-    # 5 -> country set, 6 -> description set.
-    labelled = sets.select(
-        F.when(F.col("gid") == 3, "month").when(F.col("gid") == 5, "country")
-        .otherwise("product").alias("section"),
-        F.coalesce(
-            F.when(F.col("gid") == 3, F.col("month")),
-            F.when(F.col("gid") == 5, F.col("country")),
-            F.when(F.col("gid") == 6, F.col("description")),
-        ).alias("label"),
-        F.col("s"),
-    ).where(F.col("label").isNotNull())
-    best_first = [F.col("s").desc(), F.col("label").asc()]
-    months = labelled.where(F.col("section") == "month").withColumn("rank", F.lit(None).cast("int"))
-    ranked = [
-        labelled.where(F.col("section") == section)
-        .orderBy(*best_first)
-        .limit(n)
-        .withColumn("rank", F.row_number().over(Window.orderBy(*best_first)))
-        for section in ("country", "product")
-    ]
-    out = months
-    for part in ranked:
-        out = out.unionByName(part)
-    return out.select(
+
+    def section(name: str, label: Column) -> DataFrame:
+        totals = tx.groupBy(label.alias("label")).agg(F.sum("total_sales").alias("s"))
+        return totals.where("label is not null").select(F.lit(name).alias("section"), "label", "s")
+
+    def ranked(totals: DataFrame) -> DataFrame:
+        best_first = [F.col("s").desc(), F.col("label").asc()]
+        top = totals.orderBy(*best_first).limit(n)
+        return top.withColumn("rank", F.row_number().over(Window.orderBy(*best_first)))
+
+    months = section("month", F.date_format(_month(), "yyyy-MM")).withColumn("rank", F.lit(None).cast("int"))
+    countries = ranked(section("country", F.col("country")))
+    products = ranked(section("product", F.col("description")))
+    return months.unionByName(countries).unionByName(products).select(
         "section", "label", _money(F.col("s")).alias("total_sales"), F.col("rank").cast("int")
     )

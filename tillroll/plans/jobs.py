@@ -9,10 +9,13 @@ return the table as written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import classification, cleaning, customers, evaluation, insights, sales, segmentation
+from ..schema import LINE_COLUMNS
 from ..session import cut_lineage, work_dir
-from ..sources.tables import read_invoice_lines, write_table
+from ..sources import csv_drops, landing, workbooks
+from ..sources.tables import read_csv_files, read_invoice_lines, read_workbook_files, write_table
 from . import modelling
 from .inputs import clean_tx
 
@@ -110,15 +113,19 @@ def rfm_scaled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.rfm_scaled_features(rfm_log_features(spark, tables_dir))
 
 
-def churn_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customers.churn_flags(rfm_table(spark, tables_dir), 90)
+def churn_flags(spark: SparkSession, tables_dir: str, inactive_days: int = 90) -> DataFrame:
+    return customers.churn_flags(rfm_table(spark, tables_dir), inactive_days)
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.cohort_retention(clean_tx(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- segmentation
 
-def customer_segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The labelled customer table: RFM, z features and k-means cluster (k = 3)."""
-    return modelling.segmentation_run(spark, tables_dir).segments
+def customer_segmentation(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The labelled customer table: RFM, z features and one of ``k`` k-means clusters."""
+    return modelling.segmentation_run(spark, tables_dir, k=k).segments
 
 
 def kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,13 +223,15 @@ def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classification.feature_importances(run.models, spark)
 
 
-def segment_classifier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+def segment_classifier_comparison(
+    spark: SparkSession, tables_dir: str, k: int = 3, test_fraction: float = 0.2
+) -> DataFrame:
     """The modelling job: split, five classifiers, scores, the best model.
 
     Confusion matrices, class reports and feature importances are written
     next to the run, and failing models are reported and skipped.
     """
-    run = modelling.classifier_run(spark, tables_dir)
+    run = modelling.classifier_run(spark, tables_dir, test_fraction=test_fraction, k=k)
     folder = work_dir(spark, "segment_classifier_comparison")
     evaluation.confusion_matrix(run.predictions).write.parquet(f"{folder}/confusion_matrix")
     evaluation.classification_report(run.predictions).write.parquet(f"{folder}/classification_report")
@@ -272,18 +281,20 @@ def forecast_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasting.model_parameters(model, spark)
 
 
-def future_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+def future_calendar(spark: SparkSession, tables_dir: str, horizon: int = 30) -> DataFrame:
     from ..operators import forecasting
 
-    return forecasting.future_calendar(daily_sales(spark, tables_dir), 30)
+    return forecasting.future_calendar(daily_sales(spark, tables_dir), horizon)
 
 
-def daily_sales_forecast(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """The forecasting job: fit on the dense daily series, write history + 30 days with bounds."""
+def daily_sales_forecast(
+    spark: SparkSession, tables_dir: str, output: str | None = None, horizon: int = 30
+) -> DataFrame:
+    """The forecasting job: fit on the dense daily series, write history + ``horizon`` days with bounds."""
     from ..operators import forecasting
 
     daily, model = _daily_and_model(spark, tables_dir)
-    fc = forecasting.forecast(model, forecasting.future_calendar(daily, 30), 0.95)
+    fc = forecasting.forecast(model, forecasting.future_calendar(daily, horizon), 0.95)
     return write_table(fc, output or work_dir(spark, "daily_sales_forecast"))
 
 
@@ -304,33 +315,69 @@ def forecast_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- landing and export
 
+def _land_workbooks(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    files = landing.not_landed(read_workbook_files(spark, tables_dir), folder, "workbook_files")
+    parsed = write_table(workbooks.parse_workbooks(files), work_dir(spark, "parsed_workbooks"))
+    report = work_dir(spark, "unreadable_workbooks")
+    unreadable = write_table(workbooks.unreadable_files(parsed), report).count()
+    if unreadable:
+        print(f"{unreadable} workbook(s) could not be read; they are listed in {report}")
+    landing.add_lines(landing.file_lines(workbooks.landed_rows(parsed), files, "sheet_row"), folder, "workbook_files")
+
+
+def _land_csv_drops(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    files = landing.not_landed(read_csv_files(spark, tables_dir), folder, "csv_files")
+    parsed = write_table(csv_drops.parse_csv_files(files), work_dir(spark, "parsed_csv_drops"))
+    report = work_dir(spark, "malformed_csv_records")
+    malformed = write_table(csv_drops.malformed_records(parsed), report).count()
+    if malformed:
+        print(f"{malformed} CSV record(s) were malformed; they are listed in {report}")
+    landing.add_lines(landing.file_lines(csv_drops.landed_records(parsed), files, "record_no"), folder, "csv_files")
+
+
+def _file_rows(spark: SparkSession, folder: str, origin: str, row_no: str) -> DataFrame:
+    landed = landing.landed_from(spark, folder, origin)
+    return landed.select(F.col("source_file").alias("path"), F.col("row_no").alias(row_no), *LINE_COLUMNS)
+
+
 def workbook_ingest(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Land every uploaded workbook: rows go to a raw lines table, unreadable files to a report.
+    """Land the workbooks that are new in the raw lines table of ``output``; returns all rows it has from workbooks.
 
-    One parse pass feeds both outputs: it is written once to the run folder
-    and the two tables are split from that.
+    Unreadable files are listed in a table of their own and tried again next time.
     """
-    from ..sources import workbooks
-    from ..sources.tables import read_workbook_files
-
     folder = output or work_dir(spark, "workbook_ingest")
-    parsed = write_table(workbooks.parse_workbooks(read_workbook_files(spark, tables_dir)), f"{folder}/parsed")
-    workbooks.unreadable_files(parsed).write.parquet(f"{folder}/unreadable")
-    unreadable = spark.read.parquet(f"{folder}/unreadable").count()
-    if unreadable:
-        print(f"{unreadable} workbook(s) could not be read; they are listed in {folder}/unreadable")
-    return write_table(workbooks.landed_rows(parsed), f"{folder}/lines")
+    _land_workbooks(spark, tables_dir, folder)
+    return _file_rows(spark, folder, "workbook_files", "sheet_row")
 
 
 def csv_ingest(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Land every CSV drop: records go to a raw lines table, malformed ones to a quarantine."""
-    from ..sources import csv_drops
-    from ..sources.tables import read_csv_files
-
+    """Land the CSV drops that are new in the raw lines table of ``output``; returns all rows it has from CSV drops."""
     folder = output or work_dir(spark, "csv_ingest")
-    parsed = write_table(csv_drops.parse_csv_files(read_csv_files(spark, tables_dir)), f"{folder}/parsed")
-    csv_drops.malformed_records(parsed).write.parquet(f"{folder}/malformed")
-    return write_table(csv_drops.landed_records(parsed), f"{folder}/lines")
+    _land_csv_drops(spark, tables_dir, folder)
+    return _file_rows(spark, folder, "csv_files", "record_no")
+
+
+def land_uploads(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Add every uploaded workbook and CSV drop, once, to the raw lines table in ``output``.
+
+    The table starts as the invoice lines of ``tables_dir``. Landing again adds only files
+    that are new. Any report can then run on ``output`` in place of ``tables_dir``.
+    """
+    folder = output or work_dir(spark, "landed")
+    if not landing.has_landed(spark, folder, "invoice_lines"):
+        landing.add_lines(read_invoice_lines(spark, tables_dir), folder, "invoice_lines")
+    _land_workbooks(spark, tables_dir, folder)
+    _land_csv_drops(spark, tables_dir, folder)
+    return read_invoice_lines(spark, folder)
+
+
+def upload_reconciliation(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """What each upload landed, what cleaning could not use and the revenue it was first to bring."""
+    lines = land_uploads(spark, tables_dir, output)
+    files = read_workbook_files(spark, tables_dir).select("path", "modification_time").union(
+        read_csv_files(spark, tables_dir).select("path", "modification_time")
+    )
+    return cleaning.upload_reconciliation(lines, files)
 
 
 def clean_csv_export(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -387,15 +434,9 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, output: str | None =
 
 def unreadable_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uploaded workbooks that could not be opened, with path and reason."""
-    from ..sources import workbooks
-    from ..sources.tables import read_workbook_files
-
     return workbooks.unreadable_files(workbooks.parse_workbooks(read_workbook_files(spark, tables_dir)))
 
 
 def malformed_csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CSV drop records whose field count is not eight, with path and record number."""
-    from ..sources import csv_drops
-    from ..sources.tables import read_csv_files
-
     return csv_drops.malformed_records(csv_drops.parse_csv_files(read_csv_files(spark, tables_dir)))

@@ -113,11 +113,14 @@ def classify_segments(
     output: str | None = None,
     keep_models: bool = True,
     require_one: bool = True,
+    max_train_customers: int = 1_000_000,
 ) -> ClassifierRun:
     """Split the segmented customers, fit the named classifiers and predict the test side.
 
     Predictions are written as a table; fitted models are saved under the
     run folder when ``keep_models``. A failing model is reported and skipped.
+    Of more than ``max_train_customers`` customers on the training side, about that many
+    are learned from, drawn by a hash of the customer id; all test customers are predicted.
     """
     folder = output or work_dir(spark, "segment_classifiers")
     sided = segments.withColumn("side", classification.split_side(segments, test_fraction, seed))
@@ -127,7 +130,10 @@ def classify_segments(
     # Tree learners run several jobs per tree level; size the partitions to the
     # data (about 200k customers each) so small inputs do not pay for idle tasks.
     parts = max(1, -(-n_customers // ROWS_PER_TRAINING_PARTITION))
-    train = cut_lineage(inputs.where(F.col("side") == "train").drop("side").repartition(parts))
+    drawn = F.pmod(F.xxhash64(F.lit(seed + 1), "customer_id"), F.lit(1 << 30)) < F.lit(
+        int((1 << 30) * max_train_customers / max(n_customers * (1 - test_fraction), 1))
+    )
+    train = cut_lineage(inputs.where((F.col("side") == "train") & drawn).drop("side").repartition(parts))
     test = cut_lineage(inputs.where(F.col("side") == "test").drop("side").repartition(parts))
     n_train = train.count()
     estimators = classification.default_estimators(n_train, seed)

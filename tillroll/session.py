@@ -51,6 +51,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside a tables folder."""
     return os.path.join(tables_dir, f"{name}.parquet")

@@ -1,53 +1,53 @@
 """CSV export of clean lines: a folder of CSV files that reads back unchanged.
 
-Format: a header line in every file, comma separator, fields holding a
-comma, quote or line break in double quotes with quotes doubled, text never
-trimmed (edge spaces survive), timestamps as 'yyyy-MM-dd HH:mm:ss', null as
-an empty field and empty text as "", decimals in plain notation. Spark's CSV writer does
-the work on every partition in parallel; decimals are turned into plain
-text first because the writer would print a zero as '0E-7'.
+Format: a header line in every file, comma separator, fields holding a comma, quote,
+line break or edge space in double quotes with quotes doubled, text never trimmed,
+timestamps as 'yyyy-MM-dd HH:mm:ss', null as an empty field and empty text as "",
+decimals in plain notation. Spark's CSV writer has no such rule for edge spaces, so the
+lines are built as a column and written as text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schema import CLEAN_LINES_SCHEMA
 
-CSV_OPTIONS = {
+READ_OPTIONS = {
     "header": "true",
-    "sep": ",",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "multiLine": "true",
+    "lineSep": "\n",
     "encoding": "UTF-8",
     "mode": "FAILFAST",
 }
 
+NEEDS_QUOTES = r'^$|^\s|\s\z|[,"\r\n]'
 
-def _plain(df: DataFrame) -> DataFrame:
-    cols = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        cols.append(c.cast("string").alias(f.name) if isinstance(f.dataType, T.DecimalType) else c)
-    return df.select(*cols)
+
+def _field(column: T.StructField) -> Column:
+    value = F.col(column.name)
+    if isinstance(column.dataType, T.TimestampNTZType):
+        value = F.date_format(value, "yyyy-MM-dd HH:mm:ss")
+    text = value.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(text.rlike(NEEDS_QUOTES), quoted).otherwise(text), F.lit(""))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of CSV files at ``path`` (the folder must not exist)."""
-    writer = _plain(df).write.mode("errorifexists")
-    for k, v in CSV_OPTIONS.items():
-        if k not in ("multiLine", "mode", "emptyValue"):
-            writer = writer.option(k, v)
-    writer.option("emptyValue", '""').csv(path)
+    line = F.concat_ws(",", *[_field(f) for f in df.schema.fields])
+    # the low 33 bits number the rows of a partition, and each partition becomes one file
+    first_row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    header = F.when(first_row, F.lit(",".join(df.columns) + "\n")).otherwise("")
+    df.select(F.concat(header, line).alias("value")).write.option("lineSep", "\n").text(path)
 
 
 # What a quoted empty field ("") reads as, before it is mapped back to ''. An
@@ -58,10 +58,7 @@ _EMPTY_MARK = "\u0000"
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = CLEAN_LINES_SCHEMA) -> DataFrame:
     """Read a folder written by ``write_csv`` back with its schema."""
     reader = spark.read.schema(schema)
-    for k, v in CSV_OPTIONS.items():
-        if k not in ("quoteAll", "emptyValue"):
-            reader = reader.option(k, v)
-    df = reader.option("emptyValue", _EMPTY_MARK).csv(path)
+    df = reader.options(**READ_OPTIONS).option("emptyValue", _EMPTY_MARK).csv(path)
     return df.select(
         *[
             F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)

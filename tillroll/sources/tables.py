@@ -13,7 +13,7 @@ def read_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = table_path(tables_dir, "invoice_lines")
     # a declared schema would fill a column that the files lack with nulls
     require_columns(spark.read.parquet(path), RAW_LINES_SCHEMA.names, "invoice_lines")
-    return spark.read.schema(RAW_LINES_SCHEMA).parquet(path)
+    return spark.read.schema(RAW_LINES_SCHEMA).parquet(path).select(*RAW_LINES_SCHEMA.names)
 
 
 def read_workbook_files(spark: SparkSession, tables_dir: str) -> DataFrame:

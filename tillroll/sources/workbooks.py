@@ -113,46 +113,54 @@ def _parse_workbook(content: bytes):
         r = repr(x)
         return format(Decimal(r), "f") if ("e" in r or "E" in r) else r
 
-    def col_letters(ref: str) -> str:
-        return "".join(ch for ch in ref if ch.isalpha())
-
-    header = None
+    def column_number(ref: str) -> int:
+        number = 0
+        for ch in ref:
+            if ch.isalpha():
+                number = number * 26 + ord(ch.upper()) - 64
+        return number
+
+    def cell_text(c):
+        kind, v = c.get("t", "n"), c.find(f"{main}v")
+        if kind == "inlineStr":
+            node = c.find(f"{main}is")
+            return text_of(node) if node is not None else None
+        if v is None or v.text is None:
+            return None
+        try:
+            if kind == "s":
+                return shared[int(v.text)]
+            if kind == "b":
+                return "TRUE" if v.text.strip() == "1" else "FALSE"
+            if kind == "d":
+                return v.text.replace("T", " ")[:19]
+            if kind == "n":
+                return date_text(float(v.text)) if int(c.get("s", "0")) in date_styles else number_text(v.text)
+        except (ValueError, OverflowError, IndexError):
+            pass  # no such date, number or text: the cell stays as it is written
+        return v.text
+
+    header, r = None, 0
     with zf.open(sheet_path) as stream:
         for _, row in ET.iterparse(stream):
             if row.tag != f"{main}row":
                 continue
-            r = int(row.get("r"))
-            cells = {}
+            r = int(row.get("r", r + 1))  # rows and cells may leave out where they are
+            cells, at = {}, 0
             for c in row.iter(f"{main}c"):
-                kind = c.get("t", "n")
-                v = c.find(f"{main}v")
-                if kind == "inlineStr":
-                    node = c.find(f"{main}is")
-                    value = text_of(node) if node is not None else None
-                elif v is None or v.text is None:
-                    value = None
-                elif kind == "s":
-                    value = shared[int(v.text)]
-                elif kind in ("str", "e"):
-                    value = v.text
-                elif kind == "b":
-                    value = "TRUE" if v.text.strip() == "1" else "FALSE"
-                elif kind == "d":
-                    value = v.text.replace("T", " ")[:19]
-                else:
-                    style = int(c.get("s", "0"))
-                    value = date_text(float(v.text)) if style in date_styles else number_text(v.text)
+                at = column_number(c.get("r", "")) or at + 1
+                value = cell_text(c)
                 if value is not None:
-                    cells[col_letters(c.get("r", ""))] = value
+                    cells[at] = value
             row.clear()
             if header is None:
-                header = {letter: WORKSHEET_HEADERS.get(name) for letter, name in cells.items()}
+                header = {place: WORKSHEET_HEADERS.get(name) for place, name in cells.items()}
                 continue
             if not cells:
                 continue
             out = dict.fromkeys(LINE_COLUMNS)
-            for letter, value in cells.items():
-                name = header.get(letter)
+            for place, value in cells.items():
+                name = header.get(place)
                 if name is not None:
                     out[name] = value
             yield r, out

@@ -28,15 +28,11 @@ from pyspark.sql import functions as F
 
 from ..operators.cleaning import comparison_keys, finish_lines
 from ..schema import CLEAN_LINES_SCHEMA, RAW_LINES_SCHEMA
+from ..session import file_system
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _fs(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
-
-
 def _use_rocksdb_state(spark: SparkSession) -> None:
     """Keep large de-duplication state in RocksDB (off-heap, spills to disk) unless set."""
     key = "spark.sql.streaming.stateStore.providerClass"
@@ -53,7 +49,7 @@ def landed_lines_stream(spark: SparkSession, source: str, max_files_per_trigger:
     ``max_files_per_trigger`` each micro-batch takes at most that many new
     files, oldest first.
     """
-    fs, jpath = _fs(spark, source)
+    fs, jpath = file_system(spark, source)
     path = source
     if fs.isFile(jpath):
         parent, name = source.rstrip("/").rsplit("/", 1)
@@ -61,7 +57,7 @@ def landed_lines_stream(spark: SparkSession, source: str, max_files_per_trigger:
     reader = spark.readStream.schema(RAW_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(path).select(*RAW_LINES_SCHEMA.names)
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -71,19 +67,26 @@ def _run(writer, checkpoint: str) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+#: Groups over which the lines of one customer are spread before its key is counted.
+SALTS = 64
+
+
 class VersionedTable:
     """A small result table kept as one Parquet version per micro-batch.
 
     Version ``n`` is written by batch ``n`` only (overwriting a partial
-    attempt), and a reader takes the highest complete version.
+    attempt), and a reader takes the highest complete version. Of the versions
+    that one run writes, the last two stay: a batch that is run again needs the
+    one before it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.written: list[int] = []
 
     def _versions(self):
-        fs, jpath = _fs(self.spark, self.path)
+        fs, jpath = file_system(self.spark, self.path)
         if not fs.exists(jpath):
             return []
         found = []
@@ -108,6 +111,10 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/v={version:012d}")
+        self.written.append(version)
+        while len(self.written) > 2:
+            fs, old = file_system(self.spark, f"{self.path}/v={self.written.pop(0):012d}")
+            fs.delete(old, True)
 
 
 def clean_lines_stream(
@@ -173,7 +180,10 @@ def kpi_summary_stream(spark: SparkSession, clean: DataFrame, out: str, checkpoi
     are de-duplicated in the state store: each clean line contributes its
     amount and dates once, plus one tagged key for its customer and one for
     its invoice; a key row survives de-duplication only the first time it
-    is seen, and the counts are sums over the survivors.
+    is seen, and the counts are sums over the survivors. A streaming
+    de-duplication sends every row to the task of its key, and one customer can
+    have a tenth of all lines; so keys are first thinned out within ``SALTS``
+    groups of invoices and then over all of them.
     """
     _use_rocksdb_state(spark)
     rows = clean.select(
@@ -188,10 +198,16 @@ def kpi_summary_stream(spark: SparkSession, clean: DataFrame, out: str, checkpoi
                          F.lit(None).cast(CLEAN_LINES_SCHEMA["total_sales"].dataType).alias("amount"),
                          F.lit(None).cast("timestamp_ntz").alias("ts")),
             )
-        ).alias("r")
-    ).select("r.*")
-    lines = rows.where(F.col("kind") == "line")
-    keys = rows.where(F.col("kind") != "line").dropDuplicates(["kind", "key"])
+        ).alias("r"),
+        F.pmod(F.xxhash64("invoice_no", "stock_code"), F.lit(SALTS)).alias("salt"),
+    ).select("r.*", "salt")
+    lines = rows.where(F.col("kind") == "line").drop("salt")
+    keys = (
+        rows.where(F.col("kind") != "line")
+        .dropDuplicates(["kind", "key", "salt"])
+        .drop("salt")
+        .dropDuplicates(["kind", "key"])
+    )
     kpis = lines.unionByName(keys).groupBy().agg(
         F.sum("amount").cast("double").alias("total_revenue"),
         F.count_if(F.col("kind") == "customer").cast("bigint").alias("unique_customers"),
