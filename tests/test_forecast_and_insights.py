@@ -71,3 +71,21 @@ def test_planted_elasticity(spark):
     assert got["ELASTIC"][2] == "elastic" and got["ELASTIC"][1] == pytest.approx(-2.0)
     assert got["INELASTIC"][2] == "inelastic" and got["INELASTIC"][1] == pytest.approx(-0.5)
     assert got["ONE PRICE"] == (1, None, "undetermined")
+
+
+def test_one_trend_break_needs_few_changes(spark):
+    import datetime as dt
+    import random
+
+    from tillroll.operators import forecasting
+
+    noise = random.Random(5)
+    days = [(dt.date(2023, 1, 1) + dt.timedelta(days=i), 100 + 0.2 * i + 1.5 * max(i - 200, 0) + noise.gauss(0, 15)) for i in range(500)]
+    model = forecasting.fit_forecast(spark.createDataFrame(days, "ds date, y double"))
+    sizes = sorted(map(abs, model.deltas), reverse=True)
+    assert sum(s > 0.01 * sizes[0] for s in sizes) <= 8
+    assert sum(sizes[:3]) > 0.8 * sum(sizes)
+    before = model.slope + sum(d for at, d in zip(model.changepoints, model.deltas) if at < 0.3)
+    after = model.slope + sum(model.deltas)
+    per_day = model.y_scale / model.span_days
+    assert abs(before * per_day - 0.2) < 0.15 and abs(after * per_day - 1.7) < 0.15
