@@ -109,3 +109,16 @@ def test_export_quotes_edge_spaces_and_reads_back(spark):
     assert {r.n: r.text for r in export.read_csv(spark, path, df.schema).collect()} == dict(enumerate(texts))
     written = spark.read.text(path, wholetext=True).select(F.col("value")).collect()
     assert all(f.value.startswith("text,n\n") for f in written) and any('" EDGE ",0\n' in f.value for f in written)
+
+
+def test_training_takes_no_more_customers_than_allowed(spark):
+    from tillroll.plans import modelling
+
+    rows = [(str(i), i % 7, 1, float(i), float(i % 2) + i / 1000, 0.5, float(i % 2), i % 2) for i in range(400)]
+    segments = spark.createDataFrame(rows, modelling.SEGMENT_COLUMNS)
+    folder = work_dir(spark, "bounded-training")
+    run = modelling.classify_segments(spark, segments, ["logistic_regression"], 0.25, output=folder, max_train_customers=60)
+    assert run.predictions.count() == 100
+    assert run.predictions.where("label = prediction").count() > 90
+    drawn = modelling.drawn_for_training(segments, 300, 60, 42).count()
+    assert 30 < drawn < 110 and modelling.drawn_for_training(segments, 300, 300, 42).count() == 400

@@ -104,6 +104,14 @@ def split_customers(segments: DataFrame, test_fraction: float = 0.2, seed: int =
     return classification.train_test_split(segments, test_fraction, seed)
 
 
+def drawn_for_training(customers: DataFrame, n: int, limit: int, seed: int) -> DataFrame:
+    """All ``n`` customers, or about ``limit`` of them, drawn by a hash of their id, if there are more."""
+    if n <= limit:
+        return customers
+    place = F.pmod(F.xxhash64(F.lit(seed + 1), "customer_id"), F.lit(1 << 30))
+    return customers.where(place < int((1 << 30) * limit / n))
+
+
 def classify_segments(
     spark: SparkSession,
     segments: DataFrame,
@@ -130,10 +138,9 @@ def classify_segments(
     # Tree learners run several jobs per tree level; size the partitions to the
     # data (about 200k customers each) so small inputs do not pay for idle tasks.
     parts = max(1, -(-n_customers // ROWS_PER_TRAINING_PARTITION))
-    drawn = F.pmod(F.xxhash64(F.lit(seed + 1), "customer_id"), F.lit(1 << 30)) < F.lit(
-        int((1 << 30) * max_train_customers / max(n_customers * (1 - test_fraction), 1))
-    )
-    train = cut_lineage(inputs.where((F.col("side") == "train") & drawn).drop("side").repartition(parts))
+    n_side = round(n_customers * (1 - test_fraction))
+    learned = drawn_for_training(inputs.where(F.col("side") == "train"), n_side, max_train_customers, seed)
+    train = cut_lineage(learned.drop("side").repartition(parts))
     test = cut_lineage(inputs.where(F.col("side") == "test").drop("side").repartition(parts))
     n_train = train.count()
     estimators = classification.default_estimators(n_train, seed)
