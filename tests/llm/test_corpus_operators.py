@@ -180,6 +180,17 @@ def test_packing_plan_covers_every_token_once(lengths):
     assert padding < 2048  # at most the last sequence has any
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@settings(max_examples=300, deadline=None)
+@given(texts=st.lists(st.text(alphabet="aB éÈß.,!'\n\t  sİΣ\u0301|#_9²µ\0\x85क़ñ<>", max_size=40), max_size=4))
+def test_remembered_words_encode_like_whole_texts(name, texts):
+    vocabulary = tokens.vocabulary(name)
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.encode_special_tokens = True
+    expected = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert tokens.worker_encoder(vocabulary).encode(texts) == expected
+
+
 def test_packed_and_stored_ids_equal_the_tokenizers(spark, odd_texts):
     extra = ["a  b", " lead", "tail ", "x \n y", "it's 12,345.6 ...,", "\n\n a", "<|endoftext|> b", "nul\0 c"]
     texts = odd_texts + [(100 + i, t) for i, t in enumerate(extra)]
