@@ -181,14 +181,18 @@ def test_packing_plan_covers_every_token_once(lengths):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-@settings(max_examples=300, deadline=None)
-@given(texts=st.lists(st.text(alphabet="aB éÈß.,!'\n\t  sİΣ\u0301|#_9²µ\0\x85क़ñ<>", max_size=40), max_size=4))
-def test_remembered_words_encode_like_whole_texts(name, texts):
+def test_remembered_words_encode_like_whole_texts(name):
     vocabulary = tokens.vocabulary(name)
-    tokenizer = Tokenizer.from_str(vocabulary)
+    encoder, tokenizer = tokens.TextEncoder(vocabulary), Tokenizer.from_str(vocabulary)
     tokenizer.encode_special_tokens = True
-    expected = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
-    assert tokens.worker_encoder(vocabulary).encode(texts) == expected
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.text(alphabet="aB éÈß.,!'\n\t  sİΣ\u0301|#_9²µ\0\x85क़ñ<>", max_size=40))
+    def same_ids(text):
+        expected = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert encoder.encode([text]) == [expected]
+
+    same_ids()
 
 
 def test_packed_and_stored_ids_equal_the_tokenizers(spark, odd_texts):
