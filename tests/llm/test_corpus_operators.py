@@ -135,6 +135,24 @@ def test_edited_benchmark_items_are_found(spark):
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {i for i, _ in texts} - {f[0] for f in found}
 
 
+@pytest.mark.parametrize("pick", ["every fifth", "random"])
+def test_heavily_edited_items_of_any_length_are_found(spark, pick):
+    rng = random.Random(4)
+    items = [(i, prose(n, 2000 + i)) for i, n in enumerate([8, 10, 15, 20, 50, 110, 300] * 20)]
+    texts = []
+    for i, item in items:
+        words = item.split()
+        for w in range(4, len(words), 5) if pick == "every fifth" else rng.sample(range(len(words)), len(words) // 5):
+            words[w] += "x"
+        texts.append((i, prose(40, 4000 + i) + " " + " ".join(words) + " " + prose(30, 6000 + i)))
+    # every copy is within the limit, as one letter is added to at most a fifth of the words
+    found = decontamination.leaked_items(make_docs(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.start) for r in found} <= {(i, i, 40) for i, _ in items}
+    for kind in range(7):
+        assert sum(r.doc_id % 7 == kind for r in found) >= 19
+    assert len(found) >= decontamination.RECALL * len(items) - 1
+
+
 def test_quality_measures_match_brute_force(spark, odd_texts):
     texts = [*odd_texts, (100, "a b c d e f g h " * 5 + "\nx #\nx #\n\n\n"), (101, "same " * 30)]
     for row in quality.judge(make_docs(spark, texts)).collect():

@@ -3,18 +3,19 @@
 Edit distance is hard to index, so texts are mapped to a space where it becomes
 Hamming distance: a pointer walks over the words, and at every step a coin that
 depends on the step and on the word under the pointer decides whether it moves on.
-Two texts that differ by few edits are soon read in step again, so most of what the
-pointer reads is equal. A hash of a few sampled steps is then equal for both with a
-good chance, and several such hashes reach the wanted recall. The pairs that share
-one are verified by their exact edit distance.
+A hash of a few sampled steps is equal for two texts that have the same words there.
+Walks are short and start at every word, so a copy of any length is found by some part
+of it that was left alone. How many walks items of a size need follows from the recall
+that is wanted. The pairs that share a hash are verified by their exact edit distance.
 """
 
 from __future__ import annotations
 
 import string
 import sys
+import zlib
 from collections.abc import Iterator
-from zlib import crc32
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +27,17 @@ from .common import free_names, stored
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Items are compared by windows of their own size class: this many words or more, up to the next.
-WINDOW_WORDS = (8, 16, 32, 64, 128, 256)
-#: Independent walks, hashes drawn from each of them, and steps that one hash samples.
-WALKS, HASHES_PER_WALK, STEPS_PER_HASH = 3, 2, 4
-#: Sizes of the filters that tell which first words and which hashes any item has; a byte a slot.
-GATES, FILTER_BITS = 1 << 12, 20
-#: Windows that are walked at a time (few enough for a processor's cache), and steps after which walks that have met are merged.
-WINDOWS_AT_ONCE = 1 << 14
+#: Share of edited copies to find, if as large a share of their words is edited as of their characters may be.
+RECALL = 0.99
+#: Items of one size class, this many words or more up to the next, use the same number of walks.
+SIZES = (8, 16, 32, 64, 128)
+#: Steps of a walk, steps that its hash samples, and the most walks from a word.
+STEPS, SAMPLED_STEPS, MOST_WALKS = 8, 4, 64
+#: Slots of the filter that tells which hashes any item has, as a power of two.
+FILTER_BITS = 24
+#: Words whose walks are made at a time (few enough for a processor's cache), and words that are searched as one text.
+STARTS_AT_ONCE = 1 << 14
 TEXT_WORDS = 1 << 18
-MERGE_AFTER = frozenset((4, 8, 16, 32, 64, 128, 256))
 
 PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -51,60 +53,49 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def hash_plan() -> list[tuple[int, int, list[int]]]:
-    """Size class, walk and sampled steps of every hash.
-
-    A walk moves on at half of its steps, so three steps for every two words end
-    before the window does.
-    """
-    rng = np.random.default_rng(7)
-    return [
-        (size, walk, sorted(rng.choice(size * 3 // 2, STEPS_PER_HASH, replace=False).tolist()))
-        for size in WINDOW_WORDS for walk in range(WALKS) for _ in range(HASHES_PER_WALK)
-    ]
-
-
-def _walk(symbols: np.ndarray, windows: int, seed: int, sampled: set[int]) -> dict:
-    """What the walks of all windows read at the sampled steps: symbols, and the row of each window."""
-    at, row, seen = np.arange(windows), np.arange(windows), {}
+def walk_hashes(symbols: np.ndarray, walk: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of the walk from every word, the last place that it reads, and how many places it reads."""
+    sampled = {0, *(np.random.default_rng(walk).choice(STEPS - 1, SAMPLED_STEPS - 1, replace=False) + 1).tolist()}
+    padded = np.concatenate([symbols, np.zeros(STEPS, np.uint64)])
+    coins = _mix(padded + np.uint64((walk + 1) * 1_000_003)).view(np.int64)
+    at, last = np.arange(len(symbols)), np.full(len(symbols), -1)
+    keys, places = np.full(len(symbols), walk + 1, np.uint64), np.zeros(len(symbols), np.int8)
     for step in range(max(sampled) + 1):
-        if step % 64 == 0:
-            coins = _mix(symbols + np.uint64((seed + 1) * 1_000_003 + step)).view(np.int64)
         if step in sampled:
-            seen[step] = (symbols[at], row)
-        at = at + ((coins[at] >> (step % 64)) & 1)
-        if step in MERGE_AFTER:
-            # walks never overtake each other, so those that have met are neighbours
-            first = np.diff(at, prepend=-1) > 0
-            row, at = (np.cumsum(first) - 1)[row], at[first]
-    return seen
+            keys = _mix(keys * np.uint64(0x9E3779B97F4A7C15) + padded[at])
+            places += at != last
+            last = at
+        at = at + ((coins[at] >> step) & 1)
+    return keys, last, places
+
 
+def _least_places(size: int) -> int:
+    """Words that a hash of an item must read, so that ordinary text seldom has it."""
+    return 3 if size < SIZES[1] else SAMPLED_STEPS
 
-def window_hashes(symbols: np.ndarray, windows: int, plan, known=None) -> Iterator[tuple]:
-    """(number of the hash, windows, first words read, hashes) for the first ``windows`` words.
 
-    ``known`` holds the first words and the hashes that items have; others are left out.
+@lru_cache
+def walks_needed(size: int, edited: float) -> int:
+    """Walks with which ``RECALL`` of the copies of items of a size class are found.
+
+    Counted on random items with the given share of their words edited.
     """
-    padded = np.concatenate([symbols, np.zeros(2 * max(WINDOW_WORDS), np.uint64)])
-    for walk in range(WALKS):
-        mine = [(no, steps) for no, (_, w, steps) in enumerate(plan) if w == walk and (known is None or known[0][no].any())]
-        seen = _walk(padded, windows, walk, {s for _, steps in mine for s in steps}) if mine else {}
-        for no, steps in mine:
-            read, row = seen[steps[0]]
-            start = np.arange(windows) if known is None else np.flatnonzero(known[0][no][_gate(read)][row])
-            key = np.full(len(start), no + 1, np.uint64)
-            for step in steps:
-                read, row = seen[step]
-                key = _mix(key * np.uint64(0x9E3779B97F4A7C15) + read[row[start]])
-            if known is not None:
-                some = known[1][_slot(key, 0)] & known[1][_slot(key, 32)]
-                start, key = start[some], key[some]
-            read, row = seen[steps[0]]
-            yield no, start, _gate(read[row[start]]), key
-
-
-def _gate(symbols: np.ndarray) -> np.ndarray:
-    return (symbols & np.uint64(GATES - 1)).astype(np.int64)
+    rng = np.random.default_rng(size)
+    lengths = rng.integers(size, 2 * size, 2000)
+    ends = np.cumsum(lengths)
+    items = rng.integers(1, 1 << 62, ends[-1]).astype(np.uint64)
+    copies = items.copy()
+    for end, n in zip(ends, lengths):
+        changed = end - n + rng.choice(n, int(np.ceil(n * edited)), replace=False)
+        copies[changed] = rng.integers(1, 1 << 62, len(changed)).astype(np.uint64)
+    own, found = np.repeat(np.arange(len(lengths)), lengths), np.zeros(len(lengths), bool)
+    for walk in range(MOST_WALKS):
+        keys, last, places = walk_hashes(items, walk)
+        same = (keys == walk_hashes(copies, walk)[0]) & (last < ends[own]) & (places >= _least_places(size))
+        found[own[same]] = True
+        if found.mean() >= RECALL:
+            return walk + 1
+    raise ValueError(f"copies with {edited:.0%} of their words edited can't be found")
 
 
 def _slot(keys: np.ndarray, shift: int) -> np.ndarray:
@@ -112,55 +103,68 @@ def _slot(keys: np.ndarray, shift: int) -> np.ndarray:
 
 
 def _symbols(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(crc32, words), np.uint64, len(words))
+    return np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
+
 
+ITEMS = pa.schema([("item_id", pa.int64()), ("item", pa.string()), ("n_words", pa.int32()), ("offsets", pa.list_(pa.int32())), ("keys", pa.list_(pa.int64()))])
 
-ITEM_HASHES = pa.schema([("item_id", pa.int64()), ("item", pa.string()), ("n_words", pa.int32()), ("no", pa.int32()), ("gate", pa.int32()), ("key", pa.int64()), ("slots", pa.list_(pa.int32()))])
 
+def _item_hasher(walks: dict[int, int]):
+    """Function from batches of items to their words and hashes; ``walks`` has the number of walks by size class."""
 
-def _hash_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    plan = hash_plan()
-    for batch in batches:
-        rows = []
-        for item_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-            words = words_of(text)
-            size = max((w for w in WINDOW_WORDS if w <= len(words)), default=None)
-            item = {"item_id": item_id, "item": b" ".join(words).decode(), "n_words": len(words)}
-            for no, _, gate, key in window_hashes(_symbols(words), 1, plan) if size else ():
-                if plan[no][0] == size:
-                    slots = [int(_slot(key, 0)[0]), int(_slot(key, 32)[0])]
-                    rows.append(item | {"no": no, "gate": int(gate[0]), "key": int(key.view(np.int64)[0]), "slots": slots})
-        yield pa.RecordBatch.from_pylist(rows, schema=ITEM_HASHES)
+    def hash_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for item_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+                words = words_of(text)
+                size = max((s for s in walks if s <= len(words)), default=None)
+                offsets, hashes = [], []
+                for walk in range(walks[size] if size else 0):
+                    keys, last, places = walk_hashes(_symbols(words), walk)
+                    usable = np.flatnonzero((last < len(words)) & (places >= _least_places(size)))
+                    offsets += usable.tolist()
+                    hashes += keys[usable].view(np.int64).tolist()
+                rows.append({"item_id": item_id, "item": b" ".join(words).decode(), "n_words": len(words), "offsets": offsets, "keys": hashes})
+            yield pa.RecordBatch.from_pylist(rows, schema=ITEMS)
 
+    return hash_items
 
-WINDOWS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("key", pa.int64()), ("words", pa.string())])
 
+PASSAGES = pa.schema([("doc_id", pa.int64()), ("first", pa.int64()), ("words", pa.string()), ("places", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))])
 
-def _window_finder(gates: list, slots: list, longest: int):
-    """Function from batches of documents to their windows that share a hash with some item."""
+
+def _passage_finder(walks: int, known_bits: bytes, longest: int):
+    """Function from batches of documents to their passages that share hashes with some item."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plan = hash_plan()
-        known = (np.zeros((len(plan), GATES), bool), np.zeros(1 << FILTER_BITS, bool))
-        for no, gate in gates:
-            known[0][no, gate] = True
-        known[1][slots] = True
-        reach = max(longest, 2 * max(WINDOW_WORDS))
+        known = np.unpackbits(np.frombuffer(zlib.decompress(known_bits), np.uint8)).view(bool)
 
         def search(ids: list, lengths: list, words: list[bytes]) -> Iterator[pa.RecordBatch]:
             ends, symbols = np.cumsum(lengths), _symbols(words)
-            for first in range(0, len(words), WINDOWS_AT_ONCE):
-                part = symbols[first : first + WINDOWS_AT_ONCE + reach]
-                rows = []
-                for no, starts, _, keys in window_hashes(part, min(WINDOWS_AT_ONCE, len(symbols) - first), plan, known):
-                    size = plan[no][0]
-                    span = longest if size == WINDOW_WORDS[-1] else 2 * size
-                    for at, key in zip((starts + first).tolist(), keys.view(np.int64).tolist()):
-                        doc = int(np.searchsorted(ends, at, "right"))
-                        text = b" ".join(words[at : min(at + span, int(ends[doc]))]).decode()
-                        rows.append((ids[doc], at - int(ends[doc]) + lengths[doc], key, text))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), WINDOWS)], schema=WINDOWS)
+            places, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            for first in range(0, len(words), STARTS_AT_ONCE):
+                part = symbols[first : first + STARTS_AT_ONCE + STEPS]
+                for walk in range(walks):
+                    own = walk_hashes(part, walk)[0][:STARTS_AT_ONCE]
+                    at = np.flatnonzero(known[_slot(own, 0)])
+                    at = at[known[_slot(own[at], 32)]]
+                    places.append(at + first)
+                    keys.append(own[at])
+            at, key = np.concatenate(places), np.concatenate(keys).view(np.int64)
+            order = np.argsort(at, kind="stable")
+            at, key = at[order], key[order]
+            doc = np.searchsorted(ends, at, "right")
+            # near places share a passage, so that no word is sent for each of them
+            new = np.flatnonzero((np.diff(doc) != 0) | (np.diff(at // (4 * longest)) != 0)) + 1 if len(at) else []
+            rows = []
+            for a, b in zip([0, *new], [*new, len(at)]) if len(at) else ():
+                end = int(ends[doc[a]])
+                start = end - lengths[doc[a]]
+                first = max(start, int(at[a]) - longest)
+                text = b" ".join(words[first : min(end, int(at[b - 1]) + longest)]).decode()
+                rows.append((ids[doc[a]], first - start, text, at[a:b] - start, key[a:b]))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), PASSAGES)], schema=PASSAGES)
 
         # texts are searched one after the other as one long text, as short arrays are slow
         ids, lengths, words = [], [], []
@@ -188,34 +192,49 @@ def leaked_items(docs: DataFrame, items: DataFrame, max_edits: float = 0.2) -> D
     first of equals. Items of fewer than 8 words are not searched for: ordinary text
     holds them. Null and empty texts hold nothing; rows without an id are left out.
 
+    Of the copies with a share of ``max_edits`` of their words edited, at least about
+    ``RECALL`` are found, whatever their length. A copy in which nearly every word has an
+    edit isn't found, also if these are few of its characters.
+
     Hashes no item has are dropped where the documents are read, by a filter of fixed
-    size, so only windows that look like an item are shuffled. Items may be many: they
+    size, so only passages that look like an item are shuffled. Items may be many: they
     are joined by hash, never collected.
     """
+    walks = {size: walks_needed(size, max_edits) for size in SIZES}
     hashed = stored(
-        items.where("item_id IS NOT NULL").select(F.col("item_id").cast("long"), "text").mapInArrow(_hash_items, _ddl(ITEM_HASHES)),
+        items.where("item_id IS NOT NULL").select(F.col("item_id").cast("long"), "text").mapInArrow(_item_hasher(walks), _ddl(ITEMS)),
         "benchmark-hashes",
     )
-    # at most 2^12 values for each hash, and 2^20 slots, however many items there are
-    gates = [tuple(r) for r in hashed.select("no", "gate").distinct().collect()]
-    slots = [r[0] for r in hashed.select(F.explode("slots")).distinct().collect()]
-    longest = hashed.agg(F.max("n_words")).first()[0] or 0
-    windows = (
-        docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(_window_finder(gates, slots, longest), _ddl(WINDOWS))
+    longest, shortest = hashed.where("size(keys) > 0").agg(F.max("n_words"), F.min("n_words")).first()
+    used = max(n for size, n in walks.items() if 2 * size > shortest or size == SIZES[-1]) if shortest else 0
+    hashes = hashed.select("item_id", "n_words", F.explode(F.arrays_zip("offsets", "keys")).alias("h")).select("item_id", "n_words", "h.offsets", F.col("h.keys").alias("key"))
+    # at most 2^24 slots, however many items there are
+    mask = F.lit((1 << FILTER_BITS) - 1)
+    slots = hashes.select(F.explode(F.array(F.col("key").bitwiseAND(mask), F.shiftrightunsigned("key", 32).bitwiseAND(mask))).alias("slot")).distinct()
+    known = np.zeros(1 << FILTER_BITS, bool)
+    known[slots.select(F.col("slot").cast("int")).toArrow()["slot"].to_numpy()] = True
+    finder = _passage_finder(used, zlib.compress(np.packbits(known).tobytes(), 1), longest or 1)
+    passages = stored(
+        docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(finder, _ddl(PASSAGES)),
+        "benchmark-passages",
     )
     candidates = (
-        windows.join(hashed.select("key", "item_id", "n_words"), "key")
-        .select("doc_id", "start", "item_id", F.array_join(F.slice(F.split("words", " "), 1, F.col("n_words")), " ").alias("words"))
+        passages.select("doc_id", "first", F.explode(F.arrays_zip("places", "keys")).alias("h"))
+        .select("doc_id", "first", "h.places", F.col("h.keys").alias("key"))
+        .join(hashes, "key")
+        .select("doc_id", "first", "item_id", "n_words", F.greatest(F.col("places") - F.col("offsets"), F.lit(0)).alias("start"))
         .distinct()
     )
+    run = F.slice(F.split("words", " "), (F.col("start") - F.col("first") + 1).cast("int"), F.col("n_words"))
     limit = F.floor(F.length("item") * max_edits).cast("int")
-    edits = F.levenshtein("words", "item")
     return (
-        candidates.join(hashed.select("item_id", "item").distinct(), "item_id")
-        .where(F.abs(F.length("words") - F.length("item")) <= limit)
-        .select("doc_id", "item_id", "start", edits.alias("edits"), limit.alias("limit"))
-        .where("edits <= limit")
+        candidates.join(passages.select("doc_id", "first", "words"), ["doc_id", "first"])
+        .select("doc_id", "item_id", "start", F.array_join(run, " ").alias("words"))
+        .join(hashed.select("item_id", "item").distinct(), "item_id")
+        .withColumn("limit", limit)
+        .where(F.abs(F.length("words") - F.length("item")) <= F.col("limit"))
+        .select("doc_id", "item_id", "start", F.expr("levenshtein(words, item, limit)").alias("edits"))
+        .where("edits >= 0")
         .groupBy("doc_id", "item_id")
         .agg(F.min(F.struct("edits", "start")).alias("best"))
         .select("doc_id", "item_id", "best.start", "best.edits")
@@ -223,7 +242,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, max_edits: float = 0.2) -> D
 
 
 def _ddl(schema: pa.Schema) -> str:
-    kinds = {pa.int64(): "long", pa.int32(): "int", pa.string(): "string", pa.list_(pa.int32()): "array<int>"}
+    kinds = {pa.int64(): "long", pa.int32(): "int", pa.string(): "string", pa.list_(pa.int32()): "array<int>", pa.list_(pa.int64()): "array<long>"}
     return ", ".join(f"{f.name} {kinds[f.type]}" for f in schema)
 
 
