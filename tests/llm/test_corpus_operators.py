@@ -292,6 +292,16 @@ def test_personal_data_gets_consistent_surrogates(spark):
     assert len({out[10 + i].text.split(" at ")[1] for i in range(600)}) == 600
 
 
+def test_addresses_end_sentences_and_cards_have_check_digits(spark):
+    # made-up numbers; only the first card number has a right check digit
+    texts = [(0, "It came from 10.1.2.3. Then 4111111111111111 paid."), (1, "Order 4111111111111112, version 1.2.3.4.5, host 10.1.2.3"), (2, "Part 4111 1111 1111 1112.")]
+    out = {r.doc_id: r for r in pii.replace_personal_data(make_docs(spark, texts), "k", count="n").collect()}
+    assert "10.1.2.3" not in out[0].text + out[1].text and "4111111111111111" not in out[0].text and out[0].n == 2
+    assert out[1].text.startswith("Order 4111111111111112, version 1.2.3.4.5, host ") and out[1].n == 1
+    assert (out[2].text, out[2].n) == (texts[2][1], 0)
+    assert out[0].text.split("from ")[1].split(". ")[0] == out[1].text.split("host ")[1]
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     people = spark.createDataFrame([("woman", f"Name{chr(97 + i // 26)}{chr(97 + i % 26)}") for i in range(300)], "kind string, entity string")
     rows = pii.assign_surrogates(people, "k").collect()

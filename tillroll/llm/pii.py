@@ -13,7 +13,7 @@ from .common import free_names, stored
 #: What is looked for, in order of preference where two kinds would match at one place.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
-    "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.])",
+    "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "card": r"(?<!\d)[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,4}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\d)|(?<!\w)\+\d{8,15}(?!\d)",
@@ -40,7 +40,13 @@ MOST_ROUNDS = 100
 
 
 def kind_of(mention: Column) -> Column:
-    return F.coalesce(*(F.when(F.regexp_extract(mention, f"^(?:{p})$", 0) != "", F.lit(k)) for k, p in PATTERNS.items()))
+    """Kind of a match; null for a long number whose check digit isn't that of a card."""
+
+    def fits(kind: str, pattern: str) -> Column:
+        whole = F.regexp_extract(mention, f"^(?:{pattern})$", 0) != ""
+        return whole & F.call_function("luhn_check", F.regexp_replace(mention, r"\D", "")) if kind == "card" else whole
+
+    return F.coalesce(*(F.when(fits(k, p), F.lit(k)) for k, p in PATTERNS.items()))
 
 
 def entity_of(kind: Column, mention: Column) -> Column:
@@ -164,10 +170,12 @@ def replace_personal_data(docs: DataFrame, key: str, count: str | None = None) -
         .withColumn("entity", entity_of(F.col("kind"), F.col("mention"))),
         "pii-mentions",
     )
-    surrogates = stored(assign_surrogates(stored(mentions.select("kind", "entity").distinct(), "pii-entities"), key), "pii-surrogates")
+    surrogates = stored(assign_surrogates(stored(mentions.where("kind IS NOT NULL").select("kind", "entity").distinct(), "pii-entities"), key), "pii-surrogates")
+    replaced = mentions.join(surrogates, ["kind", "entity"]).withColumn("new", _in_format(F.col("kind"), F.col("mention"), F.col("surrogate")))
+    left = mentions.where("kind IS NULL").withColumn("new", F.col("mention"))
     by_text = stored(
-        mentions.join(surrogates, ["kind", "entity"])
-        .select("text_key", "text_key2", F.struct("place", _in_format(F.col("kind"), F.col("mention"), F.col("surrogate")).alias("new")).alias("new"))
+        replaced.unionByName(left, allowMissingColumns=True)
+        .select("text_key", "text_key2", F.struct("place", "new", F.col("kind").isNotNull().alias("changed")).alias("new"))
         .groupBy(F.col("text_key").alias(text_key), F.col("text_key2").alias(number))
         .agg(F.array_sort(F.collect_list("new")).alias(new)),
         "pii-replacements",
@@ -176,5 +184,5 @@ def replace_personal_data(docs: DataFrame, key: str, count: str | None = None) -
     between = F.split("text", ANY, -1)
     pieces = F.zip_with(between, F.transform(new, lambda n: n["new"]), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     text = F.when(F.col(new).isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
-    extra = [F.when(F.col(new).isNull(), 0).otherwise(F.size(new)).cast("long").alias(count)] if count else []
+    extra = [F.when(F.col(new).isNull(), 0).otherwise(F.size(F.filter(new, lambda n: n["changed"]))).cast("long").alias(count)] if count else []
     return joined.select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns), *extra)
