@@ -302,6 +302,20 @@ def test_addresses_end_sentences_and_cards_have_check_digits(spark):
     assert out[0].text.split("from ")[1].split(". ")[0] == out[1].text.split("host ")[1]
 
 
+def test_people_keep_one_name_within_a_text(spark):
+    # made-up people
+    texts = [(0, "Mr. John Smith came. Mr. Smith sat. John Smith spoke, and Smith left the Smithy. Frau Weber saw Weber."),
+             (1, "Mr. Smith met Mrs. Mary Smith and Mr. John Smith; Mrs. Smith left."), (2, "Smith and John Smith have no title here.")]
+    out = {r.doc_id: r for r in pii.replace_personal_data(make_docs(spark, texts), "k", count="n").collect()}
+    given, surname = out[0].text.removeprefix("Mr. ").split(" came")[0].split(" ")
+    weber = out[0].text.split("Frau ")[1].split(" ")[0]
+    assert out[0].text == f"Mr. {given} {surname} came. Mr. {surname} sat. {given} {surname} spoke, and {surname} left the Smithy. Frau {weber} saw {weber}."
+    assert out[0].n == 6 and len({"Smith", "Weber", surname, weber}) == 4
+    mary = out[1].text.split("met Mrs. ")[1].split(" and ")[0]
+    assert out[1].text == f"Mr. {surname} met Mrs. {mary} and Mr. {given} {surname}; Mrs. {mary.split(' ')[1]} left."
+    assert (out[2].text, out[2].n) == (texts[2][1], 0)
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     people = spark.createDataFrame([("woman", f"Name{chr(97 + i // 26)}{chr(97 + i % 26)}") for i in range(300)], "kind string, entity string")
     rows = pii.assign_surrogates(people, "k").collect()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
@@ -152,15 +152,42 @@ def _in_format(kind: Column, mention: Column, new: Column) -> Column:
     )
 
 
+def _link_people(found: DataFrame) -> DataFrame:
+    """``found`` with surnames linked to the full names of their text, and ``aliases`` to replace without a title.
+
+    A titled surname takes the surrogate surname of the first full name with it, one of
+    the same gender if there is any. A surname alone takes that of the first full name.
+    """
+    person, full = F.col("kind").isin("man", "woman"), F.contains("entity", F.lit(" "))
+    people = found.where(person).withColumn("surname", F.substring_index("entity", " ", -1))
+    family = Window.partitionBy("text_key", "text_key2", "surname")
+    new_surname, full_place = F.substring_index("surrogate", " ", -1), F.when(full, F.col("place"))
+    people = (
+        people.withColumn("of_gender", F.min_by(new_surname, full_place).over(Window.partitionBy("text_key", "text_key2", "surname", "kind")))
+        .withColumn("of_family", F.min_by(new_surname, full_place).over(family))
+        .withColumn("of_first", F.min_by(new_surname, F.col("place")).over(family))
+    )
+
+    def alias(name: Column, new: Column) -> Column:
+        return F.struct((-F.length(name)).alias("order"), name.alias("name"), new.alias("new"))
+
+    short = alias(F.col("surname"), F.coalesce("of_family", "of_first"))
+    linked = people.withColumn("aliases", F.when(full, F.array(alias(F.col("entity"), F.col("surrogate")), short)).otherwise(F.array(short)))
+    linked = linked.withColumn("surrogate", F.when(full, F.col("surrogate")).otherwise(F.coalesce("of_gender", "of_family", "surrogate")))
+    return found.where(~person).unionByName(linked.drop("surname", "of_gender", "of_family", "of_first"), allowMissingColumns=True)
+
+
 def replace_personal_data(docs: DataFrame, key: str, count: str | None = None) -> DataFrame:
     """``docs`` with e-mail and IP addresses, card, social security and phone numbers, and titled names replaced.
 
     One value has one surrogate of its kind in all documents, whatever way it is written,
     and different values have different ones. Texts without personal data stay as they
-    are, null included. ``count`` names a column to add with the number of replacements.
+    are, null included. In a text, a surname is linked to the full name that it has with a
+    title, and both are replaced where they are repeated without one; a given name alone
+    stays. ``count`` names a column to add with the number of replacements.
     Repeated rows are changed alike; other columns stay.
     """
-    text_key, new, number = free_names(docs, "_text_key", "_new", "_number")
+    text_key, new, number, aliases = free_names(docs, "_text_key", "_new", "_number", "_aliases")
     hashed = F.xxhash64("text")
     mentions = stored(
         docs.where(F.rlike("text", F.lit(ANY)))
@@ -171,18 +198,27 @@ def replace_personal_data(docs: DataFrame, key: str, count: str | None = None) -
         "pii-mentions",
     )
     surrogates = stored(assign_surrogates(stored(mentions.where("kind IS NOT NULL").select("kind", "entity").distinct(), "pii-entities"), key), "pii-surrogates")
-    replaced = mentions.join(surrogates, ["kind", "entity"]).withColumn("new", _in_format(F.col("kind"), F.col("mention"), F.col("surrogate")))
+    replaced = _link_people(mentions.join(surrogates, ["kind", "entity"])).withColumn("new", _in_format(F.col("kind"), F.col("mention"), F.col("surrogate")))
     left = mentions.where("kind IS NULL").withColumn("new", F.col("mention"))
     by_text = stored(
         replaced.unionByName(left, allowMissingColumns=True)
-        .select("text_key", "text_key2", F.struct("place", "new", F.col("kind").isNotNull().alias("changed")).alias("new"))
+        .select("text_key", "text_key2", F.struct("place", "new", F.col("kind").isNotNull().alias("changed")).alias("new"), "aliases")
         .groupBy(F.col("text_key").alias(text_key), F.col("text_key2").alias(number))
-        .agg(F.array_sort(F.collect_list("new")).alias(new)),
+        .agg(F.array_sort(F.collect_list("new")).alias(new), F.array_sort(F.flatten(F.collect_set("aliases"))).alias(aliases)),
         "pii-replacements",
     )
     joined = docs.join(by_text, (hashed == F.col(text_key)) & (F.xxhash64(F.lit(1), F.col("text")) == F.col(number)), "left")
-    between = F.split("text", ANY, -1)
+    # longer names come first, so that a full name isn't taken for its surname
+    names = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.array_distinct(F.transform(aliases, lambda a: a["name"])), "|"), F.lit(r")(?!\p{L})"))
+
+    def without_names(piece: Column) -> Column:
+        repeats = F.transform(F.regexp_extract_all(piece, names, F.lit(0)), lambda m: F.get(F.filter(aliases, lambda a: a["name"] == m), F.lit(0))["new"])
+        return F.array_join(F.zip_with(F.split(piece, names, -1), repeats, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
+    found_between = F.split("text", ANY, -1)
+    between = F.when(F.size(aliases) > 0, F.transform(found_between, without_names)).otherwise(found_between)
+    repeated = F.when(F.size(aliases) > 0, F.aggregate(found_between, F.lit(0), lambda n, piece: n + F.regexp_count(piece, names))).otherwise(0)
     pieces = F.zip_with(between, F.transform(new, lambda n: n["new"]), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     text = F.when(F.col(new).isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
-    extra = [F.when(F.col(new).isNull(), 0).otherwise(F.size(F.filter(new, lambda n: n["changed"]))).cast("long").alias(count)] if count else []
+    extra = [F.when(F.col(new).isNull(), 0).otherwise(F.size(F.filter(new, lambda n: n["changed"])) + repeated).cast("long").alias(count)] if count else []
     return joined.select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns), *extra)
