@@ -275,6 +275,14 @@ def test_backoff_scores_match_brute_force(spark, monkeypatch):
         assert row.n_words == len(words) and abs(row.log_score - total) < 1e-6
 
 
+def test_scores_tell_known_phrases_from_known_pairs(spark):
+    texts = [(0, "a b c"), (1, "x b d"), (2, "a b c"), (3, "a b d")]
+    scores = {r.doc_id: r.log_score for r in lm_scoring.score_documents(make_docs(spark, texts)).collect()}
+    # both end in a pair that others have, but only the first is a phrase that another text has
+    assert scores[0] == pytest.approx(log(2 / 9) + log(2 / 2) + log(1 / 2))
+    assert scores[3] == pytest.approx(log(2 / 9) + log(2 / 2) + log(0.4 * 1 / 3))
+
+
 def test_personal_data_gets_consistent_surrogates(spark):
     # made-up addresses and numbers
     texts = [(0, None), (1, "nothing here 12 34"), (2, "Mail Ann.B@mail.example.com or +1 (555) 010-1234, card 4111 1111 1111 1111."),

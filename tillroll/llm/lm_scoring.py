@@ -105,7 +105,7 @@ def _score_block(order: int, backoff: float):
     return score
 
 
-def score_documents(docs: DataFrame, order: int = 2, backoff: float = 0.4) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> DataFrame:
     """How likely each text is given all others: ``doc_id``, ``n_words``, ``log_score``, ``mean_log_score``.
 
     The score of a word after the ``order`` - 1 words before it is the share of these
