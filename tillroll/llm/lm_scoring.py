@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Characters of text in a block, and in the share of the corpus that a bucket counts.
-BLOCK_CHARS = 24 << 20
+BLOCK_CHARS = 12 << 20
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
