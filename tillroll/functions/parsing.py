@@ -24,8 +24,11 @@ MONTH_FIRST_TIME_TEXT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0
 # A decimal number in parts that tell its value: minus sign, digits, fraction without zeros at its end.
 NUMBER_PARTS = r"^\+?(-?)0*([0-9]+?)(?:\.0*|(\.[0-9]*[1-9])0*)?\z"
 
-# Sign and integer digits (leading zeros dropped) of a decimal number.
-INTEGER_PART = r"^([+-]?)0*([0-9]+)"
+# A decimal number as minus sign, integer digits without leading zeros, and the rest.
+INTEGER_PART = r"^\+?(-?)0*([0-9]+)(?:\.[0-9]*)?\z"
+
+# A customer number as nearly all of them are written, once a final '.0' is gone.
+PLAIN_ID = r"^[1-9][0-9]*\z"
 
 UNKNOWN_DESCRIPTION = "Unknown Description"
 MISSING_KEY_TEXT = "nan"
@@ -83,13 +86,17 @@ def parse_unit_price(c) -> Column:
     return parse_number(c, PRICE_TYPE, "unit_price").cast(PRICE_TYPE)
 
 
-def number_key(c) -> Column:
-    """Text that is equal for equal decimal numbers, of any length; other text stays as it is.
+def number_key(c, value, scale: int) -> Column:
+    """What tells two cells apart beside ``value``, their parsed number of ``scale`` decimals.
 
-    '6', '6.0' and '+06' all give '6', while '1.00001' and '1.00002' stay different.
+    Null where the value says it all, which is nearly always. Text that is no number
+    stands for itself. A number with more decimals than ``value`` holds is written in its
+    shortest form, so '1.00001' and '1.00002' stay different while '1.000010' equals the first.
     """
-    shortest = F.regexp_replace(_col(c), NUMBER_PARTS, "$1$2$3")
-    return F.when(shortest == "-0", "0").otherwise(shortest)
+    c, value = _col(c), _col(value)
+    # a cheap test first: the pattern is only tried on text that is long behind its last point
+    rounded = (F.length(F.substring_index(c, ".", -1)) > scale) & c.rlike(rf"\.[0-9]{{{scale}}}[0-9]*[1-9]")
+    return F.when(value.isNull(), c).when(rounded, F.regexp_replace(c, NUMBER_PARTS, "$1$2$3"))
 
 
 def normalize_customer_id(c) -> Column:
@@ -99,12 +106,13 @@ def normalize_customer_id(c) -> Column:
     text ('GUEST') is kept as it is. Works on digit strings of any length.
     """
     c = _col(c)
-    sign = F.regexp_extract(c, INTEGER_PART, 1)
-    digits = F.regexp_extract(c, INTEGER_PART, 2)
-    signed = F.concat(
-        F.when((sign == "-") & (digits != "0"), F.lit("-")).otherwise(F.lit("")), digits
+    whole = F.when(c.endswith(".0"), F.substring(c, F.lit(1), F.length(c) - 2)).otherwise(c)
+    signed = F.regexp_replace(c, INTEGER_PART, "$1$2")
+    return (
+        F.when(whole.rlike(PLAIN_ID), whole)
+        .when(is_decimal_text(c), F.when(signed == "-0", "0").otherwise(signed))
+        .otherwise(c)
     )
-    return F.when(is_decimal_text(c), signed).otherwise(c)
 
 
 def fill_description(c) -> Column:

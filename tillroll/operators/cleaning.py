@@ -66,16 +66,17 @@ def normalize_customer_id(df: DataFrame) -> DataFrame:
 def split_numbers(df: DataFrame) -> DataFrame:
     """Quantity and unit price become (value, key) pairs.
 
-    ``*_key`` decides whether two cells are equal: it is the number without rounding,
-    or the raw text if that is no number. ``*_value`` is the parsed decimal, null for
-    other text; it follows from the key and is carried along so that nothing is parsed twice.
+    ``*_value`` is the parsed decimal, null for other text. ``*_key`` holds what else tells
+    two cells apart: the raw text if that is no number, the number without rounding if it has
+    more decimals than the value, and null for all others.
     """
+    quantity, price = parse_quantity("quantity"), parse_unit_price("unit_price")
     return df.select(
         *[c for c in df.columns if c not in ("quantity", "unit_price")],
-        parse_quantity("quantity").alias("quantity_value"),
-        number_key("quantity").alias("quantity_key"),
-        parse_unit_price("unit_price").alias("unit_price_value"),
-        number_key("unit_price").alias("unit_price_key"),
+        quantity.alias("quantity_value"),
+        number_key("quantity", quantity, QUANTITY_TYPE.scale).alias("quantity_key"),
+        price.alias("unit_price_value"),
+        number_key("unit_price", price, PRICE_TYPE.scale).alias("unit_price_key"),
     )
 
 

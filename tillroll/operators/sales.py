@@ -78,21 +78,19 @@ def monthly_sales_by_country(tx: DataFrame) -> DataFrame:
 def daily_sales(tx: DataFrame) -> DataFrame:
     """Dense daily net revenue from the first to the last invoice date; gaps are 0.
 
-    The per-day sums are one small aggregate (one row per day); the calendar is
-    generated from their first and last day, so both sides of the final join
-    are bounded by the date span, not by the number of lines.
+    The lines are read once and summed per day. The gaps are then filled from those sums
+    alone: each day stands for itself and the days up to the next one that has lines. The
+    window runs over one row per day, so it is bounded by the date span.
     """
     per_day = (
         tx.where(F.col("invoice_date").isNotNull())
-        .groupBy(F.to_date("invoice_date").alias("ds"))
+        .groupBy(F.to_date("invoice_date").alias("first"))
         .agg(F.sum("total_sales").alias("y"))
     )
-    calendar = per_day.agg(F.min("ds").alias("first"), F.max("ds").alias("last")).select(
-        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 DAY"))).alias("ds")
-    )
-    return calendar.join(per_day, "ds", "left").select(
-        "ds", _money(F.coalesce(F.col("y"), F.lit(0))).alias("y")
-    )
+    following = F.lead("first").over(Window.orderBy("first"))
+    spans = per_day.withColumn("last", F.coalesce(F.date_sub(following, 1), "first"))
+    days = spans.select("y", F.posexplode(F.sequence("first", "last", F.expr("INTERVAL 1 DAY"))).alias("gap", "ds"))
+    return days.select("ds", _money(F.when(F.col("gap") == 0, F.col("y")).otherwise(0)).alias("y"))
 
 
 def _top(tx: DataFrame, key: str, n: int) -> DataFrame:
