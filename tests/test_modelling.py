@@ -63,34 +63,6 @@ def test_kmeans_laws(labelled):
     assert cost == pytest.approx(brute, rel=1e-9)
 
 
-def test_cluster_partials_match_brute_force(blobs):
-    rows = blobs.select(*Z_FEATURES).collect()
-    runs = {0: [[0.0, 0.0, 0.0], [1.0, -1.0, -1.0]], 5: [[-1.5, 1.5, 2.0], [0.0, 0.0, 0.0], [1.5, -1.5, -2.0]]}
-    # Spread over several partitions, one of them empty, to exercise the per-partition sums.
-    points = blobs.repartition(4, "customer_id").union(blobs.limit(0))
-    got = segmentation.cluster_partials(points, runs)
-    for run, centres in runs.items():
-        n = [0] * len(centres)
-        s = [[0.0] * 3 for _ in centres]
-        for r in rows:
-            x = [getattr(r, z) for z in Z_FEATURES]
-            d = [sum((a - b) ** 2 for a, b in zip(x, c)) for c in centres]
-            i = min(range(len(centres)), key=lambda j: (d[j], j))
-            n[i] += 1
-            s[i] = [a + b for a, b in zip(s[i], x)]
-        assert list(got[run][0]) == n
-        for got_sums, want_sums in zip(got[run][1].tolist(), s):
-            assert got_sums == pytest.approx(want_sums, rel=1e-12)
-
-
-def test_seeded_draws_do_not_depend_on_partitioning(blobs):
-    points = segmentation._points(blobs)
-    runs = {0: (42, []), 1: (43, [[0.0, 0.0, 0.0]])}
-    one = segmentation._draw_centres(points.repartition(1), runs, 0)
-    many = segmentation._draw_centres(points.repartition(5, "h"), runs, 0)
-    assert one == many and set(one) == {0, 1}
-
-
 def test_k_sweep_costs(blobs):
     rows = blobs.select("truth", *Z_FEATURES).collect()
     planted = 0.0
@@ -239,9 +211,22 @@ def test_k_sweep_costs_nothing_with_few_distinct_points(spark):
         segmentation.kmeans_segments(few, k=4, n_init=2)
 
 
+def test_summaries_of_hand_made_clusters(spark):
+    # made up for this test; means end in 5 behind the second decimal, which rounds to even
+    rows = [(0, 1, 2, 10.0), (0, 2, 3, 10.25), (1, 9, 1, 3.0), (0, 2, 2, 10.125), (0, 2, 2, 10.125)]
+    labelled = spark.createDataFrame(rows, "cluster int, recency bigint, frequency bigint, monetary double")
+    assert [tuple(r) for r in segmentation.cluster_sizes(labelled).collect()] == [(0, 4), (1, 1)]
+    assert [tuple(r) for r in segmentation.cluster_profiles(labelled).collect()] == [(0, 1.75, 2.25, 10.12), (1, 9.0, 1.0, 3.0)]
+
+
+@pytest.mark.parametrize("preset", [classification.boosted_trees_fast, classification.boosted_trees_slow])
+def test_boosted_presets_learn_planted_segments(labelled, preset):
+    inputs = classification.model_inputs(labelled[0])
+    run = classification.train_and_predict(inputs, inputs, {"boosted": preset(rounds=3)})
+    assert evaluation.accuracy(run.predictions).first().accuracy > 0.95
+
+
 def test_unfinished_kmeans_raises(blobs, monkeypatch):
-    with pytest.raises(RuntimeError, match="still move"):
-        segmentation.multi_start_kmeans(blobs, [3], n_init=1, max_iter=1, tol=0.0)
     monkeypatch.setattr(segmentation, "MAX_POLISH_STEPS", 1)
     with pytest.raises(RuntimeError, match="still change"):
         segmentation.polish_clusters(blobs, [[0.0, 0.0, 0.0], [1.0, -1.0, -1.0], [-1.0, 1.0, 1.0]], 3)

@@ -1,53 +1,34 @@
 """Customer segmentation: k-means on the scaled RFM features, and its summaries.
 
-k-means runs several seeded starts (``n_init``, seeds ``seed``, ``seed + 1``,
-...) and keeps the one with the lowest within-cluster sum of squares. All
-starts advance together: every step is one pass over the customers in which
-each partition computes, with numpy inside ``mapInPandas``, per-(start,
-cluster) counts and coordinate sums for all starts at once; one small
-``groupBy`` (at most starts x k rows) combines them. A sweep over k = 2..8
-with 10 starts each is 70 runs but still one pass per step, so the number of
-passes over the data does not grow with the number of starts.
-
-Starts are seeded k-means++: each next centre is one customer drawn with
-probability proportional to its squared distance to the nearest chosen
-centre, by the exponential-key method (the smallest ``-ln(u) / weight``
-wins), where ``u`` comes from a 64-bit hash of the customer id, the start's
-seed and the draw. The draw is therefore the same for any partitioning and
-on any retry.
-
-The winning centres are then polished with Lloyd steps expressed as
-DataFrame work: each customer is assigned to the nearest centre by a
-generated column expression (k is at most 8, so the centres are literals
-inside whole-stage codegen, not a join), and the new centres are one
-grouped average returning k rows. Clusters are renumbered by descending
-mean monetary value at every step, so the final labels satisfy the
-published laws: centroids are member means, every customer sits in the
-cluster with the nearest centroid (ties to the lower number), and cluster
-0 has the highest mean monetary value.
+MLlib's ``KMeans`` is fitted from several seeded starts (``seed``, ``seed + 1``, ...)
+and the fit with the lowest within-cluster sum of squares is kept.
+
+Its centres are then polished with Lloyd steps expressed as DataFrame work, until no
+customer changes cluster: each customer is assigned to the nearest centre by a
+generated column expression (k is at most 8, so the centres are literals inside
+whole-stage codegen, not a join), and the new centres are one grouped average
+returning k rows. Clusters are numbered by descending mean monetary value. So
+centroids are member means and every customer sits in the cluster with the nearest
+centroid (ties to the lower number).
 """
 
 from __future__ import annotations
 
-import sys
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import Z_FEATURES, require_columns
 
-# The per-partition k-means functions run in Python workers, which need not
-# have this package installed: ship this module's code with them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 MAX_POLISH_STEPS = 100
 MAX_K = 8
-
-_DRAW_SCHEMA = "run int, key double, " + ", ".join(f"x{j} double" for j in range(len(Z_FEATURES)))
+CONCURRENT_FITS = 8
+ROWS_PER_PARTITION = 200_000
 
 
 def assemble(features: DataFrame, output: str = "features") -> DataFrame:
@@ -56,157 +37,30 @@ def assemble(features: DataFrame, output: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=Z_FEATURES, outputCol=output).transform(features)
 
 
-def _squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """(rows, k) squared Euclidean distances, summed feature by feature."""
-    return ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-
-def _uniform(h: np.ndarray, seed: int, draw: int) -> np.ndarray:
-    """Uniform (0, 1) values from 64-bit row hashes, a seed and a draw number (splitmix64)."""
-    with np.errstate(over="ignore"):
-        z = h.astype(np.uint64) ^ np.uint64((seed * 0x9E3779B97F4A7C15 + draw * 0xD1B54A32D192ED03) % 2**64)
-        z = z + np.uint64(0x9E3779B97F4A7C15)
-        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        z = z ^ (z >> np.uint64(31))
-    return ((z >> np.uint64(11)).astype(np.float64) + 0.5) / float(2**53)
-
-
-def _points(features: DataFrame) -> DataFrame:
-    """The z features plus a 64-bit hash of the customer id, which seeds the k-means++ draws."""
-    require_columns(features, ["customer_id", *Z_FEATURES], "k-means")
-    return features.select(F.xxhash64("customer_id").alias("h"), *Z_FEATURES)
-
-
-def _draw_centres(points: DataFrame, runs: dict, draw: int) -> dict:
-    """One k-means++ draw for every run: run -> the drawn point.
+def fit_starts(features: DataFrame, ks, n_init: int = 10, seed: int = 42, max_iter: int = 300) -> dict:
+    """The best of ``n_init`` seeded k-means fits for each k in ``ks``: k -> fitted model.
 
-    ``runs`` maps run -> (seed, chosen centres so far as a (m, 3) array; m may
-    be 0). Each partition keeps, per run, its point with the smallest
-    exponential key; an aggregate takes the smallest over partitions.
-    """
-    plan = {r: (seed, np.asarray(c, dtype=float).reshape(-1, len(Z_FEATURES))) for r, (seed, c) in runs.items()}
-
-    def best_per_run(batches):
-        best = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = pdf[Z_FEATURES].to_numpy(dtype=float)
-            h = pdf["h"].to_numpy().astype(np.int64).view(np.uint64)
-            for r, (seed, chosen) in plan.items():
-                weight = np.ones(len(x)) if len(chosen) == 0 else _squared_distances(x, chosen).min(axis=1)
-                with np.errstate(divide="ignore"):
-                    key = -np.log(_uniform(h, seed, draw)) / weight
-                i = int(np.argmin(key))
-                if np.isfinite(key[i]) and (r not in best or key[i] < best[r][0]):
-                    best[r] = (float(key[i]), *map(float, x[i]))
-        if best:
-            yield pd.DataFrame(
-                [(r, *v) for r, v in best.items()], columns=["run", "key", *[f"x{j}" for j in range(len(Z_FEATURES))]]
-            )
-
-    coords = [f"x{j}" for j in range(len(Z_FEATURES))]
-    nearest = points.mapInPandas(best_per_run, _DRAW_SCHEMA).groupBy("run").agg(F.min_by(F.array(*coords), "key").alias("x"))
-    return {row.run: row.x for row in nearest.collect()}
-
-
-def cluster_partials(points: DataFrame, runs: dict) -> dict:
-    """Per (run, cluster): member count, coordinate sums and sums of squares.
-
-    ``runs`` maps run -> (k, 3) centres; every point joins its nearest centre
-    (ties to the lower index). One pass: each partition computes the sums for
-    every run with numpy and yields at most runs x k rows, which a grouped
-    aggregate sums. Returns run -> (n (k,), s (k, 3), q (k, 3)).
-    """
-    plan = {r: np.asarray(c, dtype=float) for r, c in runs.items()}
-    d = len(Z_FEATURES)
-    values = ["n", *[f"s{j}" for j in range(d)], *[f"q{j}" for j in range(d)]]
-
-    def partials(batches):
-        acc = {r: (np.zeros(len(c)), np.zeros((len(c), d)), np.zeros((len(c), d))) for r, c in plan.items()}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = pdf[Z_FEATURES].to_numpy(dtype=float)
-            for r, c in plan.items():
-                k = len(c)
-                a = _squared_distances(x, c).argmin(axis=1)
-                n, s, q = acc[r]
-                n += np.bincount(a, minlength=k)
-                for j in range(d):
-                    s[:, j] += np.bincount(a, weights=x[:, j], minlength=k)
-                    q[:, j] += np.bincount(a, weights=x[:, j] ** 2, minlength=k)
-        rows = [(r, i, *map(float, (n[i], *s[i], *q[i]))) for r, (n, s, q) in acc.items() for i in range(len(n)) if n[i] > 0]
-        if rows:
-            yield pd.DataFrame(rows, columns=["run", "cluster", *values])
-
-    schema = "run int, cluster int, " + ", ".join(f"{v} double" for v in values)
-    parts = points.mapInPandas(partials, schema).groupBy("run", "cluster").agg(*[F.sum(v).alias(v) for v in values])
-    out = {r: (np.zeros(len(c)), np.zeros((len(c), d)), np.zeros((len(c), d))) for r, c in plan.items()}
-    for row in parts.collect():
-        n, s, q = out[row.run]
-        n[row.cluster] += row.n
-        s[row.cluster] += [row[f"s{j}"] for j in range(d)]
-        q[row.cluster] += [row[f"q{j}"] for j in range(d)]
-    return out
-
-
-def _cost_to_member_means(n, s, q) -> float:
-    """Within-cluster sum of squares about the member means, from counts and sums."""
-    filled = n > 0
-    return float(np.sum(q[filled] - s[filled] ** 2 / n[filled, None]))
-
-
-def multi_start_kmeans(
-    features: DataFrame,
-    ks,
-    n_init: int = 10,
-    seed: int = 42,
-    max_iter: int = 300,
-    tol: float = 1e-4,
-) -> dict:
-    """Fit ``n_init`` seeded starts for every k in ``ks``, all in the same passes.
-
-    Returns k -> (centres of the best start, its within-cluster sum of
-    squares about the member means). ``features`` needs ``customer_id`` and
-    the three z columns; checkpoint or persist it, as every step reads it.
-    A start stops when no centre moves more than ``tol``. Where there are fewer
-    distinct points than k, each is a centre and the cost is 0.
+    The best has the lowest within-cluster sum of squares. The fits are independent Spark
+    jobs over the same persisted vectors, ``CONCURRENT_FITS`` at a time.
     """
     ks = [int(k) for k in ks]
-    for k in ks:
-        if not 2 <= k <= MAX_K:
-            raise ValueError("k must be between 2 and 8")
-    points = _points(features)
-    specs = {run: (k, seed + i) for run, (k, i) in enumerate((k, i) for k in ks for i in range(n_init))}
-    chosen = {run: [] for run in specs}
-    for draw in range(max(ks)):
-        todo = {run: (sd, chosen[run]) for run, (k, sd) in specs.items() if len(chosen[run]) < k}
-        drawn = _draw_centres(points, todo, draw)
-        for run, point in drawn.items():  # a run that has every distinct point draws no more
-            chosen[run].append(point)
-    centres = {run: np.array(c, dtype=float) for run, c in chosen.items()}
-    active = set(centres)
-    steps = 0
-    while active:
-        if steps == max_iter:
-            raise RuntimeError(f"k-means: {len(active)} start(s) still move after {max_iter} steps")
-        steps += 1
-        stats = cluster_partials(points, {run: centres[run] for run in active})
-        for run, (n, s, _q) in stats.items():
-            old = centres[run]
-            new = np.where(n[:, None] > 0, s / np.maximum(n, 1)[:, None], old)
-            centres[run] = new
-            if np.all(((new - old) ** 2).sum(axis=1) <= tol * tol):
-                active.discard(run)
-    final = cluster_partials(points, centres)
-    best = {}
-    for run, (k, _sd) in specs.items():
-        cost = _cost_to_member_means(*final[run])
-        if k not in best or cost < best[k][1]:
-            best[k] = (centres[run], cost)
-    return best
+    if not all(2 <= k <= MAX_K for k in ks):
+        raise ValueError("k must be between 2 and 8")
+    n = features.count()
+    # each fit passes over the vectors dozens of times: no more tasks than the data needs
+    vectors = assemble(features).select("features").coalesce(max(1, -(-n // ROWS_PER_PARTITION))).persist()
+
+    def fit(start):
+        k, i = start
+        return KMeans(k=k, maxIter=max_iter, seed=seed + i).fit(vectors)
+
+    starts = [(k, i) for k in ks for i in range(n_init)]
+    try:
+        with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+            models = list(zip(starts, pool.map(fit, starts)))
+    finally:
+        vectors.unpersist()
+    return {k: min((m for (own, _), m in models if own == k), key=lambda m: m.summary.trainingCost) for k in ks}
 
 
 def nearest_centre(centres) -> F.Column:
@@ -260,7 +114,7 @@ def kmeans_segments(
     int ``cluster`` column and ``cost`` the within-cluster sum of squares.
     """
     require_columns(features, ["customer_id", "monetary", *Z_FEATURES], "kmeans_segments")
-    start, _ = multi_start_kmeans(features, [k], n_init=n_init, seed=seed, max_iter=max_iter)[k]
+    start = fit_starts(features, [k], n_init, seed, max_iter)[k].clusterCenters()
     if len(start) < k:
         raise ValueError("k-means needs at least k distinct customers' feature points")
     centres = polish_clusters(features, start, k)
@@ -282,13 +136,15 @@ def within_cluster_cost(labelled: DataFrame, centres) -> float:
 def kmeans_k_sweep(features: DataFrame, ks=range(2, 9), n_init: int = 10, seed: int = 42):
     """k-means cost for each k: the lowest within-cluster sum of squares over the starts.
 
-    Every (k, start) pair is fitted in the same passes over the customers
-    (``multi_start_kmeans``); only k and one number per k reach the result.
+    The cost is taken about the member means of the best fit; only one number per k
+    reaches the result.
     """
-    ks = list(ks)
-    best = multi_start_kmeans(features, ks, n_init=n_init, seed=seed)
-    spark = features.sparkSession
-    return spark.createDataFrame([(int(k), float(best[k][1])) for k in ks], "k int, cost double")
+    spread = sum(F.count("*") * F.var_pop(z) for z in Z_FEATURES)
+    costs = []
+    for k, model in fit_starts(features, ks, n_init, seed).items():
+        clusters = model.transform(assemble(features)).groupBy("prediction").agg(spread.alias("cost"))
+        costs.append(clusters.agg(F.lit(k).alias("k"), F.sum("cost").alias("cost")))
+    return reduce(DataFrame.unionAll, costs)
 
 
 def cluster_sizes(labelled: DataFrame) -> DataFrame:
