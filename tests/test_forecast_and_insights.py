@@ -53,6 +53,21 @@ def test_noisy_history_mostly_inside_bounds_and_bounds_widen(spark):
     assert len(tail) == 30 and tail[-1].ds == START + dt.timedelta(days=859)
 
 
+@pytest.mark.parametrize("noise", [0.0, 3.0])
+def test_bounds_widen_on_a_straight_trend(spark, noise):
+    rng = random.Random(5)
+    rows = [(START + dt.timedelta(days=d), 50 + 0.2 * d + rng.gauss(0, noise)) for d in range(400)]
+    daily = spark.createDataFrame(rows, "ds date, y double")
+    model = forecasting.fit_forecast(daily)
+    fc = forecasting.forecast(model, forecasting.future_calendar(daily, 90), 0.95).orderBy("ds").collect()
+    widths = [r.yhat_upper - r.yhat_lower for r in fc]
+    assert all(b > a for a, b in zip(widths[399:], widths[400:]))
+    assert widths[-1] > 1.01 * widths[0]
+    if noise:
+        inside = sum(r.yhat_lower <= y <= r.yhat_upper for r, (_, y) in zip(fc, rows)) / len(rows)
+        assert 0.92 <= inside <= 0.98
+
+
 def test_short_series(spark):
     ten = forecasting.fit_forecast(_series(spark, 10))
     assert not ten.weekly and not ten.yearly

@@ -42,6 +42,13 @@ def _upload(spark, tables, *drops):
     spark.createDataFrame(list(drops), CSV_FILES_SCHEMA).write.mode("append").parquet(f"{tables}/csv_files.parquet")
 
 
+def test_nothing_to_land_gives_an_empty_table(spark):
+    folder = work_dir(spark, "empty-landing")
+    for name, schema in (("invoice_lines", RAW_LINES_SCHEMA), ("workbook_files", WORKBOOK_FILES_SCHEMA), ("csv_files", CSV_FILES_SCHEMA)):
+        spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
+    assert jobs.land_uploads(spark, folder).collect() == []
+
+
 def test_reports_count_uploads_of_every_run_once(spark, tables):
     landed = f"{tables}/landed"
     assert jobs.land_uploads(spark, tables, landed).count() == 1

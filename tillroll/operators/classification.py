@@ -18,7 +18,10 @@ import numpy as np
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
+    LogisticRegressionModel,
     OneVsRest,
+    OneVsRestModel,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
@@ -237,6 +240,16 @@ IMPORTANCE = {
 }
 
 
+#: What reads each kind of saved model.
+SAVED_MODELS = {
+    "logistic_regression": LogisticRegressionModel,
+    "random_forest": RandomForestClassificationModel,
+    "boosted_trees_fast": OneVsRestModel,
+    "boosted_trees_slow": OneVsRestModel,
+    "gradient_boosting": OneVsRestModel,
+}
+
+
 def feature_importances(models: dict, spark) -> DataFrame:
     """(model, feature, importance) of the fitted models, by name.
 

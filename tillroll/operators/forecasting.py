@@ -22,11 +22,16 @@ by shrinking the changepoint columns by the ratio of the two scales. The
 penalty itself follows from the residual variance of a first, lightly
 penalised fit.
 
-Intervals are yhat +- z * sqrt(sigma^2 + trend variance). Within the
-history the trend variance is 0; h (scaled) past its end it is
-(2/3) * S * b^2 * h^3, the variance of a future trend that keeps changing
-slope at the historical rate (S changepoints per unit time, mean absolute
-change b), so the interval widens with the horizon.
+Intervals are yhat +- z * sqrt(sigma^2 + trend variance). Within the history the
+trend variance is 0. At h (scaled) past its end, two terms add up, so the interval
+always widens with the horizon:
+
+* the trend goes on changing slope at the historical rate: (2/3) * S * b^2 * h^3 for S
+  changepoints per unit of time and a mean absolute change b. A history without any
+  change still leaves b at a tenth of the prior scale.
+* the last slope is itself an estimate, from the days after the last potential
+  changepoint: sigma^2 * 12 / (n * L^2) * (h^2 + h * L), for n days over a scaled
+  length L. This is how far a line fitted to those days can be off.
 
 Only the model parameters (about 50 numbers) reach the driver; the series
 itself is one row per day and stays in Spark.
@@ -34,9 +39,12 @@ itself is one row per day and stays in Spark.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import statistics
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -47,6 +55,7 @@ EPOCH = "1970-01-01"
 WEEKLY_PERIOD, WEEKLY_ORDER = 7.0, 3
 YEARLY_PERIOD, YEARLY_ORDER = 365.25, 10
 CHANGEPOINT_PRIOR, SEASONAL_PRIOR = 0.05, 10.0
+CONCURRENT_FITS = 8
 
 
 @dataclass
@@ -68,7 +77,15 @@ class ForecastModel:
 
     @property
     def mean_abs_delta(self) -> float:
-        return sum(abs(d) for d in self.deltas) / len(self.deltas) if self.deltas else 0.0
+        used = sum(abs(d) for d in self.deltas) / len(self.deltas) if self.deltas else 0.0
+        return max(used, CHANGEPOINT_PRIOR / 10)
+
+    def trend_variance(self, h: F.Column) -> F.Column:
+        """Variance of the trend at scaled time ``h`` past the end of history; 0 within it."""
+        changes = 2.0 / 3.0 * max(len(self.deltas), 1) * self.mean_abs_delta**2
+        length = 1.0 - max(self.changepoints, default=0.0)
+        slope = 12.0 * self.sigma**2 / (length * self.span_days * length**2)
+        return F.lit(changes) * h * h * h + F.lit(slope) * (h * h + h * F.lit(length))
 
 
 def _fourier_terms(prefix: str, period: float, order: int):
@@ -208,10 +225,7 @@ def forecast_components(model: ForecastModel, calendar: DataFrame) -> DataFrame:
 def forecast(model: ForecastModel, calendar: DataFrame, interval_width: float = 0.95) -> DataFrame:
     """yhat with lower and upper bounds for each calendar date; not clipped at 0."""
     z = statistics.NormalDist().inv_cdf(0.5 + interval_width / 2.0)
-    rate = float(len(model.deltas))
-    b = model.mean_abs_delta
-    trend_var = F.lit(2.0 / 3.0 * rate * b * b) * F.pow(F.col("h"), 3)
-    half = F.lit(z * model.y_scale) * F.sqrt(F.lit(model.sigma ** 2) + trend_var)
+    half = F.lit(z * model.y_scale) * F.sqrt(F.lit(model.sigma**2) + model.trend_variance(F.col("h")))
     return _components(calendar, model).select(
         "ds",
         "yhat",
@@ -225,6 +239,44 @@ def forecast_tail(fc: DataFrame, n: int = 30) -> DataFrame:
     return fc.orderBy(F.col("ds").desc()).limit(n).orderBy("ds")
 
 
+def backtest_cutoffs(first, last, horizon: int) -> list:
+    """Dates ``horizon`` days apart, back from the last day, that have three horizons of history."""
+    n_days = (last - first).days + 1
+    return [last - dt.timedelta(days=horizon * k) for k in range(1, n_days // horizon - 2)]
+
+
+def backtest(daily: DataFrame, horizon: int = 30, interval_width: float = 0.95) -> DataFrame:
+    """What the forecast would have said of past periods: ``cutoff``, ``ds``, ``y``, ``yhat`` and its bounds.
+
+    The model is refitted at every cutoff on the days up to it alone, and predicts the
+    ``horizon`` days after it. The fits are independent and run side by side. A history
+    under four horizons gives no rows.
+    """
+    if not 7 <= horizon <= 365:
+        raise ValueError("horizon must be between 7 and 365 days")
+    first, last = daily.agg(F.min("ds"), F.max("ds")).first()
+
+    def period(cutoff) -> DataFrame:
+        model = fit_forecast(daily.where(F.col("ds") <= cutoff))
+        ahead = daily.where((F.col("ds") > cutoff) & (F.col("ds") <= F.date_add(F.lit(cutoff), horizon)))
+        return forecast(model, ahead, interval_width).select(F.lit(cutoff).alias("cutoff"), "*")
+
+    cutoffs = backtest_cutoffs(first, last, horizon) if first else []
+    if not cutoffs:
+        return daily.sparkSession.createDataFrame([], "cutoff date, ds date, y double, yhat double, yhat_lower double, yhat_upper double")
+    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+        periods = reduce(DataFrame.unionAll, pool.map(period, cutoffs))
+    return periods.join(daily, "ds").select("cutoff", "ds", F.col("y").cast("double"), "yhat", "yhat_lower", "yhat_upper")
+
+
+def backtest_accuracy(tested: DataFrame) -> DataFrame:
+    """Per cutoff: mean absolute error and the share of days within the bounds."""
+    inside = F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper"))
+    return tested.groupBy("cutoff").agg(
+        F.avg(F.abs(F.col("y") - F.col("yhat"))).alias("mean_abs_error"), F.avg(inside.cast("double")).alias("share_inside")
+    )
+
+
 def model_parameters(model: ForecastModel, spark) -> DataFrame:
     """The fitted parameters as (term, value) rows, with changepoint dates."""
     rows = [
@@ -237,10 +289,8 @@ def model_parameters(model: ForecastModel, spark) -> DataFrame:
         ("weekly_enabled", str(model.weekly).lower(), None),
         ("yearly_enabled", str(model.yearly).lower(), None),
     ]
-    import datetime as _dt
-
     for cp, delta in zip(model.changepoints, model.deltas):
-        day = model.first_day + _dt.timedelta(days=round(cp * model.span_days))
+        day = model.first_day + dt.timedelta(days=round(cp * model.span_days))
         rows.append((f"changepoint {day}", str(day), delta * model.y_scale))
     rows += [(name, None, value * model.y_scale) for name, value in model.seasonal.items()]
     return spark.createDataFrame(rows, "term string, detail string, value double")

@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import cleaning
 from ..sources.tables import read_invoice_lines
 
 
-def clean_tx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean lines of the landed invoice lines (lazy; no table written)."""
-    return cleaning.clean_lines(read_invoice_lines(spark, tables_dir))
+def clean_tx(spark: SparkSession, tables_dir: str, loaded_by: dt.datetime | None = None) -> DataFrame:
+    """Clean lines of the landed invoice lines (lazy; no table written).
+
+    With ``loaded_by``, as they were then: from only the rows loaded up to that time.
+    """
+    raw = read_invoice_lines(spark, tables_dir)
+    return cleaning.clean_lines(raw if loaded_by is None else raw.where(F.col("loaded_at") <= F.lit(loaded_by).cast("timestamp_ntz")))
+
+
+def days_before_last_load(spark: SparkSession, tables_dir: str, days: int) -> dt.datetime | None:
+    """The time ``days`` days before the latest load; none if nothing was loaded."""
+    last = read_invoice_lines(spark, tables_dir).agg(F.max("loaded_at")).first()[0]
+    return last and last - dt.timedelta(days=days)

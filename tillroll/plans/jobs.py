@@ -8,11 +8,25 @@ return the table as written.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import classification, cleaning, customers, evaluation, insights, sales, segmentation
-from ..schema import LINE_COLUMNS
+from ..operators import (
+    baskets,
+    churn,
+    classification,
+    cleaning,
+    customers,
+    demand,
+    evaluation,
+    forecasting,
+    insights,
+    sales,
+    segmentation,
+)
+from ..schema import LINE_COLUMNS, RAW_LINES_SCHEMA
 from ..session import cut_lineage, work_dir
 from ..sources import csv_drops, landing, workbooks
 from ..sources.tables import read_csv_files, read_invoice_lines, read_workbook_files, write_table
@@ -121,6 +135,22 @@ def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame
     return customers.cohort_retention(clean_tx(spark, tables_dir))
 
 
+def churn_prediction(spark: SparkSession, tables_dir: str, days: int = 90, output: str | None = None) -> DataFrame:
+    """Chance of each valued customer to buy nothing in the next ``days`` days.
+
+    The fitted model and its scores on a past date that it had not seen are kept with the run.
+    """
+    folder = output or work_dir(spark, "churn_prediction")
+    tx = clean_tx(spark, tables_dir)
+    per_day = write_table(churn.customer_days(tx), f"{folder}/customer_days")
+    last = tx.agg(F.to_date(F.max("invoice_date"))).first()[0]
+    run = churn.learn_churn(per_day, last, days)
+    if run.model:
+        run.model.write().save(f"{folder}/model")
+    spark.createDataFrame([(json.dumps(run.scores),)], "scores string").coalesce(1).write.text(f"{folder}/scores")
+    return write_table(churn.predict_churn(customers.rfm_table(tx), per_day, last, run, days), f"{folder}/customers")
+
+
 # ---------------------------------------------------------------- segmentation
 
 def customer_segmentation(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
@@ -263,11 +293,32 @@ def business_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def cross_sell_pairs(spark: SparkSession, tables_dir: str, min_share: float = 0.001) -> DataFrame:
+    """Products often bought on the same invoice, in both directions, with confidence and lift."""
+    return baskets.cross_sell_pairs(clean_tx(spark, tables_dir), min_share)
+
+
 # ---------------------------------------------------------------- forecasting
 
-def _daily_and_model(spark: SparkSession, tables_dir: str):
-    from ..operators import forecasting
+def product_demand_forecast(
+    spark: SparkSession, tables_dir: str, output: str | None = None, horizon: int = 30
+) -> DataFrame:
+    """Units each product is expected to sell in the next ``horizon`` days, with a 95% interval; written as a table."""
+    tx = cut_lineage(clean_tx(spark, tables_dir).select("description", "quantity", "unit_price", "invoice_date"))
+    expected, _ = demand.product_demand_forecast(tx, horizon)
+    return write_table(expected, output or work_dir(spark, "product_demand_forecast"))
 
+
+def forecast_backtest(spark: SparkSession, tables_dir: str, output: str | None = None, horizon: int = 30) -> DataFrame:
+    """The daily sales forecast of past periods, each from only the days before it; accuracy is written beside it."""
+    folder = output or work_dir(spark, "forecast_backtest")
+    tested = forecasting.backtest(cut_lineage(daily_sales(spark, tables_dir)), horizon)
+    tested = write_table(tested, f"{folder}/days")
+    forecasting.backtest_accuracy(tested).write.parquet(f"{folder}/accuracy")
+    return tested
+
+
+def _daily_and_model(spark: SparkSession, tables_dir: str):
     # One row per day: checkpoint it so fitting and predicting do not re-clean the lines.
     daily = cut_lineage(daily_sales(spark, tables_dir))
     return daily, forecasting.fit_forecast(daily)
@@ -275,15 +326,11 @@ def _daily_and_model(spark: SparkSession, tables_dir: str):
 
 def forecast_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fitted trend and seasonality parameters of the daily revenue series."""
-    from ..operators import forecasting
-
     _, model = _daily_and_model(spark, tables_dir)
     return forecasting.model_parameters(model, spark)
 
 
 def future_calendar(spark: SparkSession, tables_dir: str, horizon: int = 30) -> DataFrame:
-    from ..operators import forecasting
-
     return forecasting.future_calendar(daily_sales(spark, tables_dir), horizon)
 
 
@@ -291,23 +338,17 @@ def daily_sales_forecast(
     spark: SparkSession, tables_dir: str, output: str | None = None, horizon: int = 30
 ) -> DataFrame:
     """The forecasting job: fit on the dense daily series, write history + ``horizon`` days with bounds."""
-    from ..operators import forecasting
-
     daily, model = _daily_and_model(spark, tables_dir)
     fc = forecasting.forecast(model, forecasting.future_calendar(daily, horizon), 0.95)
     return write_table(fc, output or work_dir(spark, "daily_sales_forecast"))
 
 
 def forecast_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ..operators import forecasting
-
     daily, model = _daily_and_model(spark, tables_dir)
     return forecasting.forecast_components(model, forecasting.future_calendar(daily, 30))
 
 
 def forecast_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ..operators import forecasting
-
     daily, model = _daily_and_model(spark, tables_dir)
     fc = forecasting.forecast(model, forecasting.future_calendar(daily, 30), 0.95)
     return forecasting.forecast_tail(fc, 30)
@@ -368,7 +409,7 @@ def land_uploads(spark: SparkSession, tables_dir: str, output: str | None = None
         landing.add_lines(read_invoice_lines(spark, tables_dir), folder, "invoice_lines")
     _land_workbooks(spark, tables_dir, folder)
     _land_csv_drops(spark, tables_dir, folder)
-    return read_invoice_lines(spark, folder)
+    return read_invoice_lines(spark, folder) if landing.has_rows(spark, folder) else spark.createDataFrame([], RAW_LINES_SCHEMA)
 
 
 def upload_reconciliation(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -397,8 +438,6 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, output: str | None =
     price points and CLV summary. Returns one row per written result with
     its row count and location.
     """
-    from ..operators import forecasting
-
     folder = output or work_dir(spark, "dashboard_refresh")
     tx = write_table(clean_tx(spark, tables_dir), f"{folder}/clean_lines")
     results = {}

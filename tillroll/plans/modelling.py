@@ -10,6 +10,7 @@ step reads materialised tables instead of re-running upstream work.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from dataclasses import dataclass, field
 
@@ -193,9 +194,12 @@ def _remember(key, build):
     return _RUNS[key]
 
 
-def segmentation_run(spark: SparkSession, tables_dir: str, k: int = 3, n_init: int = 10, seed: int = 42):
-    key = ("segmentation", _input_identity(spark, tables_dir), k, n_init, seed)
-    return _remember(key, lambda: customer_segmentation(spark, tables_dir, k, n_init, seed))
+def segmentation_run(
+    spark: SparkSession, tables_dir: str, k: int = 3, n_init: int = 10, seed: int = 42, loaded_by: dt.datetime | None = None
+):
+    """The segmentation of all customers, or of those that rows loaded up to ``loaded_by`` tell of."""
+    key = ("segmentation", _input_identity(spark, tables_dir), k, n_init, seed, loaded_by)
+    return _remember(key, lambda: segment_customers(clean_tx(spark, tables_dir, loaded_by), k, n_init, seed))
 
 
 def classifier_run(

@@ -29,6 +29,12 @@ def has_landed(spark, folder: str, origin: str) -> bool:
     return fs.exists(path)
 
 
+def has_rows(spark, folder: str) -> bool:
+    """Whether anything was ever added to the table in ``folder``."""
+    fs, path = file_system(spark, table_path(folder, "invoice_lines"))
+    return fs.exists(path)
+
+
 def landed_from(spark, folder: str, origin: str) -> DataFrame:
     """The stored rows that came from the table ``origin``, with their place in the file (``row_no``)."""
     if not has_landed(spark, folder, origin):
