@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from . import decontamination, language_id, line_dedup, lm_scoring, packing, pii, quality, simhash, token_files, tokens
+from . import alignment, decontamination, html_text, language_id, line_dedup, lm_scoring, packing, pii, quality, simhash, token_files, tokens
 from .common import read
 
 
@@ -69,3 +69,14 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     model = language_id.learn(docs.where(~held_out))
     return language_id.label_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer's tokens correspond in every document."""
+    docs = read(spark, tables_dir, "documents")
+    return alignment.align_tokenizers(docs, tokens.vocabulary("byte_bpe_50k.json"), alignment.piece_model("piece_bpe_32k.model"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_text(read(spark, tables_dir, "pages"))
