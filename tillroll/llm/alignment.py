@@ -21,6 +21,7 @@ import os
 import re
 import sys
 from array import array
+from collections import Counter
 from hashlib import sha256
 from operator import itemgetter
 from pathlib import Path
@@ -45,9 +46,11 @@ LINKS_AT_ONCE = 2_000_000
 BUCKETS = 32
 #: Runs that one task merges.
 RUNS_AT_ONCE = 64
-#: Word alignments that are remembered, about 100 MB; beyond that the memory is filled anew.
-REMEMBERED = 150_000
-LONGEST_REMEMBERED = 200
+#: Word alignments that are remembered, about 120 MB; beyond that the memory is filled anew.
+REMEMBERED = 300_000
+LONGEST_REMEMBERED = 100
+#: Links that a group may list one by one.
+WRITTEN_OUT = 64
 
 #: White space and the word after it. Neither tokenizer merges across its start.
 WORD = re.compile(r"[ \t-\r]+[^ \t-\r]*")
@@ -84,33 +87,59 @@ class Aligner:
         for i in range(self.second.get_piece_size()):
             piece = self.second.id_to_piece(i)
             self.second_bytes.append(bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode())
+        self.space = [self.second.piece_to_id("▁")]
         self.known: dict[str, tuple | None] = {}
 
-    def second_ids(self, word: str) -> list[int]:
-        """Ids of a piece of text where it stands. The tokenizer puts a space in front, which is taken off again."""
-        if word[0] == " ":
-            return self.second.encode(word[1:]) if len(word) > 1 else [self.second.piece_to_id("▁")]
-        return self.second.encode(word)[1:]
+    def second_ids(self, words: list[str]) -> list[list[int]]:
+        """Ids of words where they stand. The tokenizer puts a space in front, which some have and others must lose again."""
+        found = self.second.encode([w[1:] if w[0] == " " else w for w in words], num_threads=1)
+        return [(ids or self.space) if w[0] == " " else ids[1:] for w, ids in zip(words, found)]
 
-    def align_word(self, word: str) -> tuple | None:
-        """Counts, groups as text, and links (first id, second id, number) of a word; none if bytes were lost."""
-        a, b = array("I", self.first._word(word)).tolist(), self.second_ids(word)
+    def align_word(self, word: str, b: list[int]) -> tuple | None:
+        """Groups as text, links as ``first id << 32 | second id``, how often each counts, and four counts.
+
+        None if bytes were lost. How often is None where each link counts once.
+        """
+        a = array("I", self.first._word(word)).tolist()
         a_bytes, b_bytes = [self.first_bytes.get(i, b"") for i in a], [self.second_bytes[i] for i in b]
         if not b"".join(a_bytes) == b"".join(b_bytes) == word.encode():
             return None
-        a_ends, b_ends = itertools.accumulate(map(len, a_bytes)), list(itertools.accumulate(map(len, b_bytes)))
-        b_place = {end: i + 1 for i, end in enumerate(b_ends)}
-        groups, links, n_links, a_from, b_from = [], {}, 0, 0, 0
-        for i, end in enumerate(a_ends, 1):
-            if end in b_place:
-                left, right = a[a_from:i], b[b_from : b_place[end]]
+        groups, links, numbers, n_links = [], [], None, 0
+        i = j = a_from = b_from = 0
+        a_end, b_end = len(a_bytes[0]), len(b_bytes[0])
+        while True:
+            if a_end < b_end:
+                i += 1
+                a_end += len(a_bytes[i])
+                continue
+            if b_end < a_end:
+                j += 1
+                b_end += len(b_bytes[j])
+                continue
+            i, j = i + 1, j + 1
+            if i - a_from == j - b_from == 1:
+                groups.append(f"{a[a_from]}|{b[b_from]}")
+                links.append(a[a_from] << 32 | b[b_from])
+                n_links += 1
+            else:
+                left, right = a[a_from:i], b[b_from:j]
                 groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
                 n_links += len(left) * len(right)
-                for x in set(left):
-                    for y in set(right):
-                        links[x << 32 | y] = links.get(x << 32 | y, 0) + left.count(x) * right.count(y)
-                a_from, b_from = i, b_place[end]
-        return (len(a), len(b), len(groups), n_links), ";".join(groups), array("Q", links).tobytes(), array("Q", links.values()).tobytes()
+                if len(left) * len(right) <= WRITTEN_OUT:
+                    links += [x << 32 | y for x in left for y in right]
+                else:  # a long group repeats few ids: count its links instead of listing them
+                    numbers = (numbers or []) + [1] * (len(links) - len(numbers or []))
+                    lefts, rights = Counter(left), Counter(right)
+                    links += [x << 32 | y for x in lefts for y in rights]
+                    numbers += [n * m for n in lefts.values() for m in rights.values()]
+            if i == len(a):
+                break
+            a_from, b_from = i, j
+            a_end += len(a_bytes[i])
+            b_end += len(b_bytes[j])
+        if numbers:
+            numbers = array("Q", numbers + [1] * (len(links) - len(numbers))).tobytes()
+        return ";".join(groups), array("Q", links).tobytes(), numbers, len(a), len(b), len(groups), n_links
 
     def align(self, text: str | None) -> tuple[tuple[int, ...], str, np.ndarray, np.ndarray]:
         """Counts, digest of the groups, and the distinct links of a text with their numbers.
@@ -119,24 +148,29 @@ class Aligner:
         """
         spaced = f" {text}" if text else ""
         words = [spaced] if OTHER_SPACE.search(spaced) else WORD.findall(spaced)
-        found = []
-        for word in words:
-            if word in self.known:
-                found.append(self.known[word])
-                continue
-            found.append(self.align_word(word))
-            if len(word) <= LONGEST_REMEMBERED:
-                self.known[word] = found[-1]
         if len(self.known) > REMEMBERED:
             self.known.clear()
             self.first.parts.clear()
-        if not words or None in found:
+        known = self.known
+        new = [word for word in set(words) if word not in known]
+        for word, ids in zip(new, self.second_ids(new)) if text else ():
+            known[word] = self.align_word(word, ids)
+        found = [known[word] for word in words] if text else []
+        for word in new:
+            if len(word) > LONGEST_REMEMBERED:
+                known.pop(word, None)
+        if not found or None in found:
             return (0, 0, 0, 0), "", np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-        counts, groups, links, numbers = zip(*found)
-        pairs, place = np.unique(np.frombuffer(b"".join(links), np.uint64), return_inverse=True)
-        # sums of small whole numbers are exact as doubles
-        sums = np.bincount(place, np.frombuffer(b"".join(numbers), np.uint64)).astype(np.uint64)
-        return tuple(map(sum, zip(*counts))), sha256(";".join(groups).encode()).hexdigest(), pairs, sums
+        groups, links, numbers, *counts = zip(*found)
+        pairs = np.frombuffer(b"".join(links), np.uint64)
+        if any(numbers):
+            ones = (n or array("Q", [1] * (len(own) // 8)).tobytes() for n, own in zip(numbers, links))
+            pairs, place = np.unique(pairs, return_inverse=True)
+            # sums of whole numbers below 2**53 are exact as doubles
+            sums = np.bincount(place, np.frombuffer(b"".join(ones), np.uint64)).astype(np.uint64)
+        else:
+            pairs, sums = np.unique(pairs, return_counts=True)
+        return tuple(map(sum, counts)), sha256(";".join(groups).encode()).hexdigest(), pairs, sums
 
 
 def worker_aligner(vocabulary: str, model: bytes) -> Aligner:
