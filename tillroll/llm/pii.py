@@ -89,22 +89,25 @@ def _with_check_digit(number: Column) -> Column:
     return F.concat(body, ((10 - total % 10) % 10).cast("string"))
 
 
-def surrogate(kind: Column, entity: Column, code: Column) -> Column:
+def surrogate(kind: Column, entity: Column, code: Column, longer: int = 0) -> Column:
     """Replacement of an entity, drawn by ``code`` (64 hexadecimal digits).
 
-    Addresses go to names and networks that are reserved for examples or unused.
+    Addresses go to names and networks that are reserved for examples or unused. Mail
+    addresses, phone numbers and surnames get ``longer`` characters or syllables more than
+    they need, for values whose own shape has too few others.
     """
+    more = F.substring(F.reverse(code), 1, longer)
     local, host = F.substring_index(entity, "@", 1), F.element_at(F.split(F.substring_index(entity, "@", -1), r"\."), 1)
-    email = F.concat(_same_shape(local, code), F.lit("@"), _same_shape(host, F.reverse(code)), F.lit(".example.org"))
+    email = F.concat(_same_shape(local, code), more, F.lit("@"), _same_shape(host, F.reverse(code)), F.lit(".example.org"))
     ip = F.concat_ws(".", (240 + _hex_digit(code, 0)).cast("string"), *(_byte(code, i).cast("string") for i in (1, 2, 3)))
     first = F.substring(entity, 1, 1)
     card = _with_check_digit(F.concat(first, F.substring(_same_shape(entity, code), 2, 30)))
     ssn = F.concat(F.lit("9"), F.substring(_same_shape(entity, code), 2, 8))  # no number starts with 9
-    phone = F.concat(first, F.substring(_same_shape(entity, code), 2, 30))
+    phone = F.concat(first, F.substring(_same_shape(entity, code), 2, 30), F.translate(more, "abcdef", "012345"))
     names = F.lit(None).cast("string")
     for (gender, script), given in NAMES.items():
         syllables = F.array(*map(F.lit, SYLLABLES[script]))
-        surname = F.initcap(F.concat(*(F.get(syllables, _hex_digit(code, i)) for i in range(2, 8))))
+        surname = F.initcap(F.concat(*(F.get(syllables, _hex_digit(code, i)) for i in range(2, 8 + longer))))
         name = F.get(F.array(*map(F.lit, given)), _byte(code, 0) % len(given))
         full = F.when(F.contains(entity, F.lit(" ")), F.concat_ws(" ", name, surname)).otherwise(surname)
         fits = (kind == gender) & (F.rlike(entity, F.lit(r"\p{IsCyrillic}")) == (script == "cyrillic"))
@@ -117,12 +120,13 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """``kind``, ``entity``, ``surrogate`` for distinct entities: no two share one, and none is an entity itself.
 
     Codes depend on ``key``, so surrogates can't be traced without it. Where several
-    entities draw the same surrogate the first by text keeps it, and the others draw again.
+    entities draw the same surrogate the first by text keeps it, and the others draw again,
+    each time a longer one.
     """
     waiting, done = entities.withColumn("surrogate", F.lit(None).cast("string")), None
     for attempt in range(MOST_ROUNDS):
         code = F.sha2(F.concat_ws("|", F.lit(key), F.lit(str(attempt)), "kind", "entity"), 256)
-        drawn = waiting.select("kind", "entity", surrogate(F.col("kind"), F.col("entity"), code).alias("surrogate"))
+        drawn = waiting.select("kind", "entity", surrogate(F.col("kind"), F.col("entity"), code, min(4 * attempt, 32)).alias("surrogate"))
         free = drawn.groupBy("kind", "surrogate").agg(F.min("entity").alias("entity"))
         free = free.join(entities.select("kind", F.col("entity").alias("surrogate")), ["kind", "surrogate"], "left_anti")
         if done is not None:
@@ -143,7 +147,7 @@ def _in_format(kind: Column, mention: Column, new: Column) -> Column:
         lambda s, char: F.when(
             F.rlike(char, digit), F.struct(F.concat(s["text"], F.substring(new, s["next"], F.lit(1))).alias("text"), (s["next"] + 1).alias("next"))
         ).otherwise(F.struct(F.concat(s["text"], char).alias("text"), s["next"].alias("next"))),
-        lambda s: s["text"],
+        lambda s: F.concat(s["text"], F.substring(new, s["next"], F.lit(2**31 - 1))),
     )
     return (
         F.when(kind.isin("card", "ssn", "phone"), placed)
@@ -207,7 +211,8 @@ def replace_personal_data(docs: DataFrame, key: str, count: str | None = None) -
         .agg(F.array_sort(F.collect_list("new")).alias(new), F.array_sort(F.flatten(F.collect_set("aliases"))).alias(aliases)),
         "pii-replacements",
     )
-    joined = docs.join(by_text, (hashed == F.col(text_key)) & (F.xxhash64(F.lit(1), F.col("text")) == F.col(number)), "left")
+    # a merge join at every size: broadcasting few replacements and shuffling the texts for many would be two plans
+    joined = docs.join(by_text.hint("merge"), (hashed == F.col(text_key)) & (F.xxhash64(F.lit(1), F.col("text")) == F.col(number)), "left")
     # longer names come first, so that a full name isn't taken for its surname
     names = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.array_distinct(F.transform(aliases, lambda a: a["name"])), "|"), F.lit(r")(?!\p{L})"))
 
@@ -221,4 +226,4 @@ def replace_personal_data(docs: DataFrame, key: str, count: str | None = None) -
     pieces = F.zip_with(between, F.transform(new, lambda n: n["new"]), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     text = F.when(F.col(new).isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
     extra = [F.when(F.col(new).isNull(), 0).otherwise(F.size(F.filter(new, lambda n: n["changed"])) + repeated).cast("long").alias(count)] if count else []
-    return joined.select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns), *extra)
+    return joined.select(*(text.alias(c) if c == "text" else docs[f"`{c}`"] for c in docs.columns), *extra)
