@@ -11,6 +11,7 @@ that is wanted. The pairs that share a hash are verified by their exact edit dis
 
 from __future__ import annotations
 
+import itertools
 import string
 import sys
 import zlib
@@ -69,6 +70,15 @@ def walk_hashes(symbols: np.ndarray, walk: int) -> tuple[np.ndarray, np.ndarray,
     return keys, last, places
 
 
+def run_hashes(symbols: np.ndarray, n: int) -> np.ndarray:
+    """Hash of the ``n`` words from every word on; fewer at the end."""
+    padded = np.concatenate([symbols, np.zeros(n, np.uint64)])
+    keys = np.full(len(symbols), MOST_WALKS + n, np.uint64)
+    for i in range(n):
+        keys = _mix(keys * np.uint64(0x9E3779B97F4A7C15) + padded[i : i + len(symbols)])
+    return keys
+
+
 def _least_places(size: int) -> int:
     """Words that a hash of an item must read, so that ordinary text seldom has it."""
     return 3 if size < SIZES[1] else SAMPLED_STEPS
@@ -124,6 +134,8 @@ def _item_hasher(walks: dict[int, int]):
                     usable = np.flatnonzero((last < len(words)) & (places >= _least_places(size)))
                     offsets += usable.tolist()
                     hashes += keys[usable].view(np.int64).tolist()
+                if words and not size:  # too short for walks: only whole copies are found
+                    offsets, hashes = [0], run_hashes(_symbols(words), len(words))[:1].view(np.int64).tolist()
                 rows.append({"item_id": item_id, "item": b" ".join(words).decode(), "n_words": len(words), "offsets": offsets, "keys": hashes})
             yield pa.RecordBatch.from_pylist(rows, schema=ITEMS)
 
@@ -133,7 +145,7 @@ def _item_hasher(walks: dict[int, int]):
 PASSAGES = pa.schema([("doc_id", pa.int64()), ("first", pa.int64()), ("words", pa.string()), ("places", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))])
 
 
-def _passage_finder(walks: int, known_bits: bytes, longest: int):
+def _passage_finder(walks: int, short: list[int], known_bits: bytes, longest: int):
     """Function from batches of documents to their passages that share hashes with some item."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,8 +156,9 @@ def _passage_finder(walks: int, known_bits: bytes, longest: int):
             places, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
             for first in range(0, len(words), STARTS_AT_ONCE):
                 part = symbols[first : first + STARTS_AT_ONCE + STEPS]
-                for walk in range(walks):
-                    own = walk_hashes(part, walk)[0][:STARTS_AT_ONCE]
+                walked = (walk_hashes(part, walk)[0] for walk in range(walks))
+                for own in itertools.chain(walked, (run_hashes(part, n) for n in short)):
+                    own = own[:STARTS_AT_ONCE]
                     at = np.flatnonzero(known[_slot(own, 0)])
                     at = at[known[_slot(own[at], 32)]]
                     places.append(at + first)
@@ -183,14 +196,14 @@ def _passage_finder(walks: int, known_bits: bytes, longest: int):
     return find
 
 
-def leaked_items(docs: DataFrame, items: DataFrame, max_edits: float = 0.2) -> DataFrame:
+def leaked_items(docs: DataFrame, items: DataFrame, max_edits: float = 0.2, min_words: int = 1) -> DataFrame:
     """Benchmark items found in documents: ``doc_id``, ``item_id``, ``start``, ``edits``.
 
     A document leaks an item if some run of as many words as the item has is within
     ``max_edits`` edits for each character of the item, both lower-cased and without
     ASCII punctuation. ``start`` is the number of words before the best such run, the
-    first of equals. Items of fewer than 8 words are not searched for: ordinary text
-    holds them. Null and empty texts hold nothing; rows without an id are left out.
+    first of equals. Items of fewer than 8 words must be there word by word, and those
+    of fewer than ``min_words`` are not searched for. Null and empty texts hold nothing; rows without an id are left out.
 
     Of the copies with a share of ``max_edits`` of their words edited, at least about
     ``RECALL`` are found, whatever their length. A copy in which nearly every word has an
@@ -204,8 +217,11 @@ def leaked_items(docs: DataFrame, items: DataFrame, max_edits: float = 0.2) -> D
     hashed = stored(
         items.where("item_id IS NOT NULL").select(F.col("item_id").cast("long"), "text").mapInArrow(_item_hasher(walks), _ddl(ITEMS)),
         "benchmark-hashes",
-    )
-    longest, shortest = hashed.where("size(keys) > 0").agg(F.max("n_words"), F.min("n_words")).first()
+    ).where(F.col("n_words") >= min_words)
+    is_short = F.col("n_words") < SIZES[0]
+    longest, shortest, short = hashed.where("size(keys) > 0").agg(
+        F.max("n_words"), F.min(F.when(~is_short, F.col("n_words"))), F.array_sort(F.collect_set(F.when(is_short, F.col("n_words"))))
+    ).first()
     used = max(n for size, n in walks.items() if 2 * size > shortest or size == SIZES[-1]) if shortest else 0
     hashes = hashed.select("item_id", "n_words", F.explode(F.arrays_zip("offsets", "keys")).alias("h")).select("item_id", "n_words", "h.offsets", F.col("h.keys").alias("key"))
     # at most 2^24 slots, however many items there are
@@ -213,7 +229,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, max_edits: float = 0.2) -> D
     slots = hashes.select(F.explode(F.array(F.col("key").bitwiseAND(mask), F.shiftrightunsigned("key", 32).bitwiseAND(mask))).alias("slot")).distinct()
     known = np.zeros(1 << FILTER_BITS, bool)
     known[slots.select(F.col("slot").cast("int")).toArrow()["slot"].to_numpy()] = True
-    finder = _passage_finder(used, zlib.compress(np.packbits(known).tobytes(), 1), longest or 1)
+    finder = _passage_finder(used, short, zlib.compress(np.packbits(known).tobytes(), 1), longest or 1)
     passages = stored(
         docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(finder, _ddl(PASSAGES)),
         "benchmark-passages",
@@ -226,11 +242,11 @@ def leaked_items(docs: DataFrame, items: DataFrame, max_edits: float = 0.2) -> D
         .distinct()
     )
     run = F.slice(F.split("words", " "), (F.col("start") - F.col("first") + 1).cast("int"), F.col("n_words"))
-    limit = F.floor(F.length("item") * max_edits).cast("int")
+    limit = F.when(is_short, 0).otherwise(F.floor(F.length("item") * max_edits)).cast("int")
     return (
         candidates.join(passages.select("doc_id", "first", "words"), ["doc_id", "first"])
         .select("doc_id", "item_id", "start", F.array_join(run, " ").alias("words"))
-        .join(hashed.select("item_id", "item").distinct(), "item_id")
+        .join(hashed.select("item_id", "item", "n_words").distinct(), "item_id")
         .withColumn("limit", limit)
         .where(F.abs(F.length("words") - F.length("item")) <= F.col("limit"))
         .select("doc_id", "item_id", "start", F.expr("levenshtein(words, item, limit)").alias("edits"))
@@ -246,8 +262,11 @@ def _ddl(schema: pa.Schema) -> str:
     return ", ".join(f"{f.name} {kinds[f.type]}" for f in schema)
 
 
-def without_leaks(docs: DataFrame, items: DataFrame, max_edits: float = 0.2) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item; columns stay as they are."""
+def without_leaks(docs: DataFrame, items: DataFrame, max_edits: float = 0.2, min_words: int = 5) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item; columns stay as they are.
+
+    Items of fewer than ``min_words`` words are left out, as ordinary text holds them.
+    """
     (leaking,) = free_names(docs, "_leaking")
-    found = leaked_items(docs, items, max_edits).select(F.col("doc_id").alias(leaking)).distinct()
+    found = leaked_items(docs, items, max_edits, min_words).select(F.col("doc_id").alias(leaking)).distinct()
     return docs.join(found, docs["doc_id"] == F.col(leaking), "left_anti")
