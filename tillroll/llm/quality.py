@@ -18,6 +18,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WINDOW = 8
 BLANKS, SYMBOLS = " \t\n\x0b\x0c\r", "#*$%&|<>"
 
+#: Bounds of the prior's weight in documents. With the least, one document rejects no host.
+LEAST_WEIGHT, MOST_WEIGHT = 4.0, 1000.0
+
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 #: Rules that a document must meet itself.
@@ -84,25 +87,42 @@ def measures(text: Column | str) -> Column:
     return measured(text)
 
 
+def _prior_weight(seen, rule: str) -> float:
+    """Documents that the prior counts for, from the correlation of failures within hosts.
+
+    The sum of squares between hosts, weighted by size, is what chance alone would give plus
+    a part that grows with that correlation (the moment estimate of a beta-binomial).
+    """
+    if not seen["docs"]:
+        return MOST_WEIGHT
+    share = seen[rule] / seen["docs"]
+    chance, room = seen["hosts"] - 1, seen["docs"] - seen["squares"] / seen["docs"] - (seen["hosts"] - 1)
+    if room <= 0 or not 0 < share < 1:
+        return MOST_WEIGHT  # one document each, or no host differs: nothing tells hosts apart
+    between = (seen[f"{rule}_squares"] - seen[rule] * share) / (share * (1 - share))
+    correlation = (between - chance) / room
+    return min(max(1 / correlation - 1, LEAST_WEIGHT), MOST_WEIGHT) if correlation > 0 else MOST_WEIGHT
+
+
 def rejected_hosts(measured: DataFrame, host: str = "source", max_rate: float = 0.5) -> DataFrame:
     """Hosts whose documents break some rule at a rate over ``max_rate``: ``host``, ``rates``.
 
-    Rates are shrunk towards the mean of all hosts: the prior is a beta distribution
-    whose mean and spread are those of the hosts' own rates. A host with few documents
-    therefore needs more than a few bad ones to be rejected. Rows without a host are
-    not judged.
+    Rates are shrunk towards the mean of all hosts by a beta prior. The prior weighs as much
+    as hosts are alike: their rates differ by chance too, all the more the fewer documents
+    they have, and only what they differ beyond that speaks against it. A host is never
+    rejected for a single document, unless most hosts break the rule. Rows without a host
+    are not judged.
     """
     fails = [F.count_if(F.expr(rule)).alias(name) for name, rule in HOST_RULES.items()]
     hosts = stored(
         measured.where(F.col(host).isNotNull()).groupBy(F.col(host).alias("host")).agg(F.count("*").alias("n"), *fails),
         "host-rule-failures",
     )
-    spread = hosts.agg(*(f(F.col(r) / F.col("n")).alias(f"{r}_{k}") for r in HOST_RULES for k, f in (("mean", F.avg), ("var", F.var_pop)))).first()
+    sums = [f for r in HOST_RULES for f in (F.avg(F.col(r) / F.col("n")).alias(f"{r}_mean"), F.sum(r).alias(r), F.sum(F.col(r) * F.col(r) / F.col("n")).alias(f"{r}_squares"))]
+    seen = hosts.agg(F.count("*").alias("hosts"), F.sum("n").alias("docs"), F.sum(F.col("n").cast("double") * F.col("n")).alias("squares"), *sums).first()
     rates = []
     for rule in HOST_RULES:
-        mean, var = spread[f"{rule}_mean"] or 0.0, spread[f"{rule}_var"] or 0.0
-        # hosts that do not differ at all tell nothing apart: the prior then weighs like 1000 documents
-        weight = min(max(mean * (1 - mean) / var - 1, 1.0), 1000.0) if var > 0 else 1000.0
+        mean, weight = seen[f"{rule}_mean"] or 0.0, _prior_weight(seen, rule)
         rates.append(((F.col(rule) + mean * weight) / (F.col("n") + weight)).alias(rule))
     return (
         hosts.select("host", F.struct(*rates).alias("rates"))
