@@ -135,6 +135,41 @@ def test_edited_benchmark_items_are_found(spark):
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {i for i, _ in texts} - {f[0] for f in found}
 
 
+def test_short_items_are_found_as_whole_copies(spark):
+    items = [(1, "What is the capital of France?"), (2, "Yes"), (3, prose(20, 5))]
+    texts = [(0, prose(30, 1) + " what is THE capital, of France " + prose(9, 2)), (1, "What is the capital of Spain?"), (2, "capital of France"),
+             (3, "what is the capital of"), (4, "France yes"), (5, "What is the capital of France")]
+    docs, bench = make_docs(spark, texts), spark.createDataFrame(items, "item_id long, text string")
+    found = {tuple(r) for r in decontamination.leaked_items(docs, bench).collect()}
+    assert found == {(0, 1, 30, 0), (5, 1, 0, 0), (4, 2, 1, 0)}
+    assert {r.doc_id for r in decontamination.without_leaks(docs, bench).collect()} == {1, 2, 3, 4}
+
+
+def test_edits_match_brute_force(spark):
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    rng = random.Random(8)
+    items = [(i, prose(12 + i, 300 + i)) for i in range(8)]
+    texts = []
+    for i, item in items:
+        words = item.split()
+        words[rng.randrange(len(words))] += "xy"
+        texts.append((i, prose(15, 900 + i) + " " + " ".join(words) + " " + prose(5, 950 + i)))
+    found = decontamination.leaked_items(make_docs(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert len(found) == 8
+    for row in found:
+        words, item = dict(texts)[row.doc_id].lower().split(), dict(items)[row.item_id].lower()
+        n = len(item.split())
+        tries = [(edits(" ".join(words[a : a + n]), item), a) for a in range(len(words) - n + 1)]
+        assert (row.edits, row.start) == min(tries)
+
+
 @pytest.mark.parametrize("pick", ["every fifth", "random"])
 def test_heavily_edited_items_of_any_length_are_found(spark, pick):
     rng = random.Random(4)
@@ -169,6 +204,15 @@ def test_quality_measures_match_brute_force(spark, odd_texts):
         assert row.n_dup_lines == len(lines) - len(set(lines)) and row.n_symbols == sum(c in "#*$%&|<>" for c in text)
 
 
+def test_hosts_with_one_document_are_not_rejected_for_a_host_sign(spark):
+    signs = prose(60, 1) + " " + "#$%" * 40
+    rows = [(i, signs if i % 10 == 0 else prose(60, 2), f"h{i}") for i in range(300)] + [(1000 + i, signs, "bad") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id for r in quality.judge(docs).where("kept").collect()} == set(range(300))
+    alone = docs.where("source <> 'bad'")
+    assert quality.judge(alone).where("kept").count() == 300
+
+
 def test_hosts_are_rejected_by_shrunk_rates(spark):
     good, bad = prose(60, 1), "bad"
     rows = [(i, good if i % 10 else bad, "fine") for i in range(200)] + [(1000 + i, bad if i % 10 else good, "junk") for i in range(200)]
@@ -324,6 +368,22 @@ def test_people_keep_one_name_within_a_text(spark):
     assert (out[2].text, out[2].n) == (texts[2][1], 0)
 
 
+def test_short_addresses_get_different_surrogates(spark):
+    # made-up addresses whose own shape has at most a hundred others
+    texts = [(i, f"{i % 10}@{i // 10 % 10}.c{i // 100}m") for i in range(200)] + [(300, "_@-.com"), (301, "_@-.net")]
+    docs = make_docs(spark, texts).withColumnRenamed("source", "the.source")
+    out = pii.replace_personal_data(docs, "k").collect()
+    assert len({r.text for r in out}) == len(texts) and not {r.text for r in out} & {t for _, t in texts}
+
+
+def test_markers_may_hold_special_characters(spark):
+    # made-up chat
+    turns = spark.createDataFrame([(1, 0, "user", "a|b <|end|>"), (1, 1, "assistant", "c")], "conv_id long, turn long, role string, text string")
+    template = chat.ChatTemplate(opening="<|{role}|>\n", closing="<|end|>\n")
+    read = chat.format_chats(turns, template).select(chat.parse_turns(F.col("text"), template).alias("t")).first().t
+    assert [tuple(t) for t in read] == [("user", "a|b <|end|>"), ("assistant", "c")]
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     people = spark.createDataFrame([("woman", f"Name{chr(97 + i // 26)}{chr(97 + i % 26)}") for i in range(300)], "kind string, entity string")
     rows = pii.assign_surrogates(people, "k").collect()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -84,11 +85,11 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 def parse_turns(text: Column, template: ChatTemplate = ChatTemplate()) -> Column:
     """The (role, text) structs that a formatted text was made from."""
     before, after = template.opening.split("{role}")
-    written = F.split(text, template.closing)
+    written = F.split(text, re.escape(template.closing))
     turns = F.slice(written, 1, F.size(written) - 1)  # nothing follows the last closing marker
 
     def parse(turn: Column) -> Column:
-        parts = F.split(turn, after)  # texts hold no ">", so there is one
+        parts = F.split(turn, re.escape(after))  # texts hold no ">", so there is one
         role = F.substring(parts[0], len(before) + 1, 2**31 - 1)
         return F.struct(unescape(role).alias("role"), unescape(parts[1]).alias("text"))
 

@@ -78,4 +78,4 @@ def drop_shared_lines(
     if counts:
         n_dropped = F.when(F.col(dropped).isNull(), 0).otherwise(F.size(dropped))
         extra = [F.size(lines).cast("long").alias(counts[0]), n_dropped.cast("long").alias(counts[1])]
-    return joined.select(*(out[c].alias(c) if c == "text" else docs[c] for c in docs.columns), *extra)
+    return joined.select(*(out[c].alias(c) if c == "text" else docs[f"`{c}`"] for c in docs.columns), *extra)
