@@ -33,6 +33,7 @@ CASES = {
     "churn_flags": (jobs.churn_flags, ref.CHURN_FLAGS_SQL),
     "price_elasticity": (jobs.price_elasticity, ref.PRICE_ELASTICITY_SQL),
     "seasonal_profile": (jobs.seasonal_profile, ref.SEASONAL_PROFILE_SQL),
+    "cross_sell_pairs": (jobs.cross_sell_pairs, ref.CROSS_SELL_PAIRS_SQL),
     "clean_csv_export": (jobs.clean_csv_export, ref.CLEAN_LINES_SQL),
     "clean_lines_stream": (streams.clean_lines_stream, ref.CLEAN_LINES_SQL),
     "kpi_summary_stream": (streams.kpi_summary_stream, ref.KPI_SUMMARY_SQL),

@@ -366,3 +366,21 @@ SELECT CAST(invoice_date AS DATE) AS ds, CAST(sum(total_sales) AS DOUBLE) AS y
 FROM clean_lines WHERE invoice_date IS NOT NULL GROUP BY 1
 """
 )
+
+CROSS_SELL_PAIRS_SQL = _over_clean(
+    """
+, bought AS (
+  SELECT DISTINCT invoice_no, description AS product FROM clean_lines
+  WHERE quantity > 0 AND unit_price > 0 AND invoice_no <> 'nan' AND description <> 'Unknown Description'
+), size AS (SELECT count(DISTINCT invoice_no) AS baskets FROM bought),
+single AS (SELECT product, count(*) AS n FROM bought GROUP BY product),
+pairs AS (
+  SELECT a.product, b.product AS partner, count(*) AS pair_baskets
+  FROM bought a JOIN bought b ON a.invoice_no = b.invoice_no AND a.product <> b.product
+  GROUP BY ALL HAVING count(*) * 1000 >= (SELECT baskets FROM size)
+)
+SELECT p.product, p.partner, p.pair_baskets, p.pair_baskets / s.n AS confidence,
+       (p.pair_baskets / s.n) / (t.n / baskets) AS lift
+FROM pairs p JOIN single s ON s.product = p.product JOIN single t ON t.product = p.partner, size
+"""
+)
