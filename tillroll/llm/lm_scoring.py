@@ -1,10 +1,12 @@
 """Language-model scores of documents: stupid backoff over the n-grams of the whole corpus.
 
 Nearly every n-gram of a corpus is rare, so a row for each of them costs far more than
-the n-gram itself. Here documents are dealt into blocks by a hash of their id, and a row
-holds all n-grams of one block that fall into one bucket of hashes, each once with its
-count. Buckets add up the counts of all blocks, and every block gets back the totals of
-its own n-grams. Frequent n-grams come once from each block, so no bucket is hot.
+the n-gram itself. Here documents are dealt into blocks by a hash of id and text, and a
+row holds all n-grams of one block that fall into one bucket of hashes, each once with its
+count. Buckets add up the counts of all blocks, and every block gets back what the other
+blocks hold of its own n-grams. Frequent n-grams come once from each block, so no bucket
+is hot. A block sends nothing to buckets it has no n-gram for, so there are never more
+rows than n-grams, however large the corpus.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import sys
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,32 +45,42 @@ def ngram_hashes(text: str | None, order: int) -> list[np.ndarray]:
     return grams
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compressed 64-bit integers: first the lowest byte of each, then the next one and so on."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpack(packed: pa.Scalar) -> np.ndarray:
+    columns = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(columns.T).view(np.int64).ravel()
+
+
 def _count_block(order: int, buckets: int):
-    limits = [(i << 64) // buckets for i in range(1, buckets)]
+    limits = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
 
     def count(key: tuple[pa.Scalar, ...], docs: pa.Table) -> pa.Table:
         found = [g for t in docs["text"].to_pylist() for g in ngram_hashes(t, order)]
         hashes, counts = np.unique(np.concatenate(found), return_counts=True)
-        cuts = np.searchsorted(hashes, np.array(limits, np.uint64))
+        bucket, start = np.unique(np.searchsorted(limits, hashes, side="right"), return_index=True)
         return pa.table({
-            "bucket": pa.array(range(buckets), pa.int64()),
-            "block": pa.array([key[0].as_py()] * buckets, pa.int64()),
-            "hashes": [h.tobytes() for h in np.split(hashes, cuts)],
-            "counts": [c.astype(np.int64).tobytes() for c in np.split(counts, cuts)],
+            "bucket": pa.array(bucket, pa.int64()),
+            "block": pa.array([key[0].as_py()] * len(bucket), pa.int64()),
+            "gaps": pa.array([_pack(np.diff(h, prepend=np.uint64(0))) for h in np.split(hashes, start[1:])], pa.binary()),
+            "counts": pa.array([_pack(c.astype(np.int64)) for c in np.split(counts, start[1:])], pa.binary()),
         })
 
     return count
 
 
 def _add_up(rows: pa.Table) -> pa.Table:
-    """Corpus counts of one bucket's n-grams, in the order in which each block listed them."""
-    hashes = [np.frombuffer(h.as_py(), np.uint64) for h in rows["hashes"]]
-    counts = np.concatenate([np.frombuffer(c.as_py(), np.int64) for c in rows["counts"]])
+    """What other blocks hold of each n-gram in one bucket, in the order in which a block listed them."""
+    hashes = [np.cumsum(_unpack(g).view(np.uint64)) for g in rows["gaps"]]
+    counts = np.concatenate([_unpack(c) for c in rows["counts"]])
     _, place = np.unique(np.concatenate(hashes), return_inverse=True)
-    totals = np.zeros(place.max(initial=-1) + 1, np.int64)
+    totals = np.zeros(place.max() + 1, np.int64)
     np.add.at(totals, place, counts)
-    own = np.split(totals[place], np.cumsum([len(h) for h in hashes])[:-1])
-    return pa.table({"bucket": rows["bucket"], "block": rows["block"], "totals": [t.tobytes() for t in own]})
+    elsewhere = np.split(totals[place] - counts, np.cumsum([len(h) for h in hashes])[:-1])
+    return pa.table({"bucket": rows["bucket"], "block": rows["block"], "elsewhere": pa.array(map(_pack, elsewhere), pa.binary())})
 
 
 def backoff_score(grams: list[np.ndarray], totals: list[np.ndarray], backoff: float) -> float:
@@ -92,9 +105,10 @@ def backoff_score(grams: list[np.ndarray], totals: list[np.ndarray], backoff: fl
 def _score_block(order: int, backoff: float):
     def score(docs: pa.Table, counted: pa.Table) -> pa.Table:
         grams = [ngram_hashes(t, order) for t in docs["text"].to_pylist()]
-        totals = np.concatenate([np.frombuffer(t.as_py(), np.int64) for t in counted.sort_by("bucket")["totals"]] or [np.zeros(0, np.int64)])
+        none = np.zeros(0, np.int64)
         flat = [g for own in grams for g in own]
-        _, place = np.unique(np.concatenate(flat or [np.zeros(0, np.uint64)]), return_inverse=True)
+        _, place, here = np.unique(np.concatenate(flat or [none]), return_inverse=True, return_counts=True)
+        totals = here + np.concatenate([_unpack(e) for e in counted.sort_by("bucket")["elsewhere"]] or [none])
         places = iter(np.split(place, np.cumsum([len(g) for g in flat])[:-1]) if flat else [])
         scores = []
         for own in grams:
@@ -116,9 +130,9 @@ def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> Da
     """
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, -(-chars // BLOCK_CHARS))
-    dealt = docs.select(F.col("doc_id").cast("long"), "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("long").alias("block"))
-    listed = dealt.groupBy("block").applyInArrow(_count_block(order, blocks), "bucket long, block long, hashes binary, counts binary")
-    totals = listed.groupBy("bucket").applyInArrow(_add_up, "bucket long, block long, totals binary")
+    dealt = docs.select(F.col("doc_id").cast("long"), "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("long").alias("block"))
+    listed = dealt.groupBy("block").applyInArrow(_count_block(order, blocks), "bucket long, block long, gaps binary, counts binary")
+    totals = listed.groupBy("bucket").applyInArrow(_add_up, "bucket long, block long, elsewhere binary")
     scored = dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
         _score_block(order, backoff), "doc_id long, n_words long, log_score double"
     )
