@@ -83,16 +83,11 @@ def _add_up(rows: pa.Table) -> pa.Table:
     return pa.table({"bucket": rows["bucket"], "block": rows["block"], "elsewhere": pa.array(map(_pack, elsewhere), pa.binary())})
 
 
-def backoff_score(grams: list[np.ndarray], totals: list[np.ndarray], backoff: float) -> float:
+def backoff_score(seen: list[np.ndarray], backoff: float) -> float:
     """Sum of the logarithms of the stupid-backoff scores of a text's words.
 
-    ``grams`` tell the text's n-grams apart, by n from 0, and ``totals`` has the corpus
-    count of each. The text's own share is taken off first.
+    ``seen`` has how often the other texts hold each n-gram of the text, by n from 0.
     """
-    seen = []
-    for gram, total in zip(grams, totals):
-        _, place, own = np.unique(gram, return_inverse=True, return_counts=True)
-        seen.append(total - own[place])
     words = np.maximum(seen[0], 1)
     score = np.log(np.where(seen[1] > 0, seen[1], backoff) / words)
     for n in range(2, len(seen)):
@@ -110,10 +105,14 @@ def _score_block(order: int, backoff: float):
         _, place, here = np.unique(np.concatenate(flat or [none]), return_inverse=True, return_counts=True)
         totals = here + np.concatenate([_unpack(e) for e in counted.sort_by("bucket")["elsewhere"]] or [none])
         places = iter(np.split(place, np.cumsum([len(g) for g in flat])[:-1]) if flat else [])
-        scores = []
+        scores, in_text = [], np.zeros(len(totals), np.int64)
         for own in grams:
-            at = [next(places) for _ in own]
-            scores.append(backoff_score(at, [totals[p] for p in at], backoff) if len(own[0]) else 0.0)
+            seen = []
+            for at in [next(places) for _ in own]:
+                np.add.at(in_text, at, 1)
+                seen.append(totals[at] - in_text[at])
+                in_text[at] = 0
+            scores.append(backoff_score(seen, backoff) if len(own[0]) else 0.0)
         return pa.table({"doc_id": docs["doc_id"], "n_words": pa.array([len(g[0]) for g in grams], pa.int64()), "log_score": pa.array(scores, pa.float64())})
 
     return score
