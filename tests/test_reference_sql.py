@@ -32,6 +32,7 @@ CASES = {
     "rfm_scaled_features": (jobs.rfm_scaled_features, ref.RFM_SCALED_FEATURES_SQL),
     "churn_flags": (jobs.churn_flags, ref.CHURN_FLAGS_SQL),
     "price_elasticity": (jobs.price_elasticity, ref.PRICE_ELASTICITY_SQL),
+    "price_recommendations": (jobs.price_recommendations, ref.PRICE_RECOMMENDATIONS_SQL),
     "seasonal_profile": (jobs.seasonal_profile, ref.SEASONAL_PROFILE_SQL),
     "cross_sell_pairs": (jobs.cross_sell_pairs, ref.CROSS_SELL_PAIRS_SQL),
     "clean_csv_export": (jobs.clean_csv_export, ref.CLEAN_LINES_SQL),

@@ -384,3 +384,33 @@ SELECT p.product, p.partner, p.pair_baskets, p.pair_baskets / s.n AS confidence,
 FROM pairs p JOIN single s ON s.product = p.product JOIN single t ON t.product = p.partner, size
 """
 )
+
+PRICE_RECOMMENDATIONS_SQL = _over_clean(
+    """
+, goods AS (
+  SELECT description, customer_id, ln(CAST(unit_price AS DOUBLE)) AS p, ln(CAST(quantity AS DOUBLE)) AS q
+  FROM clean_lines WHERE quantity > 0 AND unit_price > 0 AND stock_code NOT IN ('nan', 'SHIP', 'ADJ', 'DISC')
+), compared AS (
+  SELECT *, CASE WHEN min(p) OVER own = max(p) OVER own THEN 0 ELSE p - avg(p) OVER own END AS dp, q - avg(q) OVER own AS dq
+  FROM goods WINDOW own AS (PARTITION BY description, customer_id)
+), fitted AS (
+  SELECT description, count(*) - count(DISTINCT customer_id) - 1 AS df, sum(dp * dp) AS xx, sum(dp * dq) AS xy, sum(dq * dq) AS yy
+  FROM compared GROUP BY description
+), sloped AS (
+  SELECT description, xx, df, xy / xx AS e, greatest(yy - xy * xy / xx, 0) AS unexplained FROM fitted WHERE xx > 0
+), spread AS (
+  SELECT description, e, xx, df + 3 AS df, 1.959963984540054 AS z,
+         (unexplained + 3 * (SELECT sum(unexplained) / sum(df) FROM sloped)) / (df + 3) AS variance
+  FROM sloped
+), bounds AS (
+  SELECT description, e, sqrt(variance / xx) * (
+         z + (z^3 + z) / (4 * df) + (5 * z^5 + 16 * z^3 + 3 * z) / (96 * df^2)
+         + (3 * z^7 + 19 * z^5 + 17 * z^3 - 15 * z) / (384 * df^3)) AS margin
+  FROM (SELECT description FROM fitted) LEFT JOIN spread USING (description)
+)
+SELECT description, e AS elasticity, e - margin AS elasticity_lower, e + margin AS elasticity_upper,
+       CASE WHEN e - margin > -1 THEN 'raise' WHEN e + margin < -1 THEN 'lower' ELSE 'keep' END AS advice,
+       CASE WHEN e - margin > -1 THEN 1.1 ^ (1 + e) - 1 WHEN e + margin < -1 THEN 0.9 ^ (1 + e) - 1 ELSE 0 END AS revenue_effect
+FROM bounds
+""".replace("\n, goods", ", goods", 1)
+)

@@ -23,8 +23,10 @@ from ..operators import (
     evaluation,
     forecasting,
     insights,
+    pricing,
     sales,
     segmentation,
+    suspects,
 )
 from ..schema import LINE_COLUMNS, RAW_LINES_SCHEMA
 from ..session import cut_lineage, work_dir
@@ -59,6 +61,11 @@ def rejected_lines(spark: SparkSession, tables_dir: str, output: str | None = No
     return write_table(rejected, output or work_dir(spark, "rejected_lines"))
 
 
+def suspicious_sales_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Sales lines whose price or quantity is probably a typing error, written as a table for review."""
+    return write_table(suspects.suspicious_sales_lines(clean_tx(spark, tables_dir)), output or work_dir(spark, "suspicious_sales_lines"))
+
+
 # ---------------------------------------------------------------- sales
 
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,6 +288,11 @@ def price_elasticity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.price_elasticity(price_demand_points(spark, tables_dir), 3)
 
 
+def price_recommendations(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Whether each product's price should go up, down or stay, and what that does to revenue; written as a table."""
+    return write_table(pricing.price_recommendations(clean_tx(spark, tables_dir)), output or work_dir(spark, "price_recommendations"))
+
+
 def seasonal_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.seasonal_profile(monthly_sales(spark, tables_dir))
 
