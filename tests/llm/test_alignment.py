@@ -24,7 +24,8 @@ def texts(sf001, spark):
     odd = "a b  c \n \t d\n\ne  f　 g <|endoftext|> </s> <0x41> ▁ naïve 東京 👩‍👩‍👧 I'm we'll 3,14 \r\n x= ".split("_")
     pool = ["a", " ", "  ", "\n", "\t", "é", " ", "'s", "12", "the", "!?", "東", "\x1c", " ", "<s>", "ß"]
     mixed = ["".join(rng.choice(pool) for _ in range(rng.randint(1, 30))) for _ in range(400)]
-    return [None, "", " ", "\n", "▁", *odd, *real, *mixed, "the the", "the the", "long " * 5000]
+    returns = ["a\rb", "if (x) {\r\n\tf();\r\n}\r\n\r\nend.\r", "\r", " \r\r a \r\n\n b,\r \rc"]  # made up: carriage returns behind letters and marks
+    return [None, "", " ", "\n", "▁", *odd, *returns, *real, *mixed, "the the", "the the", "long " * 5000]
 
 
 def brute_force(texts):

@@ -52,8 +52,9 @@ LONGEST_REMEMBERED = 100
 #: Links that a group may list one by one.
 WRITTEN_OUT = 64
 
-#: White space and the word after it. Neither tokenizer merges across its start.
-WORD = re.compile(r"[ \t-\r]+[^ \t-\r]*")
+#: White space and the word after it. Neither tokenizer merges across its start, unless that is a
+#: carriage return: marks and the return behind them can be one token, so the word goes on.
+WORD = re.compile(r"[ \t-\r]+[^ \t-\r]*(?:\r[ \t-\r]*[^ \t-\r]*)*")
 #: Other white space, which can be one token with the white space beside it.
 OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
