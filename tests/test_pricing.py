@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from tillroll.operators.pricing import price_recommendations
+from tillroll.operators.pricing import price_recommendations, t_quantile
 from tillroll.schema import CLEAN_LINES_SCHEMA
 
 
@@ -52,3 +52,9 @@ def test_intervals_hold_the_true_elasticity(spark):
     got = price_recommendations(spark.createDataFrame(rows, CLEAN_LINES_SCHEMA)).collect()
     held = sum(r.elasticity_lower <= want[r.description] <= r.elasticity_upper for r in got)
     assert 0.88 * len(want) <= held < len(want)
+
+
+def test_products_with_millions_of_lines_have_intervals(spark):
+    sold = spark.createDataFrame([(10,), (5_000_000,)], "df long")
+    few, many = (r[0] for r in sold.select(t_quantile(sold.df)).collect())
+    assert (few, many) == (pytest.approx(2.228, abs=1e-3), pytest.approx(1.96, abs=1e-4))

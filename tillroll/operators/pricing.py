@@ -24,7 +24,7 @@ SHARED_LINES = 3
 
 def t_quantile(df):
     """The 97.5% point of Student's t, as a series around the normal one: within 1% from 3 degrees of freedom on."""
-    z = 1.959963984540054
+    z, df = 1.959963984540054, df.cast("double")  # the cube of a few million is no longer a long
     return z + (z**3 + z) / (4 * df) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * df * df) + (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / (384 * df * df * df)
 
 
