@@ -1,6 +1,6 @@
 """Landing of CSV drops (one row per file with its whole text) as raw text rows.
 
-Each file's text is parsed inside ``mapInPandas`` with the standard ``csv``
+Each file's text is parsed inside ``mapInArrow`` with the standard ``csv``
 module, which handles quoted fields holding commas, line breaks and doubled
 quotes. Files are spread over tasks by path. Records whose field count is
 not eight go to a side output in the same pass.
@@ -8,6 +8,7 @@ not eight go to a side output in the same pass.
 
 from __future__ import annotations
 
+import itertools
 import sys
 
 from pyspark import cloudpickle
@@ -24,6 +25,9 @@ PARSED_SCHEMA = (
 
 BYTES_PER_TASK = 64 * 1024 * 1024
 
+#: Rows that a task holds before it hands them on.
+ROWS_AT_ONCE = 10_000
+
 # The parse functions run in Python workers, which may not have this package
 # on their path: ship them (and the constants they use) by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -58,25 +62,28 @@ def _parse_text(text: str):
         yield record_no, out, None
 
 
+def _file_records(path: str, text: str):
+    """A row for each record of a file; one that ends the parser is the last, with its error."""
+    record_no = 0
+    try:
+        for record_no, cells, error in _parse_text(text):
+            yield {"path": path, "record_no": record_no, **(cells or {}), "error": error}
+    except Exception as exc:
+        # records before the fault are good; the one it is in is reported
+        yield {"path": path, "record_no": record_no + 1, "error": f"{type(exc).__name__}: {exc}"}
+
+
 def _parse_batches(batches):
-    import pandas as pd
+    """Parses file by file and hands rows on as they come: a batch can hold all files of a task."""
+    import pyarrow as pa
 
-    columns = ["path", "record_no", *LINE_COLUMNS, "error"]
+    text = [(c, pa.string()) for c in (*LINE_COLUMNS, "error")]
+    schema = pa.schema([("path", pa.string()), ("record_no", pa.int64()), *text])
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            rows = []
-            try:
-                for record_no, cells, error in _parse_text(content or ""):
-                    rows.append({"path": path, "record_no": record_no,
-                                 **(cells or dict.fromkeys(LINE_COLUMNS)), "error": error})
-            except Exception as exc:
-                # records before the fault are good; the one it is in is reported
-                rows.append({"path": path, "record_no": len(rows) + 1, **dict.fromkeys(LINE_COLUMNS),
-                             "error": f"{type(exc).__name__}: {exc}"})
-            for start in range(0, len(rows), 10000):
-                chunk = pd.DataFrame(rows[start:start + 10000], columns=columns)
-                chunk["record_no"] = chunk["record_no"].astype("Int64")
-                yield chunk
+            records = _file_records(path.as_py(), content.as_py() or "")
+            while rows := list(itertools.islice(records, ROWS_AT_ONCE)):
+                yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def parse_csv_files(files: DataFrame) -> DataFrame:
@@ -85,7 +92,7 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
     from .workbooks import spread_files
 
     sized = files.select("path", "content", F.length("content").alias("chars"))
-    return spread_files(sized, "chars").drop("chars").mapInPandas(_parse_batches, PARSED_SCHEMA)
+    return spread_files(sized, "chars").drop("chars").mapInArrow(_parse_batches, PARSED_SCHEMA)
 
 
 def landed_records(parsed: DataFrame) -> DataFrame:
