@@ -6,6 +6,7 @@ import datetime as dt
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, sales
 from tillroll.plans import inputs, jobs, modelling
@@ -62,3 +63,24 @@ def test_rows_of_a_csv_file_are_handed_on_as_they_are_parsed(monkeypatch):
     found = [b.to_pylist() for b in csv_drops._parse_batches([files])]
     assert [len(b) for b in found] == [2, 2, 1]
     assert (found[0][0]["invoice_no"], found[0][0]["country"], found[2][0]["error"]) == ("1", None, "expected 8 fields, found 2")
+
+
+def test_tasks_that_compare_lines_grow_in_number_not_in_size(raw, monkeypatch):
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 3)
+    many = cleaning.clean_lines(raw, raw.count())
+    assert many.rdd.getNumPartitions() == 22
+    assert sorted(map(str, many.collect())) == sorted(map(str, cleaning.clean_lines(raw).collect()))
+
+
+def test_lines_of_an_invoice_stay_together(spark, raw):
+    lines = raw.withColumn("invoice_no", F.lit("7")).withColumn("invoice_date", F.lit("2024-01-03 10:00:00"))
+    clean = cleaning.clean_lines(lines, 4_000_000)
+    assert clean.select(F.spark_partition_id()).distinct().count() == 1 < clean.count()
+
+
+def test_features_need_one_pass_over_the_lines(spark, raw, monkeypatch):
+    cut, passes = modelling.cut_lineage, []
+    monkeypatch.setattr(modelling, "cut_lineage", lambda df: passes.append(df._jdf.queryExecution().optimizedPlan().toString()) or cut(df))
+    lines = raw.withColumn("customer_id", F.concat(F.lit("1"), "invoice_no"))
+    features, _ = modelling.features_from_lines(cleaning.clean_lines(lines))
+    assert features.count() and sum(p.count("RepartitionByExpression") for p in passes) == 1
