@@ -239,3 +239,15 @@ def test_new_file_in_a_subfolder_changes_the_input(spark, sf001, tmp_path):
     assert first == modelling._input_identity(spark, str(tmp_path))
     lines.write.parquet(f"{tmp_path}/invoice_lines.parquet/day=2")
     assert first != modelling._input_identity(spark, str(tmp_path))
+
+
+def test_boosted_trees_learn_from_all_customers_by_weight(spark, labelled, monkeypatch):
+    many = labelled[0].crossJoin(spark.range(5)).withColumn("customer_id", F.concat("customer_id", F.col("id").cast("string"))).drop("id")
+    fitted_on = []
+    fit = classification.OneVsRest.fit
+    monkeypatch.setattr(classification.OneVsRest, "fit", lambda self, rows: fitted_on.append(rows) or fit(self, rows))
+    monkeypatch.setattr(modelling, "ROWS_PER_TRAINING_PARTITION", 500)
+    monkeypatch.setattr(classification, "gradient_boosting", lambda seed: classification._one_vs_rest(classification.GBTClassifier(maxIter=3, seed=seed)))
+    run = modelling.classify_segments(spark, many, ["gradient_boosting"], keep_models=False, max_train_customers=100)
+    assert fitted_on[0].agg(F.sum("weight")).first()[0] == 1200 and fitted_on[0].count() <= 300
+    assert run.predictions.count() == 300 and evaluation.accuracy(run.predictions).first().accuracy > 0.95
