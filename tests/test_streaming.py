@@ -63,3 +63,14 @@ def test_stop_and_restart_without_loss_or_repeats(spark, uploads):
 def test_single_landed_file_is_a_stream_source(spark, sf001):
     stream = incremental.landed_lines_stream(spark, table_path(sf001, "invoice_lines"))
     assert stream.isStreaming
+
+
+def test_kpi_state_grows_with_invoices_not_lines(spark, uploads):
+    clean = cleaning.clean_lines(uploads[0])
+    base = work_dir(spark, "kpi-state")
+    clean.write.parquet(f"{base}/clean")
+    kpi = incremental.kpi_summary_stream(spark, incremental.clean_lines_as_stream(spark, f"{base}/clean"), f"{base}/kpi", f"{base}/ck").first()
+    operators = [r.operatorId for r in spark.read.format("state-metadata").load(f"{base}/ck").select("operatorId").distinct().collect()]
+    kept = sum(spark.read.format("statestore").option("operatorId", i).load(f"{base}/ck").count() for i in operators)
+    pairs = clean.select("customer_id", "invoice_no").distinct().count()
+    assert kept == pairs + kpi.unique_customers + kpi.total_orders + 1

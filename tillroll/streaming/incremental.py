@@ -67,10 +67,6 @@ def _run(writer, checkpoint: str) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-#: Groups over which the lines of one customer are spread before its key is counted.
-SALTS = 64
-
-
 class VersionedTable:
     """A small result table kept as one Parquet version per micro-batch.
 
@@ -177,36 +173,22 @@ def kpi_summary_stream(spark: SparkSession, clean: DataFrame, out: str, checkpoi
     """Headline KPIs kept current, with exact distinct customer and invoice counts.
 
     Streaming aggregation has no exact distinct count, so the distinct keys
-    are de-duplicated in the state store: each clean line contributes its
-    amount and dates once, plus one tagged key for its customer and one for
-    its invoice; a key row survives de-duplication only the first time it
-    is seen, and the counts are sums over the survivors. A streaming
-    de-duplication sends every row to the task of its key, and one customer can
-    have a tenth of all lines; so keys are first thinned out within ``SALTS``
-    groups of invoices and then over all of them.
+    are de-duplicated in the state store, and the counts are sums over the
+    survivors. First only one line of each customer and invoice is kept: that leaves
+    few rows, and spreads a customer with a tenth of all lines over the tasks by
+    invoice. Each pair then gives a tagged key for its customer and one for its
+    invoice, which survive only the first time they are seen.
     """
     _use_rocksdb_state(spark)
-    rows = clean.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("line").alias("kind"), F.lit(None).cast("string").alias("key"),
-                         F.col("total_sales").alias("amount"), F.col("invoice_date").alias("ts")),
-                F.struct(F.lit("customer").alias("kind"), F.col("customer_id").alias("key"),
-                         F.lit(None).cast(CLEAN_LINES_SCHEMA["total_sales"].dataType).alias("amount"),
-                         F.lit(None).cast("timestamp_ntz").alias("ts")),
-                F.struct(F.lit("invoice").alias("kind"), F.col("invoice_no").alias("key"),
-                         F.lit(None).cast(CLEAN_LINES_SCHEMA["total_sales"].dataType).alias("amount"),
-                         F.lit(None).cast("timestamp_ntz").alias("ts")),
-            )
-        ).alias("r"),
-        F.pmod(F.xxhash64("invoice_no", "stock_code"), F.lit(SALTS)).alias("salt"),
-    ).select("r.*", "salt")
-    lines = rows.where(F.col("kind") == "line").drop("salt")
+    amount, ts = CLEAN_LINES_SCHEMA["total_sales"].dataType, "timestamp_ntz"
+    lines = clean.select(F.lit("line").alias("kind"), F.col("total_sales").alias("amount"), F.col("invoice_date").alias("ts"))
+    pairs = clean.select("customer_id", "invoice_no").dropDuplicates()
+    tagged = [F.struct(F.lit(kind).alias("kind"), F.col(c).alias("key")) for kind, c in (("customer", "customer_id"), ("invoice", "invoice_no"))]
     keys = (
-        rows.where(F.col("kind") != "line")
-        .dropDuplicates(["kind", "key", "salt"])
-        .drop("salt")
-        .dropDuplicates(["kind", "key"])
+        pairs.select(F.explode(F.array(*tagged)).alias("r"))
+        .select("r.*")
+        .dropDuplicates()
+        .select("kind", F.lit(None).cast(amount).alias("amount"), F.lit(None).cast(ts).alias("ts"))
     )
     kpis = lines.unionByName(keys).groupBy().agg(
         F.sum("amount").cast("double").alias("total_revenue"),
