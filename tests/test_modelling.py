@@ -251,3 +251,16 @@ def test_boosted_trees_learn_from_all_customers_by_weight(spark, labelled, monke
     run = modelling.classify_segments(spark, many, ["gradient_boosting"], keep_models=False, max_train_customers=100)
     assert fitted_on[0].agg(F.sum("weight")).first()[0] == 1200 and fitted_on[0].count() <= 300
     assert run.predictions.count() == 300 and evaluation.accuracy(run.predictions).first().accuracy > 0.95
+
+
+def test_starts_of_many_customers_are_fitted_on_cells_and_settle_on_all(spark, blobs, monkeypatch):
+    few = {r.k: r.cost for r in segmentation.kmeans_k_sweep(blobs, [2, 3], n_init=3).collect()}
+    many = blobs.crossJoin(spark.range(20)).withColumn("customer_id", F.concat("customer_id", F.col("id").cast("string"))).drop("id")
+    fitted_on = []
+    fit = segmentation.KMeans.fit
+    monkeypatch.setattr(segmentation.KMeans, "fit", lambda self, rows: fitted_on.append(rows.agg(F.count("*"), F.sum("weight")).first()) or fit(self, rows))
+    monkeypatch.setattr(segmentation, "MANY_CUSTOMERS", 5000)
+    monkeypatch.setattr(segmentation, "ENOUGH_CELLS", 50)
+    cost = {r.k: r.cost for r in segmentation.kmeans_k_sweep(many, [2, 3], n_init=3).collect()}
+    assert len(fitted_on) == 6 and all(rows <= 300 and weight == 6000 for rows, weight in fitted_on)
+    assert cost == pytest.approx({k: 20 * c for k, c in few.items()}, rel=1e-9)
