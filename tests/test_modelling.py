@@ -253,6 +253,17 @@ def test_boosted_trees_learn_from_all_customers_by_weight(spark, labelled, monke
     assert run.predictions.count() == 300 and evaluation.accuracy(run.predictions).first().accuracy > 0.95
 
 
+def test_boosted_trees_share_many_rows_among_tasks(spark, labelled, monkeypatch):
+    tasks = []
+    fit = classification.OneVsRest.fit
+    monkeypatch.setattr(classification.OneVsRest, "fit", lambda self, rows: tasks.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    monkeypatch.setattr(modelling, "ROWS_PER_TRAINING_PARTITION", 200)
+    monkeypatch.setattr(modelling, "ROWS_PER_BOOSTING_TASK", 60)
+    monkeypatch.setattr(classification, "gradient_boosting", lambda seed: classification._one_vs_rest(classification.GBTClassifier(maxIter=3, seed=seed)))
+    run = modelling.classify_segments(spark, labelled[0], ["gradient_boosting"], keep_models=False)
+    assert tasks[0] >= 3 and evaluation.accuracy(run.predictions).first().accuracy > 0.95
+
+
 def test_starts_of_many_customers_are_fitted_on_cells_and_settle_on_all(spark, blobs, monkeypatch):
     few = {r.k: r.cost for r in segmentation.kmeans_k_sweep(blobs, [2, 3], n_init=3).collect()}
     many = blobs.crossJoin(spark.range(20)).withColumn("customer_id", F.concat("customer_id", F.col("id").cast("string"))).drop("id")
